@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwise.plans import closure, codes, income, victims, weapons
+from beatwise.plans import (closure, codes, demographics, groups, income, models, quality,
+                            revisions, sampling, spatial, temporal, victims, weapons)
+from beatwise.session import fresh_output_path
+from beatwise.sources.export import export_partitioned, partition_counts, with_report_year
 from beatwise.sources import tables as t
 
 
@@ -155,3 +158,183 @@ def mo_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_code_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Code sets held by at least one percent of coded reports."""
     return codes.frequent_code_sets(t.incidents(spark, folder))
+
+
+def distinct_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident rows with exact repeats removed."""
+    return quality.distinct_report_rows(t.incidents(spark, folder))
+
+
+def repeated_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Report numbers on more than one row and whether their rows disagree."""
+    return quality.repeated_report_numbers(t.incidents(spark, folder))
+
+
+def profile_incident_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and distinct-value counts for every incident column."""
+    return quality.profile_incident_columns(t.incidents(spark, folder))
+
+
+def area_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per precinct, reports whose area name differs from the division name."""
+    return quality.area_name_mismatches(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def validate_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Split incident rows into a typed valid table and a quarantine table; count outcomes."""
+    out = fresh_output_path(spark, "validated-incidents")
+    return quality.validate_incident_reports(t.incidents(spark, folder), t.stations(spark, folder), out)
+
+
+def parse_report_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident row with its parsed report timestamp and year."""
+    return temporal.parse_report_dates(t.incidents(spark, folder))
+
+
+def latest_reports_head(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most recent incident rows."""
+    return temporal.latest_reports_head(t.incidents(spark, folder))
+
+
+def monthly_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct reports per area and report month."""
+    return temporal.monthly_incident_counts(t.incidents(spark, folder))
+
+
+def incident_count_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per division and year with the change from the previous year."""
+    return temporal.incident_count_year_over_year(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def rolling_28_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows per area with a trailing 28-day total."""
+    return temporal.rolling_28_day_counts(t.incidents(spark, folder))
+
+
+def reporting_delay_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from occurrence to report per division."""
+    return temporal.reporting_delay_by_division(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def occurrence_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per area and hour of occurrence."""
+    return temporal.occurrence_hour_profile(t.incidents(spark, folder))
+
+
+def weekly_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which an area had unusually many reports."""
+    return temporal.weekly_count_anomalies(t.incidents(spark, folder))
+
+
+def victim_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Victims per division by sex and descent."""
+    return demographics.victim_demographics(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def victim_age_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of recorded victim ages per division."""
+    return demographics.victim_age_quartiles(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def approx_victim_age_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of recorded victim ages per division, in bounded memory."""
+    return demographics.approx_victim_age_quartiles(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def top_offenses_per_division(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most reported offenses per division, ties kept."""
+    return demographics.top_offenses_per_division(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def premise_weapon_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports by premise and weapon."""
+    return demographics.premise_weapon_counts(t.incidents(spark, folder))
+
+
+def spatial_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Located rows and reports per one-hundredth-degree grid cell."""
+    return spatial.spatial_grid_density(t.incidents(spark, folder))
+
+
+def report_hot_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty street locations with the most reports, ties kept."""
+    return spatial.report_hot_locations(t.incidents(spark, folder))
+
+
+def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest station of every located report."""
+    return spatial.nearest_station(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def incidents_nearer_other_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division, located reports closer to another division's station."""
+    return spatial.incidents_nearer_other_station(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def station_distance_km(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division, mean and largest great-circle distance from reports to the station."""
+    return spatial.station_distance_km(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty k-means hotspots of located incidents with their centres and sizes."""
+    return spatial.hotspot_clusters(t.incidents(spark, folder))
+
+
+def merge_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the current version of every report after the weekly revisions."""
+    out = fresh_output_path(spark, "current-reports")
+    return revisions.merge_report_revisions(t.incidents(spark, folder), t.revisions(spark, folder), out)
+
+
+def current_closure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed-case rates per division and year from each report's current status."""
+    return revisions.current_closure_rates(t.incidents(spark, folder), t.revisions(spark, folder),
+                                           t.stations(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status change between consecutive weekly extracts of a report."""
+    return revisions.status_transitions(t.revisions(spark, folder))
+
+
+def days_to_clearance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division, days from report to the first extract showing the case cleared."""
+    return revisions.days_to_clearance(t.revisions(spark, folder), t.stations(spark, folder))
+
+
+def sampled_closure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed-case rate per division estimated from a ten percent row sample."""
+    return sampling.sampled_closure_rates(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def stratified_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A ten percent sample of incident rows in every division."""
+    return sampling.stratified_incident_sample(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def linked_incident_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of reports at the same address on the same or adjacent days."""
+    return groups.linked_incident_groups(t.incidents(spark, folder))
+
+
+def closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a clearance classifier on earlier years and report its AUC on later ones."""
+    return models.closure_classifier(t.incidents(spark, folder))
+
+
+def victim_age_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Plausible victim ages for reports without a recorded age."""
+    return models.victim_age_imputation(t.incidents(spark, folder))
+
+
+def monthly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's report count for every area."""
+    return models.monthly_count_forecast(t.incidents(spark, folder))
+
+
+def partitioned_incident_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write incidents partitioned by report year and area; rows per written partition."""
+    out = fresh_output_path(spark, "incidents-by-year-area")
+    export_partitioned(with_report_year(t.incidents(spark, folder)), out)
+    return partition_counts(spark, out)

@@ -54,3 +54,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their result tables when the caller names no folder.
+
+    The shared checkpoint folder when the cluster names one, else the session's warehouse folder
+    (the shared location Spark itself uses for managed tables).
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir")
+    return configured.rstrip("/")
+
+
+def fresh_output_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder name below :func:`output_root` for one run of a job."""
+    return f"{output_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
