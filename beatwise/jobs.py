@@ -338,3 +338,69 @@ def partitioned_incident_export(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_output_path(spark, "incidents-by-year-area")
     export_partitioned(with_report_year(t.incidents(spark, folder)), out)
     return partition_counts(spark, out)
+
+
+# --- streaming jobs -----------------------------------------------------------------------
+# Each reads its input table as a file stream, runs until everything present is processed and
+# returns the resulting table. Output and checkpoint go to a fresh folder per run; a production
+# deployment passes fixed folders to the ``beatwise.streaming`` functions instead.
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = fresh_output_path(spark, purpose)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _incident_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from beatwise.schemas import INCIDENT_SCHEMA
+    from beatwise.streaming.sources import parquet_stream, table_stream_path
+    return parquet_stream(spark, table_stream_path(folder, t.INCIDENTS), INCIDENT_SCHEMA)
+
+
+def stream_division_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rows and closed rows per division and year over a stream of incident rows."""
+    from beatwise.streaming.jobs import start_division_counts
+    table, ckpt = _stream_dirs(spark, "stream-division-counts")
+    start_division_counts(_incident_stream(spark, folder), t.stations(spark, folder), table,
+                          ckpt).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report number passed on once from a stream of incident rows."""
+    from beatwise.streaming.jobs import start_dedup
+    table, ckpt = _stream_dirs(spark, "stream-dedup-reports")
+    start_dedup(_incident_stream(spark, folder), table, ckpt).awaitTermination()
+    return spark.read.parquet(table).select("incident_id", "reported_at", "area_id", "offense",
+                                            "status", "lat", "lon")
+
+
+def stream_weapon_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every streamed incident row carrying a weapon-related code."""
+    from beatwise.streaming.jobs import start_weapon_alerts
+    table, ckpt = _stream_dirs(spark, "stream-weapon-alerts")
+    codes_list = weapons.weapon_code_list(t.code_lines(spark, folder))
+    start_weapon_alerts(_incident_stream(spark, folder), codes_list, table, ckpt).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_late_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows per area from a stream, rows over 30 days behind the latest date dropped."""
+    from beatwise.streaming.jobs import current_daily_counts, start_daily_counts
+    table, ckpt = _stream_dirs(spark, "stream-daily-counts")
+    start_daily_counts(_incident_stream(spark, folder), table, ckpt).awaitTermination()
+    return current_daily_counts(spark.read.parquet(table))
+
+
+def stream_apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed a current-state table from the base reports and apply the revisions as a stream."""
+    from beatwise.schemas import REVISION_SCHEMA
+    from beatwise.streaming.revisions import (read_current_table, seed_current_table,
+                                              start_apply_revisions)
+    from beatwise.streaming.sources import parquet_stream, table_stream_path
+    root = fresh_output_path(spark, "stream-current-reports")
+    table = f"{root}/table"
+    seed_current_table(t.incidents(spark, folder), table)
+    stream = parquet_stream(spark, table_stream_path(folder, t.REVISIONS), REVISION_SCHEMA)
+    start_apply_revisions(stream, table, f"{root}/checkpoint", f"{root}/staging").awaitTermination()
+    return read_current_table(spark, table).select("incident_id", "status_code", "status",
+                                                   "victim_age", "extracted_at", "source")

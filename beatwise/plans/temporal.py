@@ -188,3 +188,9 @@ SELECT f.area_id, f.week_start, CAST(f.rows AS BIGINT) AS rows, (f.rows - st.mea
 FROM full_weeks f JOIN st ON f.area_id = st.area_id
 WHERE st.sd > 0 AND (f.rows - st.mean) / st.sd > 3
 """
+
+LATEST_REPORTS_HEAD_SQL = f"""
+SELECT incident_id, {_sql.strict_ts('reported_at')} AS reported_ts, area_id, offense
+FROM incident_reports WHERE {_sql.strict_ts('reported_at')} IS NOT NULL
+ORDER BY reported_ts DESC, incident_id DESC, offense LIMIT 20
+"""

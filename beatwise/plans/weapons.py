@@ -29,6 +29,18 @@ def weapon_codes(code_lines: DataFrame, words=WEAPON_WORDS) -> DataFrame:
     return matching_codes(parse_code_book(code_lines), words)
 
 
+def weapon_code_list(code_lines: DataFrame, words=WEAPON_WORDS, max_codes: int = 100_000) -> list[str]:
+    """The weapon-related codes as a Python list, for per-row matching in streams.
+
+    The code book is a fixed file of a few hundred lines; more than ``max_codes`` weapon codes
+    is refused rather than shipped to every task.
+    """
+    rows = weapon_codes(code_lines, words).limit(max_codes + 1).collect()
+    if len(rows) > max_codes:
+        raise ValueError(f"more than {max_codes} weapon codes")
+    return sorted(r["code"] for r in rows)
+
+
 def weapon_rows(incidents: DataFrame, code_lines: DataFrame, words=WEAPON_WORDS,
                 keep=("incident_id", "area_id", "reported_at")) -> DataFrame:
     """Located incident rows with a weapon-related code; ``lon``/``lat`` as 32-bit floats.
