@@ -138,8 +138,8 @@ WHERE n > 1 AND from_status IS DISTINCT FROM to_status
 
 DAYS_TO_CLEARANCE_SQL = f"""
 WITH c AS (SELECT * FROM report_revisions WHERE upper(trim(status_code)) IN ('AA','AO','JA','JO')),
-f AS (SELECT incident_id, arg_min(reported_at, extracted_at) AS reported_at, arg_min(area_id, extracted_at) AS area_id,
-             min(extracted_at) AS extracted_at FROM c GROUP BY incident_id),
+f AS (SELECT * FROM (SELECT incident_id, reported_at, area_id, extracted_at,
+             row_number() OVER (PARTITION BY incident_id ORDER BY extracted_at) AS k FROM c) WHERE k = 1),
 d AS (SELECT incident_id, area_id, CAST(extracted_at AS DATE) - {_sql.strict_date('reported_at')} AS days FROM f)
 SELECT s.division, CAST(count(*) AS BIGINT) AS cleared_reports, avg(days) AS mean_days, CAST(max(days) AS INTEGER) AS max_days
 FROM d JOIN police_stations s ON d.area_id = s.area_id WHERE days IS NOT NULL GROUP BY s.division
