@@ -43,14 +43,14 @@ def income_per_capita(income: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def income_per_capita_from_files(spark: SparkSession, income_path: str, census_path: str,
-                                 fmt: str) -> DataFrame:
+                                 fmt: str, null_value: str = "") -> DataFrame:
     """Income per capita read straight from the files, CSV (with header) or Parquet.
 
     The format is checked before anything is read. Declared schemas keep ZIP codes as integers
     whatever a reader would infer.
     """
-    income = load_table(spark, income_path, fmt, INCOME_SCHEMA)
-    census = load_table(spark, census_path, fmt, CENSUS_SCHEMA)
+    income = load_table(spark, income_path, fmt, INCOME_SCHEMA, null_value)
+    census = load_table(spark, census_path, fmt, CENSUS_SCHEMA, null_value)
     return income_per_capita(income, census)
 
 

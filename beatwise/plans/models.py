@@ -146,9 +146,8 @@ def monthly_count_forecast(incidents: DataFrame, history_months: int = 24) -> Da
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
     nxt = fit.withColumn("forecast_month", F.add_months("hi", 1))
-    nxt = nxt.join(season.select("area_id", "moy", "index"),
-                   (nxt["area_id"] == season["area_id"]) & (F.month(nxt["forecast_month"]) == season["moy"]),
-                   "left").drop(season["area_id"])
+    nxt = nxt.withColumn("moy", F.month("forecast_month")).join(
+        season.select("area_id", "moy", "index"), ["area_id", "moy"], "left")
     base = F.col("a") + F.col("b")
     return nxt.select("area_id", "forecast_month",
                       F.greatest(F.lit(0.0), base * F.coalesce("index", F.lit(1.0))).alias("forecast"),

@@ -12,10 +12,20 @@ from pyspark.sql import types as T
 
 SUPPORTED_FORMATS = ("csv", "parquet")
 
+# Text that marks NULL in CSV files this library writes; source files usually leave the field
+# empty instead, which is the readers' default.
+CSV_NULL = "\\N"
 
-def scan_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
-    """CSV file(s) with a header line; ``path`` may be one path or a list of paths."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+
+def scan_csv(spark: SparkSession, path, schema: T.StructType | None = None,
+             null_value: str = "") -> DataFrame:
+    """CSV file(s) with a header line; ``path`` may be one path or a list of paths.
+
+    Blanks around values are kept. ``null_value`` is the field text read as NULL.
+    """
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("nullValue", null_value)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
@@ -23,10 +33,10 @@ def scan_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> D
     return reader.csv(path)
 
 
-def scan_csv_many(spark: SparkSession, paths: list[str],
-                  schema: T.StructType | None = None) -> DataFrame:
+def scan_csv_many(spark: SparkSession, paths: list[str], schema: T.StructType | None = None,
+                  null_value: str = "") -> DataFrame:
     """Several CSV files as one table (a UNION ALL), columns matched by position."""
-    df = scan_csv(spark, list(paths), schema)
+    df = scan_csv(spark, list(paths), schema, null_value)
     return trim_column_names(df)
 
 
@@ -51,13 +61,13 @@ def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, path: str, fmt: str,
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, null_value: str = "") -> DataFrame:
     """One logical table stored as CSV (with header) or Parquet; other formats are rejected
     before anything is read."""
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
     if fmt == "csv":
-        return scan_csv(spark, path, schema)
+        return scan_csv(spark, path, schema, null_value)
     df = spark.read.parquet(path)
     if schema is not None:
         df = conform_schema(df, schema)

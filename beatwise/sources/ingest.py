@@ -29,15 +29,17 @@ class SourceFiles:
     income_csv: str
     census_csv: str
     code_book_txt: str
+    null_value: str = ""
 
 
 def read_sources(spark: SparkSession, sources: SourceFiles) -> dict[str, DataFrame]:
     """The five tables as DataFrames, with declared column types."""
+    nv = sources.null_value
     return {
-        "incidents": scan_csv_many(spark, sources.incident_csvs, INCIDENT_SCHEMA),
-        "stations": scan_csv(spark, sources.stations_csv, STATION_SCHEMA),
-        "income": scan_csv(spark, sources.income_csv, INCOME_SCHEMA),
-        "census": scan_csv(spark, sources.census_csv, CENSUS_SCHEMA),
+        "incidents": scan_csv_many(spark, sources.incident_csvs, INCIDENT_SCHEMA, nv),
+        "stations": scan_csv(spark, sources.stations_csv, STATION_SCHEMA, nv),
+        "income": scan_csv(spark, sources.income_csv, INCOME_SCHEMA, nv),
+        "census": scan_csv(spark, sources.census_csv, CENSUS_SCHEMA, nv),
         "code_book": parse_code_book(scan_text(spark, sources.code_book_txt)),
     }
 
