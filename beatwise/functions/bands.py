@@ -36,9 +36,19 @@ def age_band_column(age: Column | str, field: str, bands=AGE_BANDS) -> Column:
     return age_band(age, bands)[field]
 
 
-def band_of(age, bands=AGE_BANDS):
-    """Plain-Python banding of one age, for use as a row function; NULL goes to the last band."""
-    for bound, label, category in bands:
-        if bound is None or (age is not None and age < bound):
-            return label, category
-    raise ValueError("bands must end with an unbounded band")
+def band_function(bands=AGE_BANDS):
+    """A plain-Python row function ``age -> (label, category)`` for the given bands.
+
+    The returned function carries the bands with it and references nothing else, so Spark ships
+    it to Python workers by value: workers do not need this package installed. NULL ages fall
+    to the last band.
+    """
+    table = [tuple(b) for b in bands]
+
+    def band(age):
+        for bound, label, category in table:
+            if bound is None or (age is not None and age < bound):
+                return label, category
+        raise ValueError("bands must end with an unbounded band")
+
+    return band

@@ -1,7 +1,7 @@
 """Joins of the large incident table to small dimension tables.
 
-A dimension is broadcast only after its size has been checked: ``bounded_rows`` counts at most
-``max_rows + 1`` rows (a cheap limited scan of a small table). Above the bound the join is left
+A dimension is broadcast only after its size has been checked: ``bounded_rows`` fetches at most
+``max_rows + 1`` one-column rows (a single-stage scan that stops as soon as it has enough). Above the bound the join is left
 to the planner, which uses a shuffle (sort-merge) join, so a dimension that unexpectedly grows
 never floods executor memory.
 """
@@ -18,7 +18,7 @@ DEFAULT_BROADCAST_ROWS = 100_000
 
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

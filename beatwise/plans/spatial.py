@@ -2,8 +2,8 @@
 
 A report is located when its latitude and longitude are both non-null and non-zero. Questions
 about the nearest station compare each report with every station. The station table is small and
-fixed; it is read once, checked for size, and its rows become an array literal, so the search is
-a per-row expression with no join at all.
+fixed; it is read once and checked for size, and each station becomes one distance expression,
+so the search is a per-row expression with no join at all.
 """
 
 from __future__ import annotations
@@ -46,49 +46,70 @@ def report_hot_locations(incidents: DataFrame, n: int = 20) -> DataFrame:
         "location", "reports", F.col("rank").cast("int"))
 
 
-def _station_array(stations: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
-    """The stations as an array literal of ``(area_id, division, lon, lat)`` structs.
+def _station_rows(stations: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
+    """The stations as Python rows ``(area_id, division, lon, lat)``, smallest area first.
 
     Only a table with at most ``max_rows`` rows is accepted; a station table is a few dozen rows.
     """
-    rows = (stations.select("area_id", "division", "station_lon", "station_lat")
-            .limit(max_rows + 1).collect())
+    rows = stations.select("area_id", "division", "station_lon", "station_lat").take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"station table exceeds {max_rows} rows")
-    return F.array(*[F.struct(F.lit(r["area_id"]).cast("int").alias("area_id"),
-                              F.lit(r["division"]).alias("division"),
-                              F.lit(r["station_lon"]).cast("double").alias("lon"),
-                              F.lit(r["station_lat"]).cast("double").alias("lat"))
-                     for r in rows])
+    return sorted((r["area_id"], r["division"], float(r["station_lon"]), float(r["station_lat"]))
+                  for r in rows)
 
 
-def _distances(stations_array, lon, lat):
-    """Array of ``(distance, area_id, division)`` structs, one per station."""
-    return F.transform(stations_array, lambda s: F.struct(
-        planar_distance(lon, lat, s["lon"], s["lat"]).alias("distance"),
-        s["area_id"].alias("area_id"), s["division"].alias("division")))
+def _distance_columns(rows, lon, lat):
+    """One planar-distance expression per station, in the order of ``rows``."""
+    return [planar_distance(lon, lat, F.lit(x), F.lit(y)) for _, _, x, y in rows]
+
+
+def _first_match(rows, dists, best, field: int):
+    """``CASE WHEN d1 = best THEN v1 WHEN d2 = best THEN v2 ...``: the first (smallest area id)
+    station at the best distance."""
+    expr = None
+    for r, d in zip(rows, dists):
+        value = F.lit(r[field])
+        expr = F.when(d == best, value) if expr is None else expr.when(d == best, value)
+    return expr
 
 
 def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """For each distinct located (report, position): the nearest station by planar distance,
-    ties going to the smaller area id."""
+    ties going to the smaller area id.
+
+    Each station's distance is one projected column; ``least`` takes the best and a ``CASE``
+    picks the first station at that distance. Plain arithmetic inside whole-stage code
+    generation, with no join and no per-row collections.
+    """
+    rows = _station_rows(stations)
     points = located(incidents).select("incident_id", "lat", "lon").distinct()
-    best = F.array_min(_distances(_station_array(stations), F.col("lon"), F.col("lat")))
-    return points.select("incident_id", "lat", "lon", best.alias("b")).select(
-        "incident_id", "lat", "lon", F.col("b.area_id").alias("nearest_area_id"),
-        F.col("b.division").alias("nearest_division"), F.col("b.distance").alias("distance"))
+    names = [f"_d{i}" for i in range(len(rows))]
+    with_d = points.select("incident_id", "lat", "lon", *[
+        d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
+    dists = [F.col(n) for n in names]
+    best = F.least(*dists) if len(dists) > 1 else dists[0]
+    with_best = with_d.withColumn("distance", best)
+    return with_best.select(
+        "incident_id", "lat", "lon",
+        _first_match(rows, dists, F.col("distance"), 0).cast("int").alias("nearest_area_id"),
+        _first_match(rows, dists, F.col("distance"), 1).alias("nearest_division"),
+        "distance")
 
 
 def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division: located reports, and how many lie strictly closer to another station."""
+    rows = _station_rows(stations)
     points = (located(incidents).select("incident_id", "area_id", "lat", "lon").distinct())
     points = join_dimension(points, stations.select("area_id", "division", "station_lon",
                                                     "station_lat"), "area_id")
+    names = [f"_d{i}" for i in range(len(rows))]
+    with_d = points.select("area_id", "division", "lat", "lon", "station_lon", "station_lat", *[
+        d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
     own = planar_distance(F.col("lon"), F.col("lat"), F.col("station_lon"), F.col("station_lat"))
-    others = F.filter(_distances(_station_array(stations), F.col("lon"), F.col("lat")),
-                      lambda d: d["area_id"] != F.col("area_id"))
-    nearest_other = F.array_min(F.transform(others, lambda d: d["distance"]))
-    flagged = points.select("division", (nearest_other < own).alias("elsewhere"))
+    others = [F.when(F.col("area_id") != F.lit(r[0]), F.col(n)) for r, n in zip(rows, names)]
+    nearest_other = F.least(*others) if len(others) > 1 else others[0]
+    flagged = with_d.select("division",
+                            F.coalesce(nearest_other < own, F.lit(False)).alias("elsewhere"))
     return (flagged.groupBy("division")
             .agg(F.count(F.lit(1)).alias("located"),
                  F.count(F.when(F.col("elsewhere"), 1)).alias("nearer_elsewhere"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.bands import AGE_BANDS, age_band, band_of
+from beatwise.functions.bands import AGE_BANDS, age_band, band_function
 from beatwise.functions.dates import year_of
 from beatwise.operators.joins import join_dimension
 from beatwise.operators.udf import classify_with
@@ -45,13 +45,15 @@ def victims_by_age_band(incidents: DataFrame, offense_text: str = OFFENSE_TEXT,
         band["label"].alias("age_group"), band["category"].alias("age_group_description")))
 
 
-def victims_by_age_band_function(incidents: DataFrame, fn=band_of,
+def victims_by_age_band_function(incidents: DataFrame, fn=None,
                                  offense_text: str = OFFENSE_TEXT) -> DataFrame:
-    """Same result, with the band assigned by a Python function ``fn(age) -> (label, category)``.
+    """Same result, with the band assigned by a Python function ``fn(age) -> (label, category)``
+    (by default :func:`band_function` over the standard bands).
 
     The function must accept NULL ages. It runs as an Arrow-batched Python UDF after the offense
     filter, so only matching rows leave the JVM.
     """
+    fn = fn or band_function()
     rows = assaults(incidents, offense_text).select("victim_age")
     banded = classify_with(rows, "victim_age", fn, BAND_SCHEMA, "band")
     return _count_bands(banded.select(F.col("band.label").alias("age_group"),

@@ -35,7 +35,7 @@ def weapon_code_list(code_lines: DataFrame, words=WEAPON_WORDS, max_codes: int =
     The code book is a fixed file of a few hundred lines; more than ``max_codes`` weapon codes
     is refused rather than shipped to every task.
     """
-    rows = weapon_codes(code_lines, words).limit(max_codes + 1).collect()
+    rows = weapon_codes(code_lines, words).take(max_codes + 1)
     if len(rows) > max_codes:
         raise ValueError(f"more than {max_codes} weapon codes")
     return sorted(r["code"] for r in rows)
