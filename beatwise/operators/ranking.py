@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwise.operators.lineage import cut_lineage
+
 
 def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in (xs if isinstance(xs, (list, tuple)) else [xs])]
@@ -41,12 +43,16 @@ def top_n_strict(df: DataFrame, keys, order_by, n: int, name: str = "rank") -> D
 
 
 def global_top_n_with_ties(df: DataFrame, measure: str, n: int, name: str = "rank",
-                           descending: bool = True) -> DataFrame:
+                           descending: bool = True, materialize: bool = True) -> DataFrame:
     """Rows whose ``measure`` is among the n best distinct values, with their dense rank.
 
     NULL measures are never ranked. Works without a single-partition window: the distinct
     values are reduced by a distributed ordered limit, so only n values meet in one place.
+    ``df`` is read twice (for the threshold and for the rows); with ``materialize`` it is
+    computed once and its lineage cut, which pays off when it is an aggregate of a large scan.
     """
+    if materialize:
+        df = cut_lineage(df)
     order = F.col(measure).desc() if descending else F.col(measure).asc()
     best = (df.where(F.col(measure).isNotNull()).select(measure).distinct()
             .orderBy(order).limit(n))

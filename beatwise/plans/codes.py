@@ -103,7 +103,7 @@ def mo_code_pairs(incidents: DataFrame, n: int = 50, seed_codes: int = 100) -> D
         pairs = (a.join(b, "incident_id").where(F.col("code_a") < F.col("code_b"))
                  .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("reports"))
                  .where(F.col("reports") >= threshold))
-        top = cut_lineage(global_top_n_with_ties(pairs, "reports", n))
+        top = cut_lineage(global_top_n_with_ties(pairs, "reports", n, materialize=True))
         found = top.agg(F.max("rank")).first()[0] or 0
         if found >= n or threshold <= 1:
             return top.select("code_a", "code_b", "reports", F.col("rank").cast("int"))
