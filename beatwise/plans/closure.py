@@ -20,6 +20,7 @@ from beatwise.functions.status import closed_flag, status_class
 from beatwise.operators.aggregates import rate_by, rate_pct
 from beatwise.operators.joins import join_dimension
 from beatwise.operators.ranking import top_n_strict, top_n_with_ties
+from beatwise.operators.sql import register_views, run_sql
 from beatwise.plans import _sql
 
 
@@ -87,10 +88,9 @@ def top_closure_divisions_sql(spark: SparkSession, incidents: DataFrame, station
     The two tables are registered as session views under the given names; ``n`` is passed as a
     named parameter.
     """
-    incidents.createOrReplaceTempView(incidents_view)
-    stations.createOrReplaceTempView(stations_view)
+    register_views({incidents_view: incidents, stations_view: stations})
     text = TOP_CLOSURE_SPARK_SQL.format(incidents=incidents_view, stations=stations_view)
-    return spark.sql(text, args={"n": n})
+    return run_sql(spark, text, {"n": n})
 
 
 def closure_rate_rollup(incidents: DataFrame, stations: DataFrame) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.geo import haversine_km, planar_distance
 from beatwise.functions.text import normalise_address
+from beatwise.operators.filters import filter_located
 from beatwise.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from beatwise.operators.ranking import global_top_n_with_ties
 
 
 def located(df: DataFrame) -> DataFrame:
-    return df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                    & (F.col("lat") != 0) & (F.col("lon") != 0))
+    """Rows with both coordinates non-null and non-zero."""
+    return filter_located(df, "lon", "lat")
 
 
 def spatial_grid_density(incidents: DataFrame, cell: float = 0.01) -> DataFrame:

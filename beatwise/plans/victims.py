@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from beatwise.functions.bands import AGE_BANDS, age_band, band_function
 from beatwise.functions.dates import year_of
+from beatwise.operators.filters import filter_contains, unpack_struct
 from beatwise.operators.joins import join_dimension
 from beatwise.operators.udf import classify_with
 from beatwise.plans import _sql
@@ -28,7 +29,7 @@ def assaults(incidents: DataFrame, offense_text: str = OFFENSE_TEXT) -> DataFram
 
     The substring test is offered to the Parquet scan as a pushed filter.
     """
-    return incidents.where(F.col("offense").contains(offense_text))
+    return filter_contains(incidents, "offense", offense_text)
 
 
 def _count_bands(banded: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def victims_by_age_band_function(incidents: DataFrame, fn=None,
     """
     fn = fn or band_function()
     rows = assaults(incidents, offense_text).select("victim_age")
-    banded = classify_with(rows, "victim_age", fn, BAND_SCHEMA, "band")
-    return _count_bands(banded.select(F.col("band.label").alias("age_group"),
-                                      F.col("band.category").alias("age_group_description")))
+    banded = unpack_struct(classify_with(rows, "victim_age", fn, BAND_SCHEMA, "band"), "band")
+    return _count_bands(banded.select(F.col("label").alias("age_group"),
+                                      F.col("category").alias("age_group_description")))
 
 
 def victims_by_age_band_division(incidents: DataFrame, stations: DataFrame,

@@ -18,16 +18,18 @@ CSV_NULL = "\\N"
 
 
 def scan_csv(spark: SparkSession, path, schema: T.StructType | None = None,
-             null_value: str = "") -> DataFrame:
+             null_value: str = "", check_header: bool = False) -> DataFrame:
     """CSV file(s) with a header line; ``path`` may be one path or a list of paths.
 
-    Blanks around values are kept. ``null_value`` is the field text read as NULL.
+    Blanks around values are kept. ``null_value`` is the field text read as NULL. With a schema,
+    columns are taken by position; ``check_header`` instead requires each file's header to
+    name the declared columns.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("nullValue", null_value)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", True)
+        reader = reader.schema(schema).option("enforceSchema", not check_header)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
