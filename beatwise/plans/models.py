@@ -19,9 +19,13 @@ NUMERIC_FEATURES = ["victim_age", "occurred_hhmm"]
 
 def closure_examples(incidents: DataFrame) -> DataFrame:
     """Rows with a known outcome (cleared 1, open 0), their report year and the features."""
+    def category(c):
+        text = F.col(c).cast("string")
+        return (F.when(text.isNull(), F.lit("<null>")).when(F.trim(text) == "", F.lit("<blank>"))
+                .otherwise(text).alias(c))
+
     rows = incidents.select(
-        *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(c)
-          for c in CATEGORICAL_FEATURES],
+        *[category(c) for c in CATEGORICAL_FEATURES],
         F.coalesce(F.col("victim_age"), F.lit(-1)).cast("double").alias("victim_age"),
         F.coalesce((F.col("occurred_hhmm") / 100).cast("int"), F.lit(-1)).cast("double")
         .alias("occurred_hhmm"),
@@ -31,36 +35,39 @@ def closure_examples(incidents: DataFrame) -> DataFrame:
 
 
 def closure_classifier(incidents: DataFrame, train_until: int = 2021, test_from: int = 2022,
-                       first_year: int = 2010, max_iter: int = 50) -> DataFrame:
+                       first_year: int = 2010, max_iter: int = 50,
+                       reg_param: float = 0.01) -> DataFrame:
     """Train on reports up to ``train_until``, score reports from ``test_from`` on, and return
     ``train_rows, test_rows, auc`` (area under the ROC curve on the test rows).
 
-    The model is a gradient-boosted tree ensemble over one-hot categories and the raw numbers;
-    the status text is never a feature.
+    The model is a regularised logistic regression over one-hot categories (NULL and blank are
+    categories of their own; codes unseen in training get a reserved slot) plus the victim age
+    and the hour of occurrence. Training is distributed L-BFGS: each iteration is one pass that
+    sums gradients across tasks, so cost grows linearly with the rows. The status is never a
+    feature.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     examples = closure_examples(incidents)
     train = examples.where(F.col("year").between(first_year, train_until))
     test = examples.where(F.col("year") >= test_from)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in CATEGORICAL_FEATURES]
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES] + NUMERIC_FEATURES,
-        outputCol="features")
-    model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter,
-                          maxDepth=5, maxBins=256, seed=11)
-    fitted = Pipeline(stages=[*indexers, assembler, model]).fit(train)
-    scored = fitted.transform(test)
+    indexed = [f"{c}_ix" for c in CATEGORICAL_FEATURES]
+    encoded = [f"{c}_oh" for c in CATEGORICAL_FEATURES]
+    stages = [StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep")
+              for c, i in zip(CATEGORICAL_FEATURES, indexed)]
+    stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=encoded + NUMERIC_FEATURES, outputCol="features"))
+    stages.append(LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter,
+                                     regParam=reg_param, standardization=True))
+    fitted = Pipeline(stages=stages).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
-    spark = incidents.sparkSession
-    counts = (examples.agg(
+                                        metricName="areaUnderROC").evaluate(fitted.transform(test))
+    counts = examples.agg(
         F.count(F.when(F.col("year").between(first_year, train_until), 1)).alias("train_rows"),
-        F.count(F.when(F.col("year") >= test_from, 1)).alias("test_rows")))
+        F.count(F.when(F.col("year") >= test_from, 1)).alias("test_rows"))
     return counts.select("train_rows", "test_rows", F.lit(float(auc)).alias("auc"))
 
 
