@@ -114,6 +114,12 @@ def weapon_incidents_by_year(spark: SparkSession, folder: str) -> DataFrame:
                                             t.stations(spark, folder))
 
 
+def weapon_closure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division, closed-case rates of weapon-related and other reports."""
+    return weapons.weapon_closure_rates(t.incidents(spark, folder), t.code_lines(spark, folder),
+                                        t.stations(spark, folder))
+
+
 def parse_code_book(spark: SparkSession, folder: str) -> DataFrame:
     """Code-book lines split into code and description."""
     from beatwise.operators.tokens import parse_code_book as parse

@@ -5,8 +5,8 @@ weapon words (case-sensitive, so ``begun`` matches and ``GUN`` does not). An inc
 weapon-related when one of its code tokens equals such a code exactly, and located when its
 coordinates, rounded to 32-bit floats, are non-null and non-zero.
 
-The code book is small and fixed; the weapon codes are broadcast after a size check and the token
-match is a map-side semi-join, so only qualifying rows reach the per-report shuffle.
+The code book is small and fixed; the weapon codes are read once, checked for size, and matched
+per row against an array literal, so only qualifying rows reach the per-report shuffle.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import year_of
 from beatwise.functions.geo import planar_distance
-from beatwise.operators.joins import broadcast_if_bounded, join_dimension
-from beatwise.operators.tokens import explode_codes, matching_codes, parse_code_book
+from beatwise.operators.joins import join_dimension
+from beatwise.operators.tokens import matching_codes, parse_code_book
 from beatwise.plans import _sql
 
 # Description words that mark a code as weapon-related, matched case-sensitively.
@@ -41,19 +41,29 @@ def weapon_code_list(code_lines: DataFrame, words=WEAPON_WORDS, max_codes: int =
     return sorted(r["code"] for r in rows)
 
 
+def weapon_flag(codes_col, codes_list: list[str]):
+    """True when one of the row's code tokens is in ``codes_list``; False for NULL codes.
+
+    A per-row expression over an array literal of the (size-checked) weapon codes: no explode,
+    no join, no shuffle.
+    """
+    lit = F.array(*[F.lit(c) for c in codes_list]) if codes_list else F.array().cast("array<string>")
+    return F.coalesce(F.arrays_overlap(F.split(codes_col, " ", -1), lit), F.lit(False))
+
+
 def weapon_rows(incidents: DataFrame, code_lines: DataFrame, words=WEAPON_WORDS,
                 keep=("incident_id", "area_id", "reported_at")) -> DataFrame:
     """Located incident rows with a weapon-related code; ``lon``/``lat`` as 32-bit floats.
 
-    A row with several qualifying tokens appears once per token; callers aggregate by report.
+    The test is one per-row expression (see :func:`weapon_flag`), so rows are neither exploded
+    into tokens nor joined: the filter runs inside the scan's code-generated stage.
     """
-    located = (incidents
-               .select(*keep, "codes", F.col("lon").cast("float").alias("lon"),
-                       F.col("lat").cast("float").alias("lat"))
-               .where((F.col("lon") != 0) & (F.col("lat") != 0)))
-    tokens = explode_codes(located, keep=list(keep) + ["lon", "lat"], token="token")
-    codes = broadcast_if_bounded(weapon_codes(code_lines, words))
-    return tokens.join(codes, tokens["token"] == codes["code"], "left_semi").drop("token")
+    flag = weapon_flag(F.col("codes"), weapon_code_list(code_lines, words))
+    return (incidents
+            .select(*keep, F.col("lon").cast("float").alias("lon"),
+                    F.col("lat").cast("float").alias("lat"), flag.alias("_weapon"))
+            .where((F.col("lon") != 0) & (F.col("lat") != 0) & F.col("_weapon"))
+            .drop("_weapon"))
 
 
 def weapon_incident_distance(incidents: DataFrame, code_lines: DataFrame, stations: DataFrame,
@@ -87,6 +97,35 @@ def weapon_incidents_by_year(incidents: DataFrame, code_lines: DataFrame, statio
             .agg(F.count_distinct("incident_id").alias("reports")))
 
 
+def weapon_closure_rates(incidents: DataFrame, code_lines: DataFrame, stations: DataFrame,
+                         words=WEAPON_WORDS) -> DataFrame:
+    """Per division: rows with and without a weapon-related code, and the closed-case rate of
+    each, to see whether weapon cases are cleared more or less often.
+
+    Closed as everywhere: status contains neither ``UNK`` nor ``Invest Cont``; NULL is open.
+    Every row counts; location does not matter.
+    """
+    from beatwise.functions.status import closed_flag
+    from beatwise.operators.aggregates import rate_pct
+
+    flagged = incidents.select("area_id", weapon_flag(F.col("codes"), weapon_code_list(code_lines, words))
+                               .alias("weapon"), closed_flag("status").alias("closed"))
+    joined = join_dimension(flagged, stations.select("area_id", "division"), "area_id")
+    w, c = F.col("weapon"), F.col("closed")
+    agg = joined.groupBy("division").agg(
+        F.count(F.when(w, 1)).alias("weapon_rows"),
+        F.sum(F.when(w, c).otherwise(0)).cast("long").alias("weapon_closed"),
+        F.count(F.when(~w, 1)).alias("other_rows"),
+        F.sum(F.when(~w, c).otherwise(0)).cast("long").alias("other_closed"))
+    return agg.select(
+        "division", "weapon_rows",
+        F.when(F.col("weapon_rows") > 0, rate_pct(F.col("weapon_closed"), F.col("weapon_rows")))
+        .alias("weapon_closed_pct"),
+        "other_rows",
+        F.when(F.col("other_rows") > 0, rate_pct(F.col("other_closed"), F.col("other_rows")))
+        .alias("other_closed_pct"))
+
+
 _WEAPON_ROWS_CTE = f"""
 WITH book AS (SELECT DISTINCT {_sql.book_code()} AS code FROM mo_code_lines
               WHERE contains({_sql.book_desc()}, 'gun') OR contains({_sql.book_desc()}, 'Gun')
@@ -115,3 +154,22 @@ SELECT s.division, {_sql.strict_year('w.reported_at')} AS year,
 FROM wrows w JOIN police_stations s ON w.area_id = s.area_id
 GROUP BY 1, 2
 """
+
+WEAPON_CLOSURE_RATES_SQL = f"""
+WITH book AS (SELECT DISTINCT {_sql.book_code()} AS code FROM mo_code_lines
+              WHERE contains({_sql.book_desc()}, 'gun') OR contains({_sql.book_desc()}, 'Gun')
+                 OR contains({_sql.book_desc()}, 'weapon') OR contains({_sql.book_desc()}, 'Weapon')),
+r AS (SELECT row_number() OVER () AS rid, area_id, codes, {_sql.closed()} AS closed FROM incident_reports),
+hit AS (SELECT DISTINCT rid FROM (SELECT rid, unnest(string_split(codes, ' ')) AS token FROM r
+                                  WHERE codes IS NOT NULL) WHERE token IN (SELECT code FROM book)),
+f AS (SELECT r.area_id, r.closed, hit.rid IS NOT NULL AS weapon FROM r LEFT JOIN hit ON r.rid = hit.rid)
+SELECT s.division,
+  CAST(count(*) FILTER (WHERE weapon) AS BIGINT) AS weapon_rows,
+  CASE WHEN count(*) FILTER (WHERE weapon) > 0
+       THEN CAST(sum(closed) FILTER (WHERE weapon) AS DOUBLE) / count(*) FILTER (WHERE weapon) * 100.0 END AS weapon_closed_pct,
+  CAST(count(*) FILTER (WHERE NOT weapon) AS BIGINT) AS other_rows,
+  CASE WHEN count(*) FILTER (WHERE NOT weapon) > 0
+       THEN CAST(sum(closed) FILTER (WHERE NOT weapon) AS DOUBLE) / count(*) FILTER (WHERE NOT weapon) * 100.0 END AS other_closed_pct
+FROM f JOIN police_stations s ON f.area_id = s.area_id
+GROUP BY s.division
+"""

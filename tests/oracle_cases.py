@@ -28,6 +28,7 @@ CASES = {
     "zip_coverage_reconciliation": (jobs.zip_coverage_reconciliation, income.ZIP_COVERAGE_RECONCILIATION_SQL),
     "weapon_incident_distance": (jobs.weapon_incident_distance, weapons.WEAPON_INCIDENT_DISTANCE_SQL),
     "weapon_incidents_by_year": (jobs.weapon_incidents_by_year, weapons.WEAPON_INCIDENTS_BY_YEAR_SQL),
+    "weapon_closure_rates": (jobs.weapon_closure_rates, weapons.WEAPON_CLOSURE_RATES_SQL),
     "parse_code_book": (jobs.parse_code_book, codes.PARSE_CODE_BOOK_SQL),
     "explode_incident_codes": (jobs.explode_incident_codes, codes.EXPLODE_INCIDENT_CODES_SQL),
     "top_mo_codes": (jobs.top_mo_codes, codes.TOP_MO_CODES_SQL),
