@@ -68,3 +68,26 @@ def head_rows(df: DataFrame, order_by, n: int = 20) -> DataFrame:
 def sort_desc(df: DataFrame, col: str, *tiebreak: str | Column) -> DataFrame:
     """Global sort by a measure, largest first, then by the tie-breakers ascending."""
     return df.orderBy(F.col(col).desc(), *_cols(list(tiebreak)))
+
+
+def dense_rank_all(df: DataFrame, measure: str, name: str = "rank",
+                   descending: bool = True, partitions: int | None = None) -> DataFrame:
+    """Rows of ``df`` with the dense rank of ``measure`` over the whole table (NULLs unranked).
+
+    The distinct values are range-partitioned in rank order; each partition numbers its own
+    values, and a partition's offset is the number of values in the partitions before it (a
+    table of one row per partition, broadcast). No step gathers all values in one task.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(measure).desc() if descending else F.col(measure).asc()
+    values = df.where(F.col(measure).isNotNull()).select(measure).distinct()
+    ranged = cut_lineage(values.repartitionByRange(n, order)
+                         .withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranks = (local.join(F.broadcast(offsets), "_part")
+             .select(measure, (F.col("_pos") + F.col("_offset")).cast("int").alias(name)))
+    return df.join(ranks, measure)

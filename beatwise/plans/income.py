@@ -8,11 +8,12 @@ NULL. The ZIP tables are small and fixed, so the census side is broadcast after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.money import parse_amount
 from beatwise.operators.joins import join_dimension
+from beatwise.operators.ranking import dense_rank_all
 from beatwise.plans import _sql
 from beatwise.schemas import CENSUS_SCHEMA, INCOME_SCHEMA
 from beatwise.sources.files import load_table
@@ -57,12 +58,10 @@ def income_per_capita_from_files(spark: SparkSession, income_path: str, census_p
 def income_per_capita_ranked(income: DataFrame, census: DataFrame) -> DataFrame:
     """Rows with a known income per capita, dense-ranked highest first over all rows.
 
-    The ZIP tables hold a few hundred fixed rows, so the ranking window over the whole result is
-    bounded by the size of those tables, not by the incident data.
+    The rank is computed without a single-partition window (see ``dense_rank_all``).
     """
     rows = income_per_capita(income, census).where(F.col("income_per_capita").isNotNull())
-    w = Window.orderBy(F.col("income_per_capita").desc())
-    return rows.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    return dense_rank_all(rows, "income_per_capita").select("zip_code", "income_per_capita", "rank")
 
 
 def population_weighted_income(income: DataFrame, census: DataFrame) -> DataFrame:

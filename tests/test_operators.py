@@ -82,3 +82,15 @@ def test_csv_header_check_is_opt_in(spark, scratch):
     with pytest.raises(Exception):
         scan_csv(spark, path, schema=spark.createDataFrame([], "x int, y int").schema,
                  check_header=True).collect()
+
+
+def test_dense_rank_all_matches_window(spark):
+    from pyspark.sql import Window
+    rows = [(i, None if v is None else float(v))
+            for i, v in enumerate([5, 3, 3, 9, 1, 5, 7, 7, 7, 2, 0, None, 8, 8, 4])]
+    df = spark.createDataFrame(rows, "id int, v double")
+    want = {r["id"]: r["rank"] for r in df.where("v IS NOT NULL").withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.col("v").desc()))).collect()}
+    for parts in (1, 3, 7, 40):
+        got = {r["id"]: r["rank"] for r in ranking.dense_rank_all(df, "v", partitions=parts).collect()}
+        assert got == want
