@@ -65,6 +65,8 @@ def top_offenses_per_division(incidents: DataFrame, stations: DataFrame, n: int
     joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
     counts = joined.groupBy("division", "offense_code").agg(
         F.count_distinct("incident_id").alias("reports"), F.min("offense").alias("offense"))
+    # the description of a code is its smallest one over all joined rows, not per division
+    counts = counts.withColumn("offense", F.min("offense").over(Window.partitionBy("offense_code")))
     ranked = top_n_with_ties(counts, "division", [F.col("reports").desc()], n)
     return ranked.select("division", "offense_code", "offense", "reports",
                          F.col("rank").cast("int"))
@@ -111,8 +113,10 @@ FROM o GROUP BY division
 """
 
 TOP_OFFENSES_PER_DIVISION_SQL = f"""
-WITH c AS (SELECT s.division, i.offense_code, min(i.offense) AS offense,
-                  CAST(count(DISTINCT i.incident_id) AS BIGINT) AS reports {_DIV_ROWS} GROUP BY 1, 2),
+WITH c0 AS (SELECT s.division, i.offense_code, CAST(count(DISTINCT i.incident_id) AS BIGINT) AS reports
+            {_DIV_ROWS} GROUP BY 1, 2),
+d AS (SELECT i.offense_code, min(i.offense) AS offense {_DIV_ROWS} GROUP BY 1),
+c AS (SELECT c0.division, c0.offense_code, d.offense, c0.reports FROM c0 JOIN d ON c0.offense_code IS NOT DISTINCT FROM d.offense_code),
 r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY division ORDER BY reports DESC) AS INTEGER) AS rank FROM c)
 SELECT division, offense_code, offense, reports, rank FROM r WHERE rank <= 5
 """
