@@ -85,7 +85,7 @@ def status_transitions(revisions: DataFrame) -> DataFrame:
     """
     rows = revisions.select("incident_id", "extracted_at", "status_code").distinct()
     w = Window.partitionBy("incident_id").orderBy("extracted_at")
-    with_prev = rows.select("incident_id", "extracted_at",
+    with_prev = rows.select("incident_id", F.col("extracted_at").cast("timestamp").alias("extracted_at"),
                             F.lag("status_code").over(w).alias("from_status"),
                             F.col("status_code").alias("to_status"),
                             F.row_number().over(w).alias("n"))
