@@ -52,22 +52,26 @@ def merge_report_revisions(incidents: DataFrame, revisions: DataFrame, out_path:
     return incidents.sparkSession.read.parquet(out_path)
 
 
-def current_rows(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Current rows: each report's latest revision if it has one, else all its base rows."""
+def current_rows(incidents: DataFrame, revisions: DataFrame, cols=None) -> DataFrame:
+    """Current rows: each report's latest revision if it has one, else all its base rows.
+
+    ``cols`` limits the carried columns (default: all incident columns); the latest revision is
+    picked with a partial-aggregated ``max_by`` and only those columns are ever read.
+    """
+    cols = [c for c in (cols or INCIDENT_FIELDS) if c != "incident_id"]
     latest = (revisions.groupBy("incident_id")
-              .agg(F.max_by(F.struct(*[c for c in INCIDENT_FIELDS if c != "incident_id"]),
-                            F.col("extracted_at")).alias("v"))
-              .select("incident_id", "v.*"))
-    revised = latest.select("incident_id")
-    base = incidents.select(*INCIDENT_FIELDS).join(revised, "incident_id", "left_anti")
-    return base.unionByName(latest.select(*INCIDENT_FIELDS))
+              .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("v"))
+              .select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
+    base = (incidents.select("incident_id", *cols)
+            .join(revisions.select("incident_id"), "incident_id", "left_anti"))
+    return base.unionByName(latest)
 
 
 def current_closure_rates(incidents: DataFrame, revisions: DataFrame,
                           stations: DataFrame) -> DataFrame:
     """Per (year, division): distinct reports with a current row there and how many of them
     have a closed current row there."""
-    rows = current_rows(incidents, revisions).select(
+    rows = current_rows(incidents, revisions, ["reported_at", "area_id", "status"]).select(
         "incident_id", "area_id", year_of("reported_at").alias("year"),
         closed_flag("status").alias("closed"))
     joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
