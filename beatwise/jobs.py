@@ -62,6 +62,11 @@ def closure_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return closure.closure_rate_rollup(t.incidents(spark, folder), t.stations(spark, folder))
 
 
+def closure_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed-case rate per division and victim age band."""
+    return closure.closure_rate_by_age_band(t.incidents(spark, folder), t.stations(spark, folder))
+
+
 def closure_rate_by_offense(spark: SparkSession, folder: str) -> DataFrame:
     """Closed-case rate per offense code."""
     return closure.closure_rate_by_offense(t.incidents(spark, folder))
@@ -227,6 +232,11 @@ def occurrence_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.occurrence_hour_profile(t.incidents(spark, folder))
 
 
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per day of the week and hour of occurrence."""
+    return temporal.weekday_hour_profile(t.incidents(spark, folder))
+
+
 def weekly_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks in which an area had unusually many reports."""
     return temporal.weekly_count_anomalies(t.incidents(spark, folder))

@@ -139,6 +139,17 @@ def status_mix_by_division(incidents: DataFrame, stations: DataFrame) -> DataFra
     return counts.withColumn("cleared_share", F.col("cleared") / F.col("rows"))
 
 
+def closure_rate_by_age_band(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per division and victim age band: rows, closed rows and the closed-case rate, to see
+    whether cases with young or old victims are cleared more often. Bands as in the victim
+    counts (NULL ages are Seniors); every row counts."""
+    from beatwise.functions.bands import age_band
+    rows = incidents.select("area_id", age_band("victim_age")["category"].alias("age_group_description"),
+                            closed_flag("status").alias("closed"))
+    joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
+    return rate_by(joined, ["division", "age_group_description"], "closed", rows="reports")
+
+
 _RATES_CTE = f"""
 WITH base AS (
   SELECT {_sql.strict_year('i.reported_at')} AS year, s.division, {_sql.closed('i.status')} AS closed
@@ -199,3 +210,11 @@ SELECT division, CAST(count(*) AS BIGINT) AS rows,
   count(*) FILTER (WHERE c IN ('AA','AO','JA','JO')) / count(*) AS cleared_share
 FROM r GROUP BY division
 """
+
+CLOSURE_RATE_BY_AGE_BAND_SQL = f"""
+SELECT s.division, {_sql.band_category('i.victim_age')} AS age_group_description,
+       CAST(count(*) AS BIGINT) AS reports, CAST(sum({_sql.closed('i.status')}) AS BIGINT) AS closed,
+       CAST(sum({_sql.closed('i.status')}) AS DOUBLE) / count(*) * 100.0 AS closed_rate_pct
+FROM incident_reports i JOIN police_stations s ON i.area_id = s.area_id
+GROUP BY 1, 2
+"""

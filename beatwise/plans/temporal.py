@@ -99,6 +99,20 @@ def occurrence_hour_profile(incidents: DataFrame) -> DataFrame:
                              F.col("rows") / F.sum("rows").over(Window.partitionBy("area_id")))
 
 
+def weekday_hour_profile(incidents: DataFrame) -> DataFrame:
+    """Rows per day of the week (1 = Sunday ... 7 = Saturday) and hour of occurrence, with the
+    share of all counted rows: the weekly rhythm used for patrol planning. Rows whose
+    occurrence date does not parse or whose time is not a valid HHMM are left out."""
+    hhmm = F.col("occurred_hhmm")
+    rows = (incidents.select(F.dayofweek(parse_report_date("occurred_at")).alias("weekday"),
+                             (hhmm / 100).cast("int").alias("hour"),
+                             ((hhmm >= 0) & (hhmm <= 2359) & (hhmm % 100 <= 59)).alias("ok"))
+            .where(F.col("ok") & F.col("weekday").isNotNull()))
+    counts = rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    return counts.withColumn("share", F.col("rows") / F.lit(total))
+
+
 def weekly_count_anomalies(incidents: DataFrame, z_min: float = 3.0) -> DataFrame:
     """Weeks (starting Monday) in which an area's row count lies more than ``z_min`` population
     standard deviations above the area's mean weekly count.
@@ -194,3 +208,12 @@ SELECT incident_id, {_sql.strict_ts('reported_at')} AS reported_ts, area_id, off
 FROM incident_reports WHERE {_sql.strict_ts('reported_at')} IS NOT NULL
 ORDER BY reported_ts DESC, incident_id DESC, offense LIMIT 20
 """
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+WITH r AS (SELECT CAST(dayofweek({_sql.strict_date('occurred_at')}) + 1 AS INTEGER) AS weekday,
+                  CAST(occurred_hhmm // 100 AS INTEGER) AS hour
+           FROM incident_reports
+           WHERE occurred_hhmm BETWEEN 0 AND 2359 AND occurred_hhmm % 100 <= 59),
+c AS (SELECT weekday, hour, CAST(count(*) AS BIGINT) AS rows FROM r WHERE weekday IS NOT NULL GROUP BY 1, 2)
+SELECT weekday, hour, rows, rows / sum(rows) OVER () AS share FROM c
+"""

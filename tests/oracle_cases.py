@@ -18,6 +18,8 @@ CASES = {
     "top_closure_divisions_strict": (jobs.top_closure_divisions_strict, closure.TOP_CLOSURE_DIVISIONS_STRICT_SQL),
     "closure_rates_by_division_year": (jobs.closure_rates_by_division_year, closure.CLOSURE_RATES_BY_DIVISION_YEAR_SQL),
     "closure_rate_rollup": (jobs.closure_rate_rollup, closure.CLOSURE_RATE_ROLLUP_SQL),
+    "closure_rate_by_age_band": (jobs.closure_rate_by_age_band, closure.CLOSURE_RATE_BY_AGE_BAND_SQL),
+    "weekday_hour_profile": (jobs.weekday_hour_profile, temporal.WEEKDAY_HOUR_PROFILE_SQL),
     "closure_rate_by_offense": (jobs.closure_rate_by_offense, closure.CLOSURE_RATE_BY_OFFENSE_SQL),
     "closure_rate_by_weapon": (jobs.closure_rate_by_weapon, closure.CLOSURE_RATE_BY_WEAPON_SQL),
     "status_mix_by_division": (jobs.status_mix_by_division, closure.STATUS_MIX_BY_DIVISION_SQL),
