@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import parse_report_date, year_of
 from beatwise.functions.status import cleared_label
+from beatwise.operators.joins import broadcast_if_bounded
 
 # Report attributes used as categories (NULL becomes its own category) and as numbers.
 CATEGORICAL_FEATURES = ["area_id", "offense_code", "premise_code", "weapon_code", "victim_sex"]
@@ -81,39 +82,49 @@ IMPUTATION_LEVELS = [
 ]
 
 
-def victim_age_imputation(incidents: DataFrame, min_support: int = 20) -> DataFrame:
-    """A plausible age for every row whose victim age was not recorded.
+def impute_ages(known: DataFrame, targets: DataFrame, min_support: int = 20) -> DataFrame:
+    """``targets`` with ``imputed_age`` and ``basis`` added, learned from the ages in ``known``.
 
-    The age is the median recorded age of reports like it: same offense, victim sex and descent
+    The age is the median recorded age of rows like it: same offense, victim sex and descent
     when that group has at least ``min_support`` recorded ages, else same offense, else all
-    reports. Medians come from Spark's bounded-memory quantile sketch per group. Returns
-    ``incident_id, area_id, offense_code, victim_sex, victim_descent, victim_age,
-    imputed_age, basis``.
+    rows. Medians come from Spark's bounded-memory quantile sketch per group; the group tables
+    are bounded by the code vocabularies and are broadcast after a size check.
     """
-    age = F.col("victim_age")
-    recorded = age.between(MIN_RECORDED_AGE, MAX_RECORDED_AGE)
-    known = incidents.where(recorded)
-    missing = incidents.where(~recorded | age.isNull()).select(
-        "incident_id", "area_id", "offense_code", "victim_sex", "victim_descent", "victim_age")
-    out = missing
+    out = targets
     picks = []
     for name, keys in IMPUTATION_LEVELS:
-        stats = (known.groupBy(*keys).agg(F.percentile_approx("victim_age", 0.5, 1000).alias(f"m_{name}"),
-                                           F.count(F.lit(1)).alias(f"n_{name}")))
+        stats = known.groupBy(*keys).agg(
+            F.percentile_approx("victim_age", 0.5, 1000).alias(f"m_{name}"),
+            F.count(F.lit(1)).alias(f"n_{name}"))
         if keys:
+            stats = broadcast_if_bounded(stats)
             cond = [out[k].eqNullSafe(stats[k]) for k in keys]
-            joined = out.join(stats, cond, "left")
-            out = joined.select(*[out[c] for c in out.columns], f"m_{name}", f"n_{name}")
+            out = out.join(stats, cond, "left").select(*[out[c] for c in out.columns],
+                                                       f"m_{name}", f"n_{name}")
         else:
             out = _attach_scalar(out, stats)
         picks.append((name, F.when(F.col(f"n_{name}") >= (min_support if keys else 1),
                                    F.col(f"m_{name}"))))
-    imputed = F.coalesce(*[p for _, p in picks])
     basis = None
     for name, p in picks:
         basis = F.when(p.isNotNull(), F.lit(name)) if basis is None else basis.when(p.isNotNull(), F.lit(name))
-    return out.select("incident_id", "area_id", "offense_code", "victim_sex", "victim_descent",
-                      "victim_age", imputed.cast("int").alias("imputed_age"), basis.alias("basis"))
+    imputed = F.coalesce(*[p for _, p in picks]).cast("int")
+    helper = [c for c in out.columns if c.startswith(("m_", "n_"))]
+    return out.withColumn("imputed_age", imputed).withColumn("basis", basis).drop(*helper)
+
+
+def victim_age_imputation(incidents: DataFrame, min_support: int = 20) -> DataFrame:
+    """A plausible age for every row whose victim age was not recorded (see :func:`impute_ages`).
+
+    Returns ``incident_id, area_id, offense_code, victim_sex, victim_descent, victim_age,
+    imputed_age, basis``.
+    """
+    age = F.col("victim_age")
+    recorded = age.between(MIN_RECORDED_AGE, MAX_RECORDED_AGE)
+    known = incidents.where(recorded)
+    missing = incidents.where(~recorded | age.isNull()).select(
+        "incident_id", "area_id", "offense_code", "victim_sex", "victim_descent", "victim_age")
+    return impute_ages(known, missing, min_support)
 
 
 def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatwise.plans import codes, demographics, models, sampling
 from beatwise.sources import tables as t
@@ -113,3 +114,31 @@ def test_forecast_one_row_per_area(spark, sf_small):
     areas = {r[0] for r in inc.where("reported_at IS NOT NULL").select("area_id").distinct().collect()}
     assert {r["area_id"] for r in out} <= areas
     assert all(r["forecast"] >= 0 for r in out)
+
+
+def test_age_imputation_held_out_accuracy(spark, sf_medium):
+    recorded = t.incidents(spark, sf_medium).where("victim_age BETWEEN 1 AND 120")
+    held = F.pmod(F.xxhash64("incident_id", "victim_age", "offense_code"), F.lit(10)) == 0
+    train, test = recorded.where(~held), recorded.where(held)
+    imputed = models.impute_ages(train, test.select("incident_id", "offense_code", "victim_sex",
+                                                    "victim_descent", "victim_age"))
+    mae = imputed.agg(F.avg(F.abs(F.col("imputed_age") - F.col("victim_age")))).first()[0]
+    overall = train.agg(F.percentile_approx("victim_age", 0.5, 1000)).first()[0]
+    baseline = test.agg(F.avg(F.abs(F.lit(overall) - F.col("victim_age")))).first()[0]
+    assert imputed.where("imputed_age IS NULL").count() == 0
+    assert mae <= baseline * 1.02
+
+
+def test_forecast_held_out_month(spark, sf_medium):
+    from beatwise.functions.dates import parse_report_date
+    inc = t.incidents(spark, sf_medium).withColumn("_d", parse_report_date("reported_at"))
+    cutoff = "2025-01-01"
+    history = inc.where(F.col("_d") < cutoff).drop("_d")
+    actual = {r["area_id"]: r["n"] for r in inc.where((F.col("_d") >= cutoff) & (F.col("_d") < "2025-02-01"))
+              .groupBy("area_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fc = {r["area_id"]: r for r in models.monthly_count_forecast(history).collect()}
+    assert all(str(r["forecast_month"]) == cutoff for r in fc.values() if r["area_id"] in actual)
+    areas = [a for a in actual if a in fc and fc[a]["last_month_rows"] is not None]
+    err = sum(abs(fc[a]["forecast"] - actual[a]) for a in areas) / len(areas)
+    naive = sum(abs(fc[a]["last_month_rows"] - actual[a]) for a in areas) / len(areas)
+    assert err <= naive * 1.1
