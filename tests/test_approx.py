@@ -142,3 +142,16 @@ def test_forecast_held_out_month(spark, sf_medium):
     err = sum(abs(fc[a]["forecast"] - actual[a]) for a in areas) / len(areas)
     naive = sum(abs(fc[a]["last_month_rows"] - actual[a]) for a in areas) / len(areas)
     assert err <= naive * 1.1
+
+
+def test_hotspot_clusters_cover_located_rows(spark, sf_small):
+    from beatwise.plans import spatial
+    inc = t.incidents(spark, sf_small)
+    located = spatial.located(inc)
+    out = spatial.hotspot_clusters(inc, k=20).collect()
+    assert len(out) == 20
+    assert sum(r["rows"] for r in out) == located.count()
+    box = located.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    for r in out:
+        assert box[0] <= r["centre_lat"] <= box[1] and box[2] <= r["centre_lon"] <= box[3]
+        assert 1 <= r["reports"] <= r["rows"]
