@@ -1,8 +1,8 @@
 """Column expressions shared by the analyses. Every function returns a ``Column``."""
 
 from beatwise.functions.bands import AGE_BANDS, age_band, age_band_column
-from beatwise.functions.dates import (REPORT_TS_FORMAT, parse_report_date, parse_report_ts,
-                                      year_of)
+from beatwise.functions.dates import (REPORT_TS_FORMAT, parse_local_ts, parse_report_date,
+                                      parse_report_ts, year_of)
 from beatwise.functions.geo import EARTH_RADIUS_KM, haversine_km, planar_distance
 from beatwise.functions.money import parse_amount
 from beatwise.functions.status import closed_flag, status_class
@@ -11,7 +11,7 @@ from beatwise.functions.text import (book_code, book_description, normalise_addr
                                      split_codes)
 
 __all__ = [
-    "AGE_BANDS", "age_band", "age_band_column", "REPORT_TS_FORMAT", "parse_report_ts",
+    "AGE_BANDS", "age_band", "age_band_column", "REPORT_TS_FORMAT", "parse_report_ts", "parse_local_ts",
     "parse_report_date", "year_of", "EARTH_RADIUS_KM", "haversine_km", "planar_distance",
     "parse_amount", "closed_flag", "status_class", "book_code", "book_description",
     "normalise_address", "split_codes", "strip_white",

@@ -24,6 +24,17 @@ def parse_report_ts(c: Column | str, fmt: str = REPORT_TS_FORMAT) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(fmt))
 
 
+def parse_local_ts(c: Column | str, fmt: str = REPORT_TS_FORMAT) -> Column:
+    """The strictly parsed wall-clock time as ``timestamp_ntz`` (a local date-time).
+
+    Unlike :func:`parse_report_ts`, the value does not depend on the session time zone, even for
+    times that fall into a daylight-saving gap there. Text that does not parse gives NULL; the
+    local-time parser only ever sees text the strict parser accepted, so it cannot fail.
+    """
+    c = _col(c)
+    return F.when(parse_report_ts(c, fmt).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
 def parse_report_date(c: Column | str, fmt: str = REPORT_TS_FORMAT) -> Column:
     """Calendar date of the strictly parsed timestamp; NULL when it does not parse."""
     return F.to_date(parse_report_ts(c, fmt))

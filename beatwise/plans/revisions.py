@@ -22,7 +22,7 @@ BASE, REVISION = "base", "revision"
 
 
 def _versions(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
-    base = incidents.select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp").alias("extracted_at"),
+    base = incidents.select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
                             F.lit(BASE).alias("source"))
     rev = revisions.select(*INCIDENT_FIELDS, "extracted_at", F.lit(REVISION).alias("source"))
     return base.unionByName(rev)
@@ -89,7 +89,7 @@ def status_transitions(revisions: DataFrame) -> DataFrame:
     """
     rows = revisions.select("incident_id", "extracted_at", "status_code").distinct()
     w = Window.partitionBy("incident_id").orderBy("extracted_at")
-    with_prev = rows.select("incident_id", F.col("extracted_at").cast("timestamp").alias("extracted_at"),
+    with_prev = rows.select("incident_id", "extracted_at",
                             F.lag("status_code").over(w).alias("from_status"),
                             F.col("status_code").alias("to_status"),
                             F.row_number().over(w).alias("n"))

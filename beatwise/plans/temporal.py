@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwise.functions.dates import parse_report_date, parse_report_ts, year_of
+from beatwise.functions.dates import parse_local_ts, parse_report_date, year_of
 from beatwise.operators.joins import join_dimension
 from beatwise.plans import _sql
 
 
 def parse_report_dates(incidents: DataFrame) -> DataFrame:
-    """``incident_id, reported_at, reported_ts, year`` for every row."""
-    ts = parse_report_ts("reported_at")
+    """``incident_id, reported_at, reported_ts, year`` for every row; ``reported_ts`` is the
+    local date-time written in the report (no time-zone shift)."""
+    ts = parse_local_ts("reported_at")
     return incidents.select("incident_id", "reported_at", ts.alias("reported_ts"),
                             F.year(ts).alias("year"))
 
@@ -27,7 +28,7 @@ def latest_reports_head(incidents: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows by report time descending, then report number descending, then
     offense; rows whose date does not parse are left out. Planned as a distributed ordered
     limit: each task keeps its own n best rows."""
-    rows = incidents.select("incident_id", parse_report_ts("reported_at").alias("reported_ts"),
+    rows = incidents.select("incident_id", parse_local_ts("reported_at").alias("reported_ts"),
                             "area_id", "offense").where(F.col("reported_ts").isNotNull())
     return rows.orderBy(F.col("reported_ts").desc(), F.col("incident_id").desc(),
                         F.col("offense").asc()).limit(n)

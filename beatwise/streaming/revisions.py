@@ -38,7 +38,7 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 def seed_current_table(incidents: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write one row per report number from the base reports (any one of disagreeing rows)."""
-    base = incidents.select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp").alias("extracted_at"),
+    base = incidents.select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
                             F.lit("base").alias("source"))
     (_latest(base).withColumn("bucket", _bucket(buckets))
      .write.mode("overwrite").partitionBy("bucket").parquet(table))

@@ -57,3 +57,18 @@ def test_strict_has_at_most_three_per_year_and_ties_in_dense(spark, sf_small):
     assert max(per_year.values()) <= 3
     dense = closure.top_closure_divisions(inc, st)
     assert dense.count() >= len(strict)
+
+
+@pytest.mark.parametrize("name", ["parse_report_dates", "latest_reports_head", "status_transitions",
+                                  "rolling_28_day_counts", "days_to_clearance", "weekly_count_anomalies",
+                                  "top_closure_divisions", "current_closure_rates"])
+def test_session_time_zone_does_not_matter(spark, sf_small, name):
+    from tests.compare import assert_same
+    from tests.oracle_cases import CASES
+    job, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(job(spark, sf_small), sf_small, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
