@@ -1,5 +1,8 @@
 """Generic operators on small made-up tables."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,10 +28,11 @@ def test_filters_and_reshaping(spark):
 def test_size_checked_broadcast(spark):
     small = spark.range(5)
     assert bounded_rows(small, 5) and not bounded_rows(small, 4)
-    plan = small.join(broadcast_if_bounded(spark.range(3), 10), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-    plan = spark.range(50).join(broadcast_if_bounded(spark.range(40), 10), "id")
-    plan.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        small.join(broadcast_if_bounded(spark.range(3), 10), "id").explain()
+    assert "Broadcast" in out.getvalue()
+    assert spark.range(50).join(broadcast_if_bounded(spark.range(40), 10), "id").count() == 40
 
 
 def test_join_cast_key_drops_bad_keys(spark):

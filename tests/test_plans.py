@@ -1,6 +1,9 @@
 """Physical plans: filters reach the scan, dimensions are broadcast, no Python outside the
 row-function variant, no Cartesian products, and per-group top-k is limited before the shuffle."""
 
+import contextlib
+import io
+
 import pytest
 
 from beatwise import jobs
@@ -8,14 +11,17 @@ from beatwise.plans import victims
 from beatwise.sources import tables as t
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan(df, mode: str = "formatted") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
 
 
 def full_plan(df) -> str:
     # with adaptive execution the final plan is known after running; run then read it
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.collect()
+    return plan(df)
 
 
 NO_PYTHON = ["victims_by_age_band", "top_closure_divisions", "top_closure_divisions_sql",
@@ -50,4 +56,4 @@ def test_station_join_is_broadcast(spark, sf_small):
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
     df = jobs.top_offenses_per_division(spark, sf_small)
-    assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan(df, "extended")
