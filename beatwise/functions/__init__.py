@@ -5,6 +5,7 @@ from beatwise.functions.dates import (REPORT_TS_FORMAT, parse_local_ts, parse_re
                                       parse_report_ts, year_of)
 from beatwise.functions.geo import EARTH_RADIUS_KM, haversine_km, planar_distance
 from beatwise.functions.money import parse_amount
+from beatwise.functions.numbers import cast_numeric, ratio
 from beatwise.functions.status import closed_flag, status_class
 from beatwise.functions.text import (book_code, book_description, normalise_address,
                                      strip_white,
@@ -13,6 +14,6 @@ from beatwise.functions.text import (book_code, book_description, normalise_addr
 __all__ = [
     "AGE_BANDS", "age_band", "age_band_column", "REPORT_TS_FORMAT", "parse_report_ts", "parse_local_ts",
     "parse_report_date", "year_of", "EARTH_RADIUS_KM", "haversine_km", "planar_distance",
-    "parse_amount", "closed_flag", "status_class", "book_code", "book_description",
+    "parse_amount", "cast_numeric", "ratio", "closed_flag", "status_class", "book_code", "book_description",
     "normalise_address", "split_codes", "strip_white",
 ]

@@ -29,9 +29,20 @@ def rate_by(df: DataFrame, keys, flag: str, rows: str = "reports", hits: str = "
             .withColumn(rate, rate_pct(F.col(hits), F.col(rows))))
 
 
-def first_per_key(df: DataFrame, keys, cols) -> DataFrame:
-    """One row per key with any one value of each column (the first seen by the aggregate)."""
-    return df.groupBy(*_as_list(keys)).agg(*[F.first(c).alias(c) for c in _as_list(cols)])
+def first_per_key(df: DataFrame, keys, cols, order_by=None) -> DataFrame:
+    """One row per key, its columns taken from a single row.
+
+    Without ``order_by`` any one row is kept (the first the aggregate sees). With ``order_by``
+    (a column name or list) the row with the smallest ordering value is kept, so the choice
+    repeats across runs; ties on the ordering fall back to the smallest row. Both forms are
+    grouped aggregates with a map-side partial step, so a hot key never gathers its raw rows.
+    """
+    cols = _as_list(cols)
+    if order_by is None:
+        return df.groupBy(*_as_list(keys)).agg(*[F.first(c).alias(c) for c in cols])
+    order = F.struct(*[F.col(c) for c in _as_list(order_by)], *[F.col(c) for c in cols])
+    picked = df.groupBy(*_as_list(keys)).agg(F.min_by(F.struct(*cols), order).alias("_row"))
+    return picked.select(*_as_list(keys), *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def mean_count_by(df: DataFrame, keys, value: str, mean: str, count: str) -> DataFrame:

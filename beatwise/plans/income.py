@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.money import parse_amount
+from beatwise.functions.numbers import ratio
 from beatwise.operators.joins import join_dimension
 from beatwise.operators.ranking import dense_rank_all
 from beatwise.plans import _sql
@@ -26,7 +27,7 @@ def parse_income_amounts(income: DataFrame) -> DataFrame:
 
 
 def _per_capita(amount, size):
-    return F.when(size != 0, amount.cast("double") / size)
+    return ratio(amount, size)
 
 
 def income_pairs(income: DataFrame, census: DataFrame, census_cols=()) -> DataFrame:

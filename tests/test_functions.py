@@ -70,3 +70,11 @@ def test_haversine_one_degree_of_latitude(spark):
     df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0)], "a double, b double, c double, d double")
     km = df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
     assert abs(km - 111.19508) < 1e-3
+
+
+def test_ratio_and_cast_never_fail(spark):
+    from beatwise.functions import cast_numeric, ratio
+    df = spark.createDataFrame([(10.0, 4.0, "7"), (1.0, 0.0, "x"), (None, 2.0, None)],
+                               "a double, b double, s string")
+    got = [tuple(r) for r in df.select(ratio(F.col("a"), F.col("b")), cast_numeric("s", "int")).collect()]
+    assert got == [(2.5, 7), (None, None), (None, None)]

@@ -49,6 +49,8 @@ def test_counts_rates_first_and_mean(spark):
     mc = {r["k"]: (r["m"], r["n"]) for r in aggregates.mean_count_by(df, "k", "v", "m", "n").collect()}
     assert mc == {"a": (2.0, 2), "b": (4.0, 1)}
     assert aggregates.first_per_key(df, "k", ["f"]).count() == 2
+    ordered = {r["k"]: (r["f"], r["v"]) for r in aggregates.first_per_key(df, "k", ["f", "v"], order_by="f").collect()}
+    assert ordered == {"a": (0, None), "b": (1, 4.0)}
 
 
 def test_ranks_with_ties(spark):
