@@ -81,12 +81,13 @@ ORDER BY year NULLS FIRST, rank, division
 
 
 def top_closure_divisions_sql(spark: SparkSession, incidents: DataFrame, stations: DataFrame,
-                              n: int = 3, incidents_view: str = "incident_reports",
-                              stations_view: str = "police_stations") -> DataFrame:
+                              n: int = 3, incidents_view: str = "beatwise_incident_reports",
+                              stations_view: str = "beatwise_police_stations") -> DataFrame:
     """The same rows as :func:`top_closure_divisions`, answered by one SQL statement.
 
-    The two tables are registered as session views under the given names; ``n`` is passed as a
-    named parameter.
+    The two tables are registered as session views under the given names (prefixed by default,
+    so a caller's own views of the same tables are left alone); ``n`` is passed as a named
+    parameter.
     """
     register_views({incidents_view: incidents, stations_view: stations})
     text = TOP_CLOSURE_SPARK_SQL.format(incidents=incidents_view, stations=stations_view)
