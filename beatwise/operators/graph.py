@@ -2,9 +2,11 @@
 
 Edges link a member (a long id, for example a report number) to a group key (any columns, for
 example an address and a run of days). Each round gives every group the smallest label of its
-members and every member the smallest label of its groups; it stops when no label changes. The
-label of a component is then its smallest member id. Every round is two joins and two grouped
-minimums over the edge table, all distributed; lineage is cut after each round.
+members and every member the smallest label of its groups, then lets every member jump to its
+label's label (labels are member ids of the same component, so this shortens long chains
+geometrically instead of one hop per round). It stops when no label changes; the label of a
+component is then its smallest member id. Every round is a few joins and grouped minimums over
+the edge and label tables, all distributed; lineage is cut after each round.
 """
 
 from __future__ import annotations
@@ -26,12 +28,16 @@ def bipartite_components(edges: DataFrame, member: str, group_cols, label: str =
                        .agg(F.min(label).alias("group_label")))
         proposed = (edges.join(group_label, group_cols).groupBy(member)
                     .agg(F.min("group_label").alias("proposed")))
-        updated = cut_lineage(
+        stepped = cut_lineage(
             labels.join(proposed, member, "left")
-            .select(member, F.least(F.col(label), F.coalesce("proposed", label)).alias(label),
-                    (F.col("proposed") < F.col(label)).alias("changed")))
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
+            .select(member, F.col(label).alias("_old"),
+                    F.least(F.col(label), F.coalesce("proposed", label)).alias(label)))
+        hop = stepped.select(F.col(member).alias("_via"), F.col(label).alias("_hop"))
+        updated = cut_lineage(
+            stepped.join(hop, stepped[label] == hop["_via"], "left")
+            .select(member, F.least(F.col(label), F.coalesce("_hop", label)).alias(label), "_old"))
+        changed = updated.where(F.col(label) < F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if not changed:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -127,3 +127,14 @@ def test_code_pairs_pruning_is_exact(spark, odd_dir):
     pruned = {tuple(r) for r in codes.mo_code_pairs(inc, n=50, seed_codes=5).collect()}
     unpruned = {tuple(r) for r in codes.mo_code_pairs(inc, n=50, seed_codes=100000).collect()}
     assert pruned == unpruned
+
+
+def test_components_of_a_long_chain_converge_quickly(spark):
+    from beatwise.operators.graph import bipartite_components
+    # made-up chain: member i shares group i with member i + 1, so 1..300 form one component
+    n = 300
+    rows = [(i, i) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)] + [(1000, 5000), (1001, 5000)]
+    edges = spark.createDataFrame(rows, "member long, grp long")
+    got = {r["member"]: r["c"] for r in bipartite_components(edges, "member", ["grp"], "c",
+                                                             max_rounds=15).collect()}
+    assert got == {**{i: 1 for i in range(1, n + 1)}, 1000: 1000, 1001: 1000}
