@@ -25,8 +25,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if spark.sparkContext.getCheckpointDir():
+        # the checkpoint write reads the persisted blocks instead of computing ``df`` again
+        written = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return written
     kept.count()
     return kept

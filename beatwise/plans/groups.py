@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import parse_report_date
 from beatwise.functions.text import normalise_address
 from beatwise.operators.graph import bipartite_components
+from beatwise.operators.lineage import cut_lineage
 
 
 def report_nodes(incidents: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def day_runs(nodes: DataFrame) -> DataFrame:
 def linked_incident_groups(incidents: DataFrame) -> DataFrame:
     """``incident_id, group_id, group_size`` for reports in groups of at least two reports;
     ``group_id`` is the smallest report number of the group."""
-    nodes = report_nodes(incidents)
+    nodes = cut_lineage(report_nodes(incidents))
     edges = (nodes.join(day_runs(nodes), ["address", "day"])
              .select("incident_id", "address", "run_start").distinct())
     labels = bipartite_components(edges, "incident_id", ["address", "run_start"], "group_id")
