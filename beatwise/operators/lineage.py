@@ -12,12 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def has_checkpoint_dir(df: DataFrame) -> bool:
-    spark = df.sparkSession
-    return bool(spark.sparkContext.getCheckpointDir()
-                or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A materialised copy of ``df`` whose plan no longer carries its history."""
     spark = df.sparkSession

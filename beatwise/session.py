@@ -1,8 +1,8 @@
 """Session helpers.
 
 Library functions never create or stop a session: the caller owns it. ``build_session`` is a
-convenience for command-line use and tests; ``checkpoint_dir`` finds the shared folder that
-jobs use to cut lineage and to keep streaming progress.
+convenience for command-line use; ``output_root`` finds the shared folder that jobs write their
+result tables and streaming progress to when the caller names none.
 """
 
 from __future__ import annotations
@@ -36,26 +36,6 @@ def build_session(master: str | None = None, app_name: str = "beatwise",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
-
-    Raises when it is unset: jobs that cut lineage or keep streaming progress need a folder
-    every executor can reach, and a machine-local temporary folder would not survive the loss
-    of an executor.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    return configured.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the shared checkpoint folder, unique to this call."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their result tables when the caller names no folder.
 

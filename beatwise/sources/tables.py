@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatwise.sources.files import scan_parquet
+
 INCIDENTS = "incident_reports"
 REVISIONS = "report_revisions"
 STATIONS = "police_stations"
@@ -21,7 +23,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name``; columns not selected later are pruned from the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return scan_parquet(spark, table_path(folder, name))
 
 
 def incidents(spark: SparkSession, folder: str) -> DataFrame:
