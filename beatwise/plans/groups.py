@@ -21,6 +21,7 @@ from beatwise.functions.dates import parse_report_date
 from beatwise.functions.text import normalise_address
 from beatwise.operators.graph import bipartite_components
 from beatwise.operators.lineage import cut_lineage
+from beatwise.plans import _sql
 
 
 def report_nodes(incidents: DataFrame) -> DataFrame:
@@ -53,3 +54,19 @@ def linked_incident_groups(incidents: DataFrame) -> DataFrame:
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes.where(F.col("group_size") >= 2), "group_id")
             .select("incident_id", "group_id", "group_size"))
+
+
+# The same groups by brute force (all linked pairs, then their transitive closure); quadratic in
+# the size of a group, so it suits checking small inputs only.
+LINKED_INCIDENT_GROUPS_SQL = f"""
+WITH RECURSIVE n AS (
+  SELECT DISTINCT incident_id, upper(trim(regexp_replace(location, '\\s+', ' ', 'g'))) AS address,
+         {_sql.strict_date('occurred_at')} AS day
+  FROM incident_reports),
+m AS (SELECT * FROM n WHERE address <> '' AND day IS NOT NULL),
+e AS (SELECT DISTINCT a.incident_id AS src, b.incident_id AS dst
+      FROM m a JOIN m b ON a.address = b.address AND abs(a.day - b.day) <= 1),
+reach(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM reach r JOIN e ON r.dst = e.src),
+g AS (SELECT src AS incident_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src)
+SELECT incident_id, group_id, CAST(group_size AS BIGINT) AS group_size FROM g WHERE group_size >= 2
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions.dates import year_of
+from beatwise.plans import _sql
 
 
 def with_report_year(incidents: DataFrame) -> DataFrame:
@@ -38,3 +39,10 @@ def partition_counts(spark, path: str, partition_cols=("year", "area_id")) -> Da
     """Rows per partition of a partitioned folder."""
     cols = list(partition_cols)
     return spark.read.parquet(path).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Rows per partition of the export of every incident row, restated over the stored table.
+PARTITIONED_INCIDENT_EXPORT_SQL = f"""
+SELECT {_sql.strict_year('reported_at')} AS year, area_id, CAST(count(*) AS BIGINT) AS rows
+FROM incident_reports GROUP BY 1, 2
+"""

@@ -1,8 +1,9 @@
 """Pairs of (job, DuckDB statement) for every analysis whose result is fully determined."""
 
 from beatwise import jobs
-from beatwise.plans import (closure, codes, demographics, income, quality, revisions, spatial,
-                            temporal, victims, weapons)
+from beatwise.plans import (closure, codes, demographics, groups, income, quality, revisions,
+                            spatial, temporal, victims, weapons)
+from beatwise.sources import export
 from beatwise.schemas import INCIDENT_FIELDS
 from beatwise.streaming import jobs as stream_jobs
 
@@ -62,6 +63,8 @@ CASES = {
     "current_closure_rates": (jobs.current_closure_rates, revisions.CURRENT_CLOSURE_RATES_SQL),
     "status_transitions": (jobs.status_transitions, revisions.STATUS_TRANSITIONS_SQL),
     "days_to_clearance": (jobs.days_to_clearance, revisions.DAYS_TO_CLEARANCE_SQL),
+    "linked_incident_groups": (jobs.linked_incident_groups, groups.LINKED_INCIDENT_GROUPS_SQL),
+    "partitioned_incident_export": (jobs.partitioned_incident_export, export.PARTITIONED_INCIDENT_EXPORT_SQL),
     "stream_division_counts": (jobs.stream_division_counts, stream_jobs.STREAM_DIVISION_COUNTS_SQL),
     "stream_weapon_alerts": (jobs.stream_weapon_alerts, stream_jobs.STREAM_WEAPON_ALERTS_SQL),
 }
