@@ -102,3 +102,23 @@ def test_partitioned_export_replaces_only_written_partitions(spark, odd_dir, scr
     back = spark.read.parquet(path).select(*INCIDENT_FIELDS).where(F.col("year") != 2015)
     want = inc.where((F.col("year") != 2015)).select(*INCIDENT_FIELDS)
     assert sorted_rows(back.select(*INCIDENT_FIELDS)) == sorted_rows(want)
+
+
+def test_several_csv_files_read_as_one_table_by_position(spark, scratch):
+    from beatwise.sources.files import scan_csv_many
+    # made-up files: the second header differs, columns are still matched by position
+    os.makedirs(f"{scratch}/a")
+    os.makedirs(f"{scratch}/b")
+    with open(f"{scratch}/a/part.csv", "w") as fh:
+        fh.write("DR_NO,AREA ,Crm Cd Desc\n1,12,THEFT\n")
+    with open(f"{scratch}/b/part.csv", "w") as fh:
+        fh.write("DR_NO,AREA,Crm Cd Desc\n2,3,BURGLARY\n")
+    paths = [f"{scratch}/a", f"{scratch}/b"]
+    inferred = scan_csv_many(spark, paths)
+    assert inferred.columns == ["DR_NO", "AREA", "Crm Cd Desc"]
+    # inference sees the second, different header line as data, so declared types are the way
+    # to get numbers back
+    assert sorted(tuple(r) for r in inferred.collect()) == [("1", "12", "THEFT"), ("2", "3", "BURGLARY")]
+    declared = scan_csv_many(spark, paths, schema=spark.createDataFrame(
+        [], "incident_id bigint, area_id int, offense string").schema)
+    assert sorted(tuple(r) for r in declared.collect()) == [(1, 12, "THEFT"), (2, 3, "BURGLARY")]
