@@ -127,17 +127,18 @@ def weekly_count_anomalies(incidents: DataFrame, z_min: float = 3.0) -> DataFram
                       .cast("date").alias("week_start"))
               .where(F.col("week_start").isNotNull())
               .groupBy("area_id", "week_start").agg(F.count(F.lit(1)).alias("rows")))
-    span = weekly.groupBy("area_id").agg(
-        (F.datediff(F.max("week_start"), F.min("week_start")) / 7 + 1).alias("weeks"),
-        F.count(F.lit(1)).alias("busy_weeks"), F.sum("rows").alias("total"))
-    span = span.withColumn("mean", F.col("total") / F.col("weeks"))
-    with_mean = weekly.join(span, "area_id")
-    spread = with_mean.groupBy("area_id").agg(
-        F.first("mean").alias("mean"),
-        F.sqrt((F.sum(F.pow(F.col("rows") - F.col("mean"), 2))
-                + (F.first("weeks") - F.first("busy_weeks")) * F.pow(F.first("mean"), 2))
-               / F.first("weeks")).alias("std"))
-    scored = (weekly.join(spread, "area_id").where(F.col("std") > 0)
+    # one partition per area, at most one row per calendar week; both windows share it
+    area = Window.partitionBy("area_id")
+    with_mean = (weekly
+                 .withColumn("weeks", F.datediff(F.max("week_start").over(area),
+                                                 F.min("week_start").over(area)) / 7 + 1)
+                 .withColumn("busy_weeks", F.count(F.lit(1)).over(area))
+                 .withColumn("mean", F.sum("rows").over(area) / F.col("weeks")))
+    scored = (with_mean
+              .withColumn("std", F.sqrt((F.sum(F.pow(F.col("rows") - F.col("mean"), 2)).over(area)
+                                         + (F.col("weeks") - F.col("busy_weeks"))
+                                         * F.pow(F.col("mean"), 2)) / F.col("weeks")))
+              .where(F.col("std") > 0)
               .withColumn("z", (F.col("rows") - F.col("mean")) / F.col("std")))
     return scored.where(F.col("z") > z_min).select("area_id", "week_start", "rows", "z")
 
