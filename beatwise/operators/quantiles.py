@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float]) -> DataFrame:
-    """``group, n, <name>...`` with each named p-quantile as the value at position ceil(p*n)."""
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float],
+                    mean: str | None = None) -> DataFrame:
+    """``group, n, <name>...`` with each named p-quantile as the value at position ceil(p*n);
+    with ``mean`` also the mean of ``value`` under that name, from the same counts."""
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     running = (counts.withColumn("_cum", F.sum("_c").over(w))
@@ -26,6 +28,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, floa
         position = F.expr(f"CAST(ceil(_n * {num} / {den}) AS BIGINT)")
         aggs.append(F.min(F.when(F.col("_cum") >= F.greatest(position, F.lit(1)), F.col(value)))
                     .alias(name))
+    if mean:
+        aggs.append((F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias(mean))
     return running.groupBy(group).agg(*aggs)
 
 

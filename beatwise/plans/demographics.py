@@ -40,12 +40,10 @@ def victim_age_quartiles(incidents: DataFrame, stations: DataFrame) -> DataFrame
     Ages are first counted per (division, age), so the quantile step sees at most 120 rows per
     division whatever the data volume.
     """
-    ages = recorded_ages(incidents, stations)
-    q = exact_quantiles(ages, "division", "victim_age", QUARTILES)
-    mean = ages.groupBy("division").agg(F.avg("victim_age").alias("mean_age"))
-    return (q.join(mean, "division")
-            .select("division", F.col("n").alias("ages"), F.col("q1").cast("int"),
-                    F.col("median").cast("int"), F.col("q3").cast("int"), "mean_age"))
+    q = exact_quantiles(recorded_ages(incidents, stations), "division", "victim_age", QUARTILES,
+                        mean="mean_age")
+    return q.select("division", F.col("n").alias("ages"), F.col("q1").cast("int"),
+                    F.col("median").cast("int"), F.col("q3").cast("int"), "mean_age")
 
 
 def approx_victim_age_quartiles(incidents: DataFrame, stations: DataFrame,

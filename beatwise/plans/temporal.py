@@ -46,16 +46,17 @@ def monthly_incident_counts(incidents: DataFrame) -> DataFrame:
 def incident_count_year_over_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct reports per (division, year) with the previous year's count and the change.
 
-    The previous year is looked up by an equi-join on ``year - 1``, so a missing year gives
-    NULL instead of bridging to an earlier one.
+    The previous row of the division (a window over at most one row per calendar year) counts
+    only when it is exactly ``year - 1``, so a missing year gives NULL instead of bridging to an
+    earlier one.
     """
     rows = (incidents.select("incident_id", "area_id", year_of("reported_at").alias("year"))
             .where(F.col("year").isNotNull()))
     joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
     per_year = joined.groupBy("division", "year").agg(F.count_distinct("incident_id").alias("reports"))
-    prev = per_year.select("division", (F.col("year") + 1).alias("year"),
-                           F.col("reports").alias("prev_reports"))
-    return (per_year.join(prev, ["division", "year"], "left")
+    w = Window.partitionBy("division").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("reports").over(w))
+    return (per_year.withColumn("prev_reports", prev)
             .select("division", "year", "reports", "prev_reports",
                     (F.col("reports") - F.col("prev_reports")).alias("change")))
 
