@@ -29,6 +29,20 @@ def rate_by(df: DataFrame, keys, flag: str, rows: str = "reports", hits: str = "
             .withColumn(rate, rate_pct(F.col(hits), F.col(rows))))
 
 
+def rows_and_distinct(df: DataFrame, keys, distinct_col: str, rows: str = "rows",
+                      distinct: str = "reports") -> DataFrame:
+    """Rows and distinct non-null ``distinct_col`` values per key, in two grouped steps.
+
+    Counting both in one aggregate makes Spark expand every row into two before the shuffle;
+    grouping first by (key, value) collapses repeated rows in each task, and the second step
+    sums and counts one row per distinct value.
+    """
+    keys = _as_list(keys)
+    per_value = df.groupBy(*keys, distinct_col).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy(*keys).agg(F.sum("_n").alias(rows),
+                                        F.count(F.col(distinct_col)).alias(distinct))
+
+
 def first_per_key(df: DataFrame, keys, cols, order_by=None) -> DataFrame:
     """One row per key, its columns taken from a single row.
 

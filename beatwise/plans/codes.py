@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions.text import book_code
+from beatwise.operators.aggregates import rows_and_distinct
 from beatwise.operators.joins import broadcast_if_bounded, join_dimension
 from beatwise.operators.lineage import cut_lineage
 from beatwise.operators.ranking import global_top_n_with_ties
@@ -44,8 +45,7 @@ def unknown_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
     book = (code_lines.select(book_code("value").alias("code")).where(F.col("code") != "")
             .distinct())
     unknown = tokens(incidents).join(broadcast_if_bounded(book), "code", "left_anti")
-    return unknown.groupBy("code").agg(F.count(F.lit(1)).alias("occurrences"),
-                                       F.count_distinct("incident_id").alias("reports"))
+    return rows_and_distinct(unknown, "code", "incident_id", rows="occurrences")
 
 
 def code_book_conflicts(code_lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.geo import haversine_km, planar_distance
 from beatwise.functions.text import normalise_address
+from beatwise.operators.aggregates import rows_and_distinct
 from beatwise.operators.filters import filter_located
 from beatwise.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from beatwise.operators.ranking import global_top_n_with_ties
@@ -34,8 +35,7 @@ def spatial_grid_density(incidents: DataFrame, cell: float = 0.01) -> DataFrame:
         "incident_id",
         F.floor(F.round(F.col("lat") * 10000) / per_cell).cast("int").alias("cell_lat"),
         F.floor(F.round(F.col("lon") * 10000) / per_cell).cast("int").alias("cell_lon"))
-    return rows.groupBy("cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("incident_id").alias("reports"))
+    return rows_and_distinct(rows, ["cell_lat", "cell_lon"], "incident_id")
 
 
 def report_hot_locations(incidents: DataFrame, n: int = 20) -> DataFrame:

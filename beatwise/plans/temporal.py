@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.dates import parse_local_ts, parse_report_date, year_of
+from beatwise.operators.aggregates import rows_and_distinct
 from beatwise.operators.joins import join_dimension
 from beatwise.plans import _sql
 
@@ -39,8 +40,7 @@ def monthly_incident_counts(incidents: DataFrame) -> DataFrame:
     rows = (incidents.select("area_id", "incident_id",
                              F.trunc(parse_report_date("reported_at"), "month").alias("month"))
             .where(F.col("month").isNotNull()))
-    return rows.groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("rows"),
-                                                F.count_distinct("incident_id").alias("reports"))
+    return rows_and_distinct(rows, ["area_id", "month"], "incident_id")
 
 
 def incident_count_year_over_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:

@@ -100,3 +100,10 @@ def test_dense_rank_all_matches_window(spark):
     for parts in (1, 3, 7, 40):
         got = {r["id"]: r["rank"] for r in ranking.dense_rank_all(df, "v", partitions=parts).collect()}
         assert got == want
+
+
+def test_rows_and_distinct_counts(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", None)], "k string, id long")
+    got = {r["k"]: (r["rows"], r["reports"]) for r in aggregates.rows_and_distinct(df, "k", "id").collect()}
+    assert got == {"a": (4, 2), "b": (1, 0)}
+    assert dict(aggregates.rows_and_distinct(df, "k", "id").dtypes) == {"k": "string", "rows": "bigint", "reports": "bigint"}
