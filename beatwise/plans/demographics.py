@@ -61,8 +61,10 @@ def top_offenses_per_division(incidents: DataFrame, stations: DataFrame, n: int
     """Per division, offense codes with the n highest distinct-report counts (ties kept)."""
     rows = incidents.select("incident_id", "area_id", "offense_code", "offense")
     joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
-    counts = joined.groupBy("division", "offense_code").agg(
-        F.count_distinct("incident_id").alias("reports"), F.min("offense").alias("offense"))
+    per_report = joined.groupBy("division", "offense_code", "incident_id").agg(
+        F.min("offense").alias("offense"))
+    counts = per_report.groupBy("division", "offense_code").agg(
+        F.count(F.lit(1)).alias("reports"), F.min("offense").alias("offense"))
     # the description of a code is its smallest one over all joined rows, not per division
     counts = counts.withColumn("offense", F.min("offense").over(Window.partitionBy("offense_code")))
     ranked = top_n_with_ties(counts, "division", [F.col("reports").desc()], n)
