@@ -1,12 +1,14 @@
-"""Connected components of a bipartite graph, by iterated minimum-label propagation.
-
-Edges link a member (a long id, for example a report number) to a group key (any columns, for
-example an address and a run of days). Each round gives every group the smallest label of its
-members and every member the smallest label of its groups, then lets every member jump to its
-label's label (labels are member ids of the same component, so this shortens long chains
-geometrically instead of one hop per round). It stops when no label changes; the label of a
-component is then its smallest member id. Every round is a few joins and grouped minimums over
-the edge and label tables, all distributed; lineage is cut after each round.
+"""Connected components by randomised contraction.
+
+Every round each node points at the neighbour (or itself) with the smallest random priority, and
+the edges are redrawn between the nodes pointed at. Priorities change each round, so a chain
+shrinks by a constant factor whatever its numbering, and a star collapses at once; the number of
+rounds grows with the logarithm of the largest component. The loop ends when no edge is left, so
+the answer never depends on a round limit.
+
+A node with very many edges meets only partial aggregates (its smallest neighbour) and joins whose
+hot partitions adaptive execution can split. Each round is written to the checkpoint folder, so
+plans stay short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -17,27 +19,51 @@ from pyspark.sql import functions as F
 from beatwise.operators.lineage import cut_lineage
 
 
-def bipartite_components(edges: DataFrame, member: str, group_cols, label: str = "component",
-                         max_rounds: int = 100) -> DataFrame:
-    """``member, label`` for every member; ``label`` is the smallest member id it connects to."""
-    group_cols = list(group_cols)
-    edges = cut_lineage(edges.select(member, *group_cols).distinct())
-    labels = cut_lineage(edges.groupBy(member).agg(F.col(member).alias(label)))
-    for _ in range(max_rounds):
-        group_label = (edges.join(labels, member).groupBy(*group_cols)
-                       .agg(F.min(label).alias("group_label")))
-        proposed = (edges.join(group_label, group_cols).groupBy(member)
-                    .agg(F.min("group_label").alias("proposed")))
-        stepped = cut_lineage(
-            labels.join(proposed, member, "left")
-            .select(member, F.col(label).alias("_old"),
-                    F.least(F.col(label), F.coalesce("proposed", label)).alias(label)))
-        hop = stepped.select(F.col(member).alias("_via"), F.col(label).alias("_hop"))
-        updated = cut_lineage(
-            stepped.join(hop, stepped[label] == hop["_via"], "left")
-            .select(member, F.least(F.col(label), F.coalesce("_hop", label)).alias(label), "_old"))
-        changed = updated.where(F.col(label) < F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node",
+                         label: str = "component") -> DataFrame:
+    """``node, label`` for every node with a link to another node.
+
+    ``edges`` links two long ids per row, in either direction and with repeats; loops and NULL
+    ends are ignored. The label of a component is its smallest node id.
+    """
+    live = cut_lineage(edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
+                       .where("_a <> _b").distinct())
+    labels = (live.select(F.col("_a").alias(node)).union(live.select("_b")).distinct()
+              .withColumn("_label", F.col(node)))
+    turn = 0
+    while not live.isEmpty():
+        turn += 1
+
+        def ranked(column: str):
+            return F.struct(F.xxhash64(F.col(column), F.lit(turn)).alias("priority"),
+                            F.col(column).alias("id"))
+
+        ends = live.union(live.select("_b", "_a"))
+        chosen = cut_lineage(
+            ends.groupBy("_a").agg(F.min(ranked("_b")).alias("_best"))
+            .select(F.col("_a").alias("_from"), F.least(ranked("_a"), "_best")["id"].alias("_to")))
+        labels = (labels.join(chosen, F.col("_label") == F.col("_from"), "left")
+                  .select(node, F.coalesce("_to", "_label").alias("_label")))
+        if turn % 6 == 0:
+            labels = cut_lineage(labels)
+        other = chosen.select(F.col("_from").alias("_from2"), F.col("_to").alias("_to2"))
+        live = cut_lineage(live.join(chosen, F.col("_a") == F.col("_from"))
+                           .join(other, F.col("_b") == F.col("_from2"))
+                           .select(F.least("_to", "_to2").alias("_a"),
+                                   F.greatest("_to", "_to2").alias("_b"))
+                           .where("_a <> _b").distinct())
+    labels = cut_lineage(labels)
+    smallest = labels.groupBy("_label").agg(F.min(node).alias(label))
+    return labels.join(smallest, "_label").select(node, label)
+
+
+def group_links(members: DataFrame, member: str, group_cols) -> DataFrame:
+    """``src, dst`` edges that connect all members of each group to its smallest member.
+
+    ``members`` holds one row per membership; a group of n members gives n - 1 edges, never all
+    of its pairs.
+    """
+    keys = list(group_cols)
+    first = members.groupBy(*keys).agg(F.min(member).alias("src"))
+    return (members.join(first, keys).select("src", F.col(member).alias("dst"))
+            .where("src <> dst"))

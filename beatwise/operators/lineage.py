@@ -1,29 +1,22 @@
 """Cutting the lineage of iterative jobs.
 
-Iterative jobs (connected components) cut lineage after each round so that a lost executor
-recomputes one round, not the whole history. ``checkpoint()`` writes to the shared folder named
-by ``spark.checkpoint.dir``; when the session has none, the round is persisted to memory and disk
-instead, which keeps the plan small and still recovers lost blocks from lineage.
+Iterative jobs (connected components) write each round to the checkpoint folder, so that plans
+stay short and a lost executor recomputes one round, not the whole history. The folder is the one
+the cluster names in ``spark.checkpoint.dir``. A local session without one gets a folder below
+its warehouse; elsewhere a missing setting is an error, because a machine-local folder would lose
+data with its machine.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from beatwise.session import output_root
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A materialised copy of ``df`` whose plan no longer carries its history."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if spark.sparkContext.getCheckpointDir():
-        # the checkpoint write reads the persisted blocks instead of computing ``df`` again
-        written = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return written
-    kept.count()
-    return kept
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{output_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)

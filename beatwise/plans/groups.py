@@ -8,8 +8,8 @@ connected components of that relation.
 Linking every pair of reports at an address would grow with the square of a busy address. At
 one address, every report on day d is linked to every report on days d-1, d and d+1, so the
 reports of a run of consecutive busy days form one block. Each node is therefore attached to its
-run (address, first day of the run), which needs only one row per node, and components are
-computed over the report-run graph, which merges runs that share a report.
+run (address, first day of the run) and linked to the smallest report of that run, which needs
+one edge per node; connected components then merge runs that share a report.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import parse_report_date
 from beatwise.functions.text import normalise_address
-from beatwise.operators.graph import bipartite_components
+from beatwise.operators.graph import connected_components, group_links
 from beatwise.operators.lineage import cut_lineage
 from beatwise.plans import _sql
 
@@ -48,12 +48,11 @@ def linked_incident_groups(incidents: DataFrame) -> DataFrame:
     """``incident_id, group_id, group_size`` for reports in groups of at least two reports;
     ``group_id`` is the smallest report number of the group."""
     nodes = cut_lineage(report_nodes(incidents))
-    edges = (nodes.join(day_runs(nodes), ["address", "day"])
-             .select("incident_id", "address", "run_start").distinct())
-    labels = bipartite_components(edges, "incident_id", ["address", "run_start"], "group_id")
+    runs = nodes.join(day_runs(nodes), ["address", "day"]).select("incident_id", "address", "run_start")
+    links = group_links(runs.distinct(), "incident_id", ["address", "run_start"])
+    labels = connected_components(links, "src", "dst", "incident_id", "group_id")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes.where(F.col("group_size") >= 2), "group_id")
-            .select("incident_id", "group_id", "group_size"))
+    return labels.join(sizes, "group_id").select("incident_id", "group_id", "group_size")
 
 
 # The same groups by brute force (all linked pairs, then their transitive closure); quadratic in

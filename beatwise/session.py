@@ -7,6 +7,7 @@ result tables and streaming progress to when the caller names none.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +40,14 @@ def build_session(master: str | None = None, app_name: str = "beatwise",
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their result tables when the caller names no folder.
 
-    The shared checkpoint folder when the cluster names one, else the session's warehouse folder
-    (the shared location Spark itself uses for managed tables).
+    The shared checkpoint folder when the cluster names one. Only a local session may fall back
+    to its warehouse folder: on a cluster that folder can be local to each machine, so there a
+    missing ``spark.checkpoint.dir`` is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 

@@ -129,12 +129,31 @@ def test_code_pairs_pruning_is_exact(spark, odd_dir):
     assert pruned == unpruned
 
 
-def test_components_of_a_long_chain_converge_quickly(spark):
-    from beatwise.operators.graph import bipartite_components
-    # made-up chain: member i shares group i with member i + 1, so 1..300 form one component
-    n = 300
-    rows = [(i, i) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)] + [(1000, 5000), (1001, 5000)]
-    edges = spark.createDataFrame(rows, "member long, grp long")
-    got = {r["member"]: r["c"] for r in bipartite_components(edges, "member", ["grp"], "c",
-                                                             max_rounds=15).collect()}
-    assert got == {**{i: 1 for i in range(1, n + 1)}, 1000: 1000, 1001: 1000}
+def _components(links):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        if a is not None and b is not None and a != b:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in parent}
+
+
+@pytest.mark.parametrize("links", [
+    [(i, i + 1) for i in range(300)],
+    [(7, i) for i in range(200)] + [(5, 5), (None, 3), (500, 501), (501, 500)],
+    [((i * 37) % 211, (i * 91) % 211) for i in range(90)],
+    [],
+], ids=["long chain", "star with odd rows", "random", "empty"])
+def test_connected_components_match_union_find(spark, links):
+    from beatwise.operators.graph import connected_components
+    edges = spark.createDataFrame(links, "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
+    assert got == _components(links)
