@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import chats, lines, mixing, urls
+from beatwise.llm import chats, lines, mixing, packing, quality, urls
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -51,3 +53,36 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page with its host and path, the URL rule that decides and the verdict."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return urls.filter_urls(pages, url_rules(spark)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def fold(doc_id: str, folds: int):
+    """The fold a document falls into, fixed by its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")), F.lit(0)) % folds
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
+    """The classifier learnt from the stored labels, without those of the held-out fold 1 of 3."""
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 3) != 1)
+    return quality.train_quality(docs, labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the probability that it would be labelled good."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model(spark, docs, folder)
+    return (docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)))
+
+
+def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The definition of a tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(docs, tokenizer_json()).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
