@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import chats, lines, mixing, packing, quality, urls
+from beatwise.llm import chats, lines, mixing, near_copies, packing, quality, urls
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_json()).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its near copies, and whether it is the one to keep."""
+    return near_copies.near_copies(read_table(spark, folder, "documents")).drop("text_id")
