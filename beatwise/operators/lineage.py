@@ -1,22 +1,23 @@
 """Cutting the lineage of iterative jobs.
 
-Iterative jobs (connected components) write each round to the checkpoint folder, so that plans
-stay short and a lost executor recomputes one round, not the whole history. The folder is the one
-the cluster names in ``spark.checkpoint.dir``. A local session without one gets a folder below
-its warehouse; elsewhere a missing setting is an error, because a machine-local folder would lose
-data with its machine.
+Iterative jobs (connected components) store each round as a table in the shared folder, so that
+plans stay short and a lost executor recomputes one round, not the whole history. Reading a table
+back also gives the planner its true size. ``checkpoint()`` would keep the constraints it inferred
+from the old plan, which multiply with every round.
+
+The folder is the one the cluster names in ``spark.checkpoint.dir``; only a local session may do
+without. Like Spark's own checkpoints, the tables stay until that folder is cleared.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from beatwise.session import output_root
+from beatwise.session import fresh_output_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """A materialised copy of ``df`` whose plan no longer carries its history."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{output_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    """A stored copy of ``df`` whose plan no longer carries its history."""
+    path = fresh_output_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
