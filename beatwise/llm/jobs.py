@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import chats, lines, mixing, near_copies, packing, quality, urls
+from beatwise.llm import chats, lines, mixing, near_copies, near_vectors, neighbours, packing, quality, urls
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -74,16 +74,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)))
 
 
-def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """The definition of a tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """The rank file of a tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, folder, "documents")
-    return packing.pack_documents(docs, tokenizer_json()).select(
+    return packing.pack_documents(docs, tokenizer_ranks()).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
 
@@ -91,3 +91,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the smallest id among its near copies, and whether it is the one to keep."""
     return near_copies.near_copies(read_table(spark, folder, "documents")).drop("text_id")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding with its number of near ones and the smallest id that links reach."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)

@@ -12,49 +12,38 @@ ids carry the task's number, so they are unique, and a task that runs again give
 
 from __future__ import annotations
 
-import re
-import struct
+import base64
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 POOL = 4096
-# Distinct words whose ids a task remembers.
-REMEMBERED = 800_000
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
-# White space as byte-level tokenizers split it. A token never goes on after a word's last
-# character into white space, so each run of white space with its word can be encoded alone.
-SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
-                                     0x202F, 0x205F, 0x3000)))
-WORD_WITH_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How byte-level BPE splits a text before merging: contractions, letters, digits, signs, white space.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPECIAL = {"<|endoftext|>": 50256}
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of frequent words."""
+@lru_cache(maxsize=2)
+def text_encoder(ranks: bytes) -> tiktoken.Encoding:
+    """The encoder of a rank file (lines of a base64 token and its id); one per worker process."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return tiktoken.Encoding("byte-level BPE", pat_str=SPLIT, special_tokens=SPECIAL,
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = WORD_WITH_SPACE.findall(text)
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(known.__getitem__, words))
+def token_ids(encoder: tiktoken.Encoding, text: str | None) -> bytes:
+    """The ids of a text as unsigned little-endian 32-bit numbers."""
+    return encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
 
 def fullest_set(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -145,17 +134,18 @@ class _Packer:
             left -= size
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024) -> DataFrame:
     """One row per piece: ``doc_id, start, ids, doc_tokens, sequence_id, offset``.
 
-    ``docs`` holds ``doc_id, text`` (NULL: empty) and may repeat ids. ``ids`` are the piece's token
+    ``docs`` holds ``doc_id, text`` (NULL: empty) and may repeat ids; ``ranks`` is the content of a
+    tokenizer's rank file. ``ids`` are the piece's token
     ids as unsigned little-endian 32-bit numbers; every document ends with id 0. ``start`` counts
     the document's ids before the piece and ``offset`` the sequence's.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def ready() -> pa.RecordBatch:
@@ -165,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024) -
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                doc, ids = doc.as_py(), encoder.encode(text.as_py() or "") + END_OF_DOCUMENT
+                doc, ids = doc.as_py(), token_ids(encoder, text.as_py()) + END_OF_DOCUMENT
                 tokens = len(ids) // 4
                 for start in range(0, tokens, capacity):
                     piece = (doc, start, ids[4 * start:4 * (start + capacity)], tokens)

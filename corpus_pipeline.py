@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of training sequences with their token ids."""
-    return packing.pack_documents(docs, jobs.tokenizer_json())
+    return packing.pack_documents(docs, jobs.tokenizer_ranks())
 
 
 STAGES = [

@@ -1,29 +1,33 @@
 """Packing keeps every token id exactly once and leaves almost no padding."""
 
 import itertools
-import json
+import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
 from beatwise.llm import jobs
-from beatwise.llm.packing import WordEncoder, fullest_set, pack_documents
+from beatwise.llm.packing import fullest_set, pack_documents, text_encoder, token_ids
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return jobs.tokenizer_json()
+def ranks():
+    return jobs.tokenizer_ranks()
 
 
-def test_words_encode_as_whole_texts_do(definition):
+@pytest.fixture(scope="module")
+def whole():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_ids_equal_those_of_the_tokenizer_definition(ranks, whole):
     rng = random.Random(3)
     parts = ["a", "The", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", chr(0x2003), chr(0x3000), "'s",
              "12", "é", "!", "<|endoftext|>", "word,", chr(0x1F600), "\x00"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
-    encoder, whole = WordEncoder(definition), Tokenizer.from_str(definition)
     for text in texts:
-        ids = memoryview(encoder.encode(text)).cast("I").tolist()
+        ids = memoryview(token_ids(text_encoder(ranks), text)).cast("I").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
@@ -40,13 +44,12 @@ def test_fullest_set_matches_trying_every_set():
 
 
 @pytest.mark.parametrize("capacity", [16, 1024])
-def test_pieces_cover_each_document_and_fill_sequences(spark, definition, capacity):
+def test_pieces_cover_each_document_and_fill_sequences(spark, ranks, whole, capacity):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["one", "two", "three,"], k=rng.choice([0, 3, 40, 700]))), "x") for i in range(150)]
     rows += [(900, None, "x"), (901, "", "x"), (902, "long " * 30_000, "x"), (903, "long " * 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    packed = pack_documents(docs.repartition(3), definition, capacity).collect()
-    whole = Tokenizer.from_str(definition)
+    packed = pack_documents(docs.repartition(3), ranks, capacity).collect()
     for doc, text, _ in rows:
         own = sorted((r for r in packed if r["doc_id"] == doc), key=lambda r: r["start"])
         ids = b"".join(bytes(r["ids"]) for r in own)
@@ -63,6 +66,5 @@ def test_pieces_cover_each_document_and_fill_sequences(spark, definition, capaci
     assert max(lengths) <= capacity and all(n & n - 1 == 0 for n in lengths)
 
 
-def test_packing_an_empty_table(spark, definition):
-    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
-    assert json.loads(definition)["model"]["type"] == "BPE"
+def test_packing_an_empty_table(spark, ranks):
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
