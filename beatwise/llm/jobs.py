@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import chats, lines, mixing, near_copies, near_vectors, neighbours, packing, quality, urls
+from beatwise.llm import (chats, context_tree, lines, mixing, near_copies, near_vectors, neighbours,
+                          packing, quality, urls)
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -102,3 +103,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model learnt from nine of ten documents."""
+    held_out = fold("doc_id", 10) == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    return context_tree.score_texts(docs).select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                                                 "train_tokens", "base_score", "score")
