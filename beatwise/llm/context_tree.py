@@ -61,6 +61,15 @@ def _block(kind: int, keys: np.ndarray, blocks: int) -> np.ndarray:
     return mix(keys >> np.uint64(8 * (DEPTH - 1)) if kind == BYTES else keys) % np.uint64(blocks)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their small differences, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, dtype=np.uint64), dtype=np.uint64)
+
+
 def _requests(blocks: int):
     def requests(docs: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -75,14 +84,14 @@ def _requests(blocks: int):
             owner = _block(kind, known, blocks)
             for block in np.unique(owner):
                 own = owner == block
-                rows.append((kind, int(block), docs["chunk"].iloc[0], known[own].tobytes(), counts[own].astype("<u4").tobytes()))
+                rows.append((kind, int(block), docs["chunk"].iloc[0], _packed(known[own]), counts[own].astype("<u4").tobytes()))
         return pd.DataFrame(rows, columns=["kind", "block", "chunk", "keys", "counts"])
     return requests
 
 
 def _merged(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The different keys of all chunks and their total counts."""
-    keys = np.concatenate([np.frombuffer(k, dtype=np.uint64) for k in group["keys"]])
+    keys = np.concatenate([_unpacked(k) for k in group["keys"]])
     counts = np.concatenate([np.frombuffer(c, dtype="<u4") for c in group["counts"]])
     known, place = np.unique(keys, return_inverse=True)
     return known, np.bincount(place, weights=counts, minlength=len(known))
@@ -94,7 +103,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     for k in range(8):
         shift *= x + k
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(shift)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) - np.log(shift) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - 1 / (1680 * y**7)
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -185,7 +194,7 @@ def _answers(top):
         keys, counts = _merged(group)
         kind = group["kind"].iloc[0]
         values = byte_log10(keys, counts, top) if kind == BYTES else counts
-        parts = [values[np.searchsorted(keys, np.frombuffer(k, dtype=np.uint64))].astype(SENT_AS[kind]).tobytes() for k in group["keys"]]
+        parts = [values[np.searchsorted(keys, _unpacked(k))].astype(SENT_AS[kind]).tobytes() for k in group["keys"]]
         first = np.arange(len(group)) == 0
         return pd.DataFrame({"kind": kind, "block": group["block"], "chunk": group["chunk"], "answers": parts,
                              "total": np.where(first, int(counts.sum()), 0), "different": np.where(first, int((counts > 0).sum()), 0)})
@@ -196,7 +205,8 @@ def _scores(blocks: int):
     def scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = {}
         for kind, read in READERS.items():
-            parts = [read(text) for text in docs["text"]]
+            # only sums per text are needed, and sorted keys are found faster
+            parts = [np.sort(read(text)) for text in docs["text"]]
             keys = np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
             known = np.unique(keys)
             owner, values = _block(kind, known, blocks), np.zeros(len(known))
