@@ -64,7 +64,7 @@ def closure_classifier(incidents: DataFrame, train_until: int = 2021, test_from:
     stages.append(LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter,
                                      regParam=reg_param, standardization=True))
     fitted = Pipeline(stages=stages).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+    auc = BinaryClassificationEvaluator(numBins=0, labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(fitted.transform(test))
     counts = examples.agg(
         F.count(F.when(F.col("year").between(first_year, train_until), 1)).alias("train_rows"),
