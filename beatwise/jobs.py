@@ -1,8 +1,8 @@
 """Entry points: one function per analysis, taking ``(spark, folder)``.
 
 ``folder`` holds the stored tables as ``<folder>/<table>.parquet``. Each function loads what it
-needs and returns the result as a lazy DataFrame; nothing is collected. Jobs that write output
-(exports, merged tables, validated tables) write below :func:`beatwise.session.output_root`.
+needs and returns the result as a DataFrame. Many run Spark jobs on the way: size checks, model
+fitting, stored steps. Jobs that write output (exports, merged or validated tables) write below :func:`beatwise.session.output_root`.
 """
 
 from __future__ import annotations
@@ -394,9 +394,11 @@ def stream_weapon_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for every streamed incident row carrying a weapon-related code."""
     from beatwise.streaming.jobs import start_weapon_alerts
     table, ckpt = _stream_dirs(spark, "stream-weapon-alerts")
-    codes_list = weapons.weapon_code_list(t.code_lines(spark, folder))
-    start_weapon_alerts(_incident_stream(spark, folder), codes_list, table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    lines = t.code_lines(spark, folder)
+    listed = weapons.weapon_code_list(lines)
+    start_weapon_alerts(_incident_stream(spark, folder), weapons.weapon_codes(lines) if listed is None else listed,
+                        table, ckpt).awaitTermination()
+    return spark.read.parquet(table).select("incident_id", "area_id", "reported_at", "code", "matches")
 
 
 def stream_late_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +419,6 @@ def stream_apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{root}/table"
     seed_current_table(t.incidents(spark, folder), table)
     stream = parquet_stream(spark, table_stream_path(folder, t.REVISIONS), REVISION_SCHEMA)
-    start_apply_revisions(stream, table, f"{root}/checkpoint", f"{root}/staging").awaitTermination()
+    start_apply_revisions(stream, table, f"{root}/checkpoint").awaitTermination()
     return read_current_table(spark, table).select("incident_id", "status_code", "status",
                                                    "victim_age", "extracted_at", "source")

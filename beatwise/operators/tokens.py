@@ -54,3 +54,13 @@ def matching_codes(book: DataFrame, words) -> DataFrame:
         hit = F.col("description").contains(w)
         cond = hit if cond is None else (cond | hit)
     return book.where(cond).select("code").distinct()
+
+
+def code_matches(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """``codes, code, matches`` for each different token text of ``rows`` that holds a code of the
+    table ``codes``: the smallest such code and how many different ones. Works for code tables of
+    any length; each different text is split once, however many rows carry it."""
+    tokens = (rows.select("codes").distinct()
+              .select("codes", F.explode(F.array_distinct(split_codes("codes"))).alias("code")))
+    return (tokens.join(codes.select("code"), "code").groupBy("codes")
+            .agg(F.min("code").alias("code"), F.count(F.lit(1)).cast("int").alias("matches")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import parse_report_date, year_of
 from beatwise.functions.status import cleared_label
 from beatwise.operators.joins import broadcast_if_bounded
+from beatwise.operators.lineage import cut_lineage
 
 # Report attributes used as categories (NULL becomes its own category) and as numbers.
 CATEGORICAL_FEATURES = ["area_id", "offense_code", "premise_code", "weapon_code", "victim_sex"]
@@ -82,38 +83,35 @@ IMPUTATION_LEVELS = [
 ]
 
 
-def impute_ages(known: DataFrame, targets: DataFrame, min_support: int = 20) -> DataFrame:
+def impute_ages(known: DataFrame, targets: DataFrame, parent_weight: int = 20) -> DataFrame:
     """``targets`` with ``imputed_age`` and ``basis`` added, learned from the ages in ``known``.
 
-    The age is the median recorded age of rows like it: same offense, victim sex and descent
-    when that group has at least ``min_support`` recorded ages, else same offense, else all
-    rows. Medians come from Spark's bounded-memory quantile sketch per group; the group tables
-    are bounded by the code vocabularies and are broadcast after a size check.
+    The age is the median recorded age of rows like it: of all rows, of the same offense, and of
+    the same offense, victim sex and descent. Each group is blended with the wider one, which
+    counts like ``parent_weight`` rows, so small groups lean on it and large ones hardly do.
+    ``basis`` names the narrowest group with recorded ages. Medians come from Spark's
+    bounded-memory quantile sketch; group tables are stored once and broadcast after a size check.
     """
-    out = targets
-    picks = []
-    for name, keys in IMPUTATION_LEVELS:
-        stats = known.groupBy(*keys).agg(
-            F.percentile_approx("victim_age", 0.5, 1000).alias(f"m_{name}"),
-            F.count(F.lit(1)).alias(f"n_{name}"))
+    out, age, basis = targets.select("*"), None, None
+    helpers = []
+    for name, keys in reversed(IMPUTATION_LEVELS):
+        median, rows = f"_median_{name}", f"_rows_{name}"
+        stats = known.groupBy(*keys).agg(F.percentile_approx("victim_age", 0.5, 1000).alias(median),
+                                         F.count(F.lit(1)).alias(rows))
         if keys:
-            stats = broadcast_if_bounded(stats)
+            stats = broadcast_if_bounded(cut_lineage(stats))
             cond = [out[k].eqNullSafe(stats[k]) for k in keys]
-            out = out.join(stats, cond, "left").select(*[out[c] for c in out.columns],
-                                                       f"m_{name}", f"n_{name}")
+            out = out.join(stats, cond, "left").select(*[out[c] for c in out.columns], median, rows)
+            blend = (F.col(rows) * F.col(median) + parent_weight * age) / (F.col(rows) + parent_weight)
+            age, basis = F.coalesce(blend, age), F.when(F.col(rows) > 0, name).otherwise(basis)
         else:
             out = _attach_scalar(out, stats)
-        picks.append((name, F.when(F.col(f"n_{name}") >= (min_support if keys else 1),
-                                   F.col(f"m_{name}"))))
-    basis = None
-    for name, p in picks:
-        basis = F.when(p.isNotNull(), F.lit(name)) if basis is None else basis.when(p.isNotNull(), F.lit(name))
-    imputed = F.coalesce(*[p for _, p in picks]).cast("int")
-    helper = [c for c in out.columns if c.startswith(("m_", "n_"))]
-    return out.withColumn("imputed_age", imputed).withColumn("basis", basis).drop(*helper)
+            age, basis = F.col(median), F.when(F.col(rows) > 0, name)
+        helpers += [median, rows]
+    return out.withColumns({"imputed_age": F.round(age).cast("int"), "basis": basis}).drop(*helpers)
 
 
-def victim_age_imputation(incidents: DataFrame, min_support: int = 20) -> DataFrame:
+def victim_age_imputation(incidents: DataFrame, parent_weight: int = 20) -> DataFrame:
     """A plausible age for every row whose victim age was not recorded (see :func:`impute_ages`).
 
     Returns ``incident_id, area_id, offense_code, victim_sex, victim_descent, victim_age,
@@ -124,7 +122,7 @@ def victim_age_imputation(incidents: DataFrame, min_support: int = 20) -> DataFr
     known = incidents.where(recorded)
     missing = incidents.where(~recorded | age.isNull()).select(
         "incident_id", "area_id", "offense_code", "victim_sex", "victim_descent", "victim_age")
-    return impute_ages(known, missing, min_support)
+    return impute_ages(known, missing, parent_weight)
 
 
 def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -133,18 +131,21 @@ def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in row.asDict().items()})
 
 
-def monthly_count_forecast(incidents: DataFrame, history_months: int = 24) -> DataFrame:
-    """Next month's row count for every area from its monthly history.
+def monthly_count_forecast(incidents: DataFrame, half_life: int = 12) -> DataFrame:
+    """The row count of every area in the month after the table's last one.
 
-    Months without rows count as zero. Per area a least-squares line is fitted to the last
-    ``history_months`` months and scaled by the month's seasonal index (mean of that calendar
-    month over the mean month, over all the area's history). Fitting uses grouped sums only.
+    Months without rows count as zero, up to that last month. Per area a least-squares line is
+    fitted to its whole history, a month's weight halving every ``half_life`` months, and scaled
+    by the month's seasonal index (mean of that calendar month over the mean month). Fitting uses
+    grouped sums only.
     Returns ``area_id, forecast_month, forecast, last_month_rows, trend_per_month``.
     """
     monthly = (incidents.select("area_id", F.trunc(parse_report_date("reported_at"), "month").alias("month"))
                .where(F.col("month").isNotNull())
                .groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("rows")))
-    span = monthly.groupBy("area_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    monthly = cut_lineage(monthly)
+    last = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    span = monthly.groupBy("area_id").agg(F.min("month").alias("lo"), last.alias("hi"))
     grid = span.select("area_id", "hi", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
                        .alias("month"))
     full = (grid.join(monthly, ["area_id", "month"], "left")
@@ -154,14 +155,14 @@ def monthly_count_forecast(incidents: DataFrame, history_months: int = 24) -> Da
               .withColumn("area_mean", F.avg("moy_mean").over(Window.partitionBy("area_id")))
               .withColumn("index", F.when(F.col("area_mean") > 0, F.col("moy_mean") / F.col("area_mean"))
                           .otherwise(1.0)))
-    recent = full.where(F.col("t") > -history_months)
-    fit = recent.groupBy("area_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("rows").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("rows")).alias("sty"),
+    w, t, y = F.pow(F.lit(2.0), F.col("t") / half_life), F.col("t"), F.col("rows")
+    fit = full.groupBy("area_id").agg(
+        F.sum(w).alias("n"), F.sum(w * t).alias("st"), F.sum(w * y).alias("sy"),
+        F.sum(w * t * t).alias("stt"), F.sum(w * t * y).alias("sty"),
         F.max("hi").alias("hi"),
         F.max(F.when(F.col("t") == 0, F.col("rows"))).alias("last_month_rows"))
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
+    slope = F.when(denom > 1e-9, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
     nxt = fit.withColumn("forecast_month", F.add_months("hi", 1))
     nxt = nxt.withColumn("moy", F.month("forecast_month")).join(

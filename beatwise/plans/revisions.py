@@ -3,7 +3,7 @@
 ``report_revisions`` holds one row per report and weekly extract in which the report changed.
 Base rows (``incident_reports``) count as older than every revision, and among revisions the
 latest ``extracted_at`` wins whatever order the rows arrive in. The current version is chosen by
-one grouped ``max_by`` over the union of both tables: a single shuffle by report number, with a
+one grouped ``max`` over the union of both tables: a single shuffle by report number, with a
 partial aggregate per task so repeated copies of a hot report never meet as raw rows.
 """
 
@@ -28,17 +28,20 @@ def _versions(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
     return base.unionByName(rev)
 
 
-def current_versions(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per report number: its latest revision, else one of its base rows.
 
-    The version order is (is a revision, extracted_at); base rows of one report tie, and the
-    aggregate then keeps any one of them.
+    Rows that tie are ordered by their own values, so the choice never depends on arrival order.
     """
-    versions = _versions(incidents, revisions)
-    order = F.struct((F.col("source") == REVISION).alias("is_rev"), F.col("extracted_at"))
-    payload = F.struct(*[c for c in versions.columns if c != "incident_id"])
-    return (versions.groupBy("incident_id").agg(F.max_by(payload, order).alias("v"))
-            .select("incident_id", "v.*"))
+    is_revision = (F.col("source") == REVISION).alias("_is_revision")
+    values = [c for c in versions.columns if c not in ("incident_id", "extracted_at")]
+    return (versions.groupBy("incident_id").agg(F.max(F.struct(is_revision, "extracted_at", *values)).alias("v"))
+            .select(*["incident_id" if c == "incident_id" else f"v.{c}" for c in versions.columns]))
+
+
+def current_versions(incidents: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The current version of every report number of either table."""
+    return latest_versions(_versions(incidents, revisions))
 
 
 def merge_report_revisions(incidents: DataFrame, revisions: DataFrame, out_path: str) -> DataFrame:
@@ -63,7 +66,7 @@ def current_rows(incidents: DataFrame, revisions: DataFrame, cols=None) -> DataF
               .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("v"))
               .select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
     base = (incidents.select("incident_id", *cols)
-            .join(revisions.select("incident_id"), "incident_id", "left_anti"))
+            .join(latest.select("incident_id"), "incident_id", "left_anti"))
     return base.unionByName(latest)
 
 

@@ -5,8 +5,8 @@ weapon words (case-sensitive, so ``begun`` matches and ``GUN`` does not). An inc
 weapon-related when one of its code tokens equals such a code exactly, and located when its
 coordinates, rounded to 32-bit floats, are non-null and non-zero.
 
-The code book is small and fixed; the weapon codes are read once, checked for size, and matched
-per row against an array literal, so only qualifying rows reach the per-report shuffle.
+A code book of the usual size is read once and its weapon codes are matched per row against an
+array literal, so only qualifying rows reach the per-report shuffle. Longer lists are joined.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import year_of
 from beatwise.functions.geo import planar_distance
 from beatwise.operators.joins import join_dimension
-from beatwise.operators.tokens import matching_codes, parse_code_book
+from beatwise.operators.tokens import code_matches, matching_codes, parse_code_book
 from beatwise.plans import _sql
 
 # Description words that mark a code as weapon-related, matched case-sensitively.
 WEAPON_WORDS = ["gun", "Gun", "weapon", "Weapon"]
+# Codes tested within a row; more of them are joined.
+MAX_LISTED_CODES = 2000
 
 
 def weapon_codes(code_lines: DataFrame, words=WEAPON_WORDS) -> DataFrame:
@@ -29,16 +31,12 @@ def weapon_codes(code_lines: DataFrame, words=WEAPON_WORDS) -> DataFrame:
     return matching_codes(parse_code_book(code_lines), words)
 
 
-def weapon_code_list(code_lines: DataFrame, words=WEAPON_WORDS, max_codes: int = 100_000) -> list[str]:
-    """The weapon-related codes as a Python list, for per-row matching in streams.
-
-    The code book is a fixed file of a few hundred lines; more than ``max_codes`` weapon codes
-    is refused rather than shipped to every task.
-    """
+def weapon_code_list(code_lines: DataFrame, words=WEAPON_WORDS,
+                     max_codes: int = MAX_LISTED_CODES) -> list[str] | None:
+    """The weapon-related codes as a Python list, for tests within a row; None when there are
+    more than ``max_codes``, which call for a join instead."""
     rows = weapon_codes(code_lines, words).take(max_codes + 1)
-    if len(rows) > max_codes:
-        raise ValueError(f"more than {max_codes} weapon codes")
-    return sorted(r["code"] for r in rows)
+    return sorted(r["code"] for r in rows) if len(rows) <= max_codes else None
 
 
 def weapon_flag(codes_col, codes_list: list[str]):
@@ -51,19 +49,27 @@ def weapon_flag(codes_col, codes_list: list[str]):
     return F.coalesce(F.arrays_overlap(F.split(codes_col, " ", -1), lit), F.lit(False))
 
 
-def weapon_rows(incidents: DataFrame, code_lines: DataFrame, words=WEAPON_WORDS,
-                keep=("incident_id", "area_id", "reported_at")) -> DataFrame:
-    """Located incident rows with a weapon-related code; ``lon``/``lat`` as 32-bit floats.
+def with_weapon_flag(rows: DataFrame, code_lines: DataFrame, words=WEAPON_WORDS,
+                     max_codes: int = MAX_LISTED_CODES) -> DataFrame:
+    """``rows`` with a boolean ``_weapon``: whether ``codes`` holds a weapon-related code.
 
-    The test is one per-row expression (see :func:`weapon_flag`), so rows are neither exploded
-    into tokens nor joined: the filter runs inside the scan's code-generated stage.
+    A short list of codes is tested within the row, in the scan's own stage. A longer one is
+    joined to the different code texts, with the same answer.
     """
-    flag = weapon_flag(F.col("codes"), weapon_code_list(code_lines, words))
-    return (incidents
-            .select(*keep, F.col("lon").cast("float").alias("lon"),
-                    F.col("lat").cast("float").alias("lat"), flag.alias("_weapon"))
-            .where((F.col("lon") != 0) & (F.col("lat") != 0) & F.col("_weapon"))
-            .drop("_weapon"))
+    listed = weapon_code_list(code_lines, words, max_codes)
+    if listed is not None:
+        return rows.withColumn("_weapon", weapon_flag(F.col("codes"), listed))
+    hits = code_matches(rows, weapon_codes(code_lines, words)).select("codes", F.lit(True).alias("_weapon"))
+    return rows.join(hits, "codes", "left").withColumn("_weapon", F.coalesce("_weapon", F.lit(False)))
+
+
+def weapon_rows(incidents: DataFrame, code_lines: DataFrame, words=WEAPON_WORDS,
+                keep=("incident_id", "area_id", "reported_at")) -> DataFrame:
+    """Located incident rows with a weapon-related code; ``lon``/``lat`` as 32-bit floats."""
+    placed = (incidents.select(*keep, "codes", F.col("lon").cast("float").alias("lon"),
+                               F.col("lat").cast("float").alias("lat"))
+              .where((F.col("lon") != 0) & (F.col("lat") != 0)))
+    return with_weapon_flag(placed, code_lines, words).where("_weapon").drop("_weapon", "codes")
 
 
 def weapon_incident_distance(incidents: DataFrame, code_lines: DataFrame, stations: DataFrame,
@@ -108,10 +114,10 @@ def weapon_closure_rates(incidents: DataFrame, code_lines: DataFrame, stations:
     from beatwise.functions.status import closed_flag
     from beatwise.operators.aggregates import rate_pct
 
-    flagged = incidents.select("area_id", weapon_flag(F.col("codes"), weapon_code_list(code_lines, words))
-                               .alias("weapon"), closed_flag("status").alias("closed"))
+    flagged = with_weapon_flag(incidents.select("area_id", "codes", closed_flag("status").alias("closed")),
+                               code_lines, words)
     joined = join_dimension(flagged, stations.select("area_id", "division"), "area_id")
-    w, c = F.col("weapon"), F.col("closed")
+    w, c = F.col("_weapon"), F.col("closed")
     agg = joined.groupBy("division").agg(
         F.count(F.when(w, 1)).alias("weapon_rows"),
         F.sum(F.when(w, c).otherwise(0)).cast("long").alias("weapon_closed"),

@@ -18,17 +18,14 @@ def with_report_year(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("year", year_of("reported_at"))
 
 
-def export_partitioned(df: DataFrame, path: str, partition_cols=("year", "area_id"),
-                       spread: int = 8, spread_key: str = "incident_id") -> None:
+def export_partitioned(df: DataFrame, path: str, partition_cols=("year", "area_id")) -> None:
     """Write ``df`` partitioned by ``partition_cols``, overwriting only the partitions present.
 
-    Rows are clustered by the partition columns plus a small hash spread of ``spread_key``: each
-    partition is written by at most ``spread`` tasks, so a hot area does not land in one task
-    and a small one does not scatter over every task.
+    Rows are gathered by partition, and adaptive execution evens out the tasks by size: a hot
+    area is split over as many as it needs, and small partitions share one and give few files.
     """
     cols = list(partition_cols)
-    salt = F.pmod(F.xxhash64(spread_key), F.lit(spread))
-    (df.repartition(*[F.col(c) for c in cols], salt)
+    (df.hint("rebalance", *cols)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols)

@@ -1,15 +1,15 @@
 """Applying weekly report revisions as a stream to a current-state table.
 
 The current table holds one row per report number with ``extracted_at`` (NULL for base rows) and
-``source`` ('base' or 'revision'). It is stored as Parquet partitioned by a hash bucket of the
-report number. Each micro-batch of revisions is reduced to its latest revision per report, and
-only the buckets it touches are read, merged and rewritten (dynamic partition overwrite), so a
-batch costs in proportion to the buckets it touches, not to the whole table.
-
-The merge keeps, per report, the version that is a revision with the latest ``extracted_at``
-(base rows are older than every revision). It is monotone and idempotent: an older extract
-never replaces a newer one, a repeated revision changes nothing, and replaying a batch after a
-failure gives the same table.
+``source`` ('base' or 'revision'). It is split by a hash bucket of the report number. Each
+micro-batch is reduced to its latest revision per report, and the buckets it touches are merged and
+written as a new version beside the old one; a short record of finished versions is written last.
+Readers take the newest finished version of each bucket.
+
+Nothing that a batch reads is ever overwritten, so a batch that stops halfway is simply replayed.
+The merge is monotone: an older extract never replaces a newer one and repeats change nothing. Old
+versions stay until the owner of the table clears them. A table belongs to one checkpoint, whose
+batch numbers name its versions.
 """
 
 from __future__ import annotations
@@ -18,58 +18,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from beatwise.plans.revisions import BASE, REVISION, latest_versions
 from beatwise.schemas import INCIDENT_FIELDS
 from beatwise.streaming.jobs import AVAILABLE_NOW
 
 CURRENT_COLUMNS = INCIDENT_FIELDS + ["extracted_at", "source"]
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("incident_id"), F.lit(buckets)).cast("int")
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    order = F.struct((F.col("source") == "revision").alias("is_rev"), F.col("extracted_at"))
-    payload = F.struct(*[c for c in CURRENT_COLUMNS if c != "incident_id"])
-    return (versions.groupBy("incident_id").agg(F.max_by(payload, order).alias("v"))
-            .select("incident_id", "v.*"))
+def _write_version(rows: DataFrame, table: str, version: int, buckets: int) -> None:
+    (rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/rows/version={version}"))
+    (rows.sparkSession.range(1).select(F.lit(buckets).alias("buckets"))
+     .write.mode("overwrite").parquet(f"{table}/finished/version={version}"))
 
 
-def seed_current_table(incidents: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write one row per report number from the base reports (any one of disagreeing rows)."""
+def _rows_before(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The newest rows of each bucket among the versions below ``version``."""
+    rows = spark.read.parquet(f"{table}/rows").where(F.col("version") < version)
+    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["bucket", "version"])
+
+
+def seed_current_table(incidents: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Write one row per report number from the base reports (any one of disagreeing rows).
+
+    Without ``buckets``, their number follows the size of the table.
+    """
     base = incidents.select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-                            F.lit("base").alias("source"))
-    (_latest(base).withColumn("bucket", _bucket(buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(table))
+                            F.lit(BASE).alias("source"))
+    _write_version(latest_versions(base), table, 0, buckets or 8 + incidents.count() // ROWS_PER_BUCKET)
 
 
-def upsert_revisions(batch: DataFrame, table: str, staging: str,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of revisions into the current table, rewriting only touched buckets."""
+def upsert_revisions(batch: DataFrame, table: str, version: int) -> None:
+    """Merge one batch of revisions into the current table as version ``version`` (from 1)."""
     spark = batch.sparkSession
-    revs = batch.select(*INCIDENT_FIELDS, "extracted_at", F.lit("revision").alias("source"))
-    latest = _latest(revs).withColumn("bucket", _bucket(buckets))
-    touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-    merged = _latest(current.drop("bucket").unionByName(latest.drop("bucket")))
-    (merged.withColumn("bucket", _bucket(buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-
-
-def start_apply_revisions(revisions: DataFrame, table: str, checkpoint: str, staging: str,
-                          buckets: int = DEFAULT_BUCKETS, trigger=AVAILABLE_NOW) -> StreamingQuery:
+    buckets = spark.read.parquet(f"{table}/finished/version=0").first()["buckets"]
+    latest = latest_versions(batch.select(*INCIDENT_FIELDS, "extracted_at", F.lit(REVISION).alias("source")))
+    touched = [r[0] for r in latest.select(_bucket(buckets)).distinct().collect()]
+    if touched:
+        current = _rows_before(spark, table, version).where(F.col("bucket").isin(touched))
+        merged = latest_versions(current.select(*CURRENT_COLUMNS).unionByName(latest))
+        _write_version(merged, table, version, buckets)
+
+
+def start_apply_revisions(revisions: DataFrame, table: str, checkpoint: str,
+                          trigger=AVAILABLE_NOW) -> StreamingQuery:
     """Upsert each micro-batch of a revision stream into the current table at ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_revisions(batch, table, staging, buckets)
+        upsert_revisions(batch, table, batch_id + 1)
 
     return (revisions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+    """The current row of every report number, as of the last finished batch."""
+    last = spark.read.parquet(f"{table}/finished").agg(F.max("version")).first()[0]
+    return _rows_before(spark, table, last + 1).select(*CURRENT_COLUMNS)

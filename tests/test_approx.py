@@ -113,6 +113,7 @@ def test_forecast_one_row_per_area(spark, sf_small):
     out = models.monthly_count_forecast(inc).collect()
     areas = {r[0] for r in inc.where("reported_at IS NOT NULL").select("area_id").distinct().collect()}
     assert {r["area_id"] for r in out} <= areas
+    assert len({r["forecast_month"] for r in out}) == 1
     assert all(r["forecast"] >= 0 for r in out)
 
 
@@ -137,7 +138,7 @@ def test_forecast_held_out_month(spark, sf_medium):
     actual = {r["area_id"]: r["n"] for r in inc.where((F.col("_d") >= cutoff) & (F.col("_d") < "2025-02-01"))
               .groupBy("area_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     fc = {r["area_id"]: r for r in models.monthly_count_forecast(history).collect()}
-    assert all(str(r["forecast_month"]) == cutoff for r in fc.values() if r["area_id"] in actual)
+    assert all(str(r["forecast_month"]) == cutoff for r in fc.values())
     areas = [a for a in actual if a in fc and fc[a]["last_month_rows"] is not None]
     err = sum(abs(fc[a]["forecast"] - actual[a]) for a in areas) / len(areas)
     naive = sum(abs(fc[a]["last_month_rows"] - actual[a]) for a in areas) / len(areas)

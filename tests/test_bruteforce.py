@@ -157,3 +157,18 @@ def test_connected_components_match_union_find(spark, links):
     edges = spark.createDataFrame(links, "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
     assert got == _components(links)
+
+
+def test_weapon_codes_by_join_equal_those_within_the_row(spark, odd_dir):
+    from beatwise.plans.weapons import with_weapon_flag
+    rows, lines = t.incidents(spark, odd_dir).select("incident_id", "codes"), t.code_lines(spark, odd_dir)
+    short, long = (Counter(map(tuple, with_weapon_flag(rows, lines, max_codes=n).select("incident_id", "codes", "_weapon").collect()))
+                   for n in (2000, 0))
+    assert short == long and any(flag for _, _, flag in short)
+
+
+def test_current_versions_do_not_depend_on_row_order(spark, odd_dir):
+    from beatwise.plans.revisions import current_versions
+    inc, rev = t.incidents(spark, odd_dir), t.revisions(spark, odd_dir)
+    shuffled = inc.repartition(7, "status").sortWithinPartitions("lat")
+    assert Counter(map(tuple, current_versions(inc, rev).collect())) == Counter(map(tuple, current_versions(shuffled, rev).collect()))
