@@ -401,14 +401,6 @@ def stream_weapon_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table).select("incident_id", "area_id", "reported_at", "code", "matches")
 
 
-def stream_late_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rows per area from a stream, rows over 30 days behind the latest date dropped."""
-    from beatwise.streaming.jobs import current_daily_counts, start_daily_counts
-    table, ckpt = _stream_dirs(spark, "stream-daily-counts")
-    start_daily_counts(_incident_stream(spark, folder), table, ckpt).awaitTermination()
-    return current_daily_counts(spark.read.parquet(table))
-
-
 def stream_apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a current-state table from the base reports and apply the revisions as a stream."""
     from beatwise.schemas import REVISION_SCHEMA

@@ -1,13 +1,15 @@
 """Where incidents happen: grid cells, hot locations, station distances and clusters.
 
 A report is located when its latitude and longitude are both non-null and non-zero. Questions
-about the nearest station compare each report with every station. The station table is small and
-fixed; it is read once and checked for size, and each station becomes one distance expression,
-so the search is a per-row expression with no join at all.
+about the nearest station compare each report with every station. A station table of the usual
+size is read once and each station becomes one distance expression, so the search is a per-row
+expression with no join at all. Larger tables are searched by grid cells, with the same answer.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,13 @@ from beatwise.functions.geo import haversine_km, planar_distance
 from beatwise.functions.text import normalise_address
 from beatwise.operators.aggregates import rows_and_distinct
 from beatwise.operators.filters import filter_located
-from beatwise.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
+from beatwise.operators.joins import join_dimension
+from beatwise.operators.lineage import cut_lineage
 from beatwise.operators.ranking import global_top_n_with_ties
 
+# Stations compared within a row; more of them are searched by grid cells.
+MAX_STATION_COLUMNS = 300
+
 
 def located(df: DataFrame) -> DataFrame:
     """Rows with both coordinates non-null and non-zero."""
@@ -47,18 +53,59 @@ def report_hot_locations(incidents: DataFrame, n: int = 20) -> DataFrame:
         "location", "reports", F.col("rank").cast("int"))
 
 
-def _station_rows(stations: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
-    """The stations as Python rows ``(area_id, division, lon, lat)``, smallest area first.
-
-    Only a table with at most ``max_rows`` rows is accepted; a station table is a few dozen rows.
-    """
+def _station_rows(stations: DataFrame, max_rows: int = MAX_STATION_COLUMNS):
+    """The stations as Python rows ``(area_id, division, lon, lat)``, smallest area first; None
+    when there are more than ``max_rows``, which call for a search by grid cells instead."""
     rows = stations.select("area_id", "division", "station_lon", "station_lat").take(max_rows + 1)
     if len(rows) > max_rows:
-        raise ValueError(f"station table exceeds {max_rows} rows")
+        return None
     return sorted((r["area_id"], r["division"], float(r["station_lon"]), float(r["station_lat"]))
                   for r in rows)
 
 
+def nearest_by_grid(points: DataFrame, stations: DataFrame, other_areas: bool = False) -> DataFrame:
+    """Each different ``lat, lon`` of ``points`` with its nearest station as ``distance,
+    nearest_area_id, nearest_division``, for station tables of any size.
+
+    With ``other_areas``, positions also carry ``area_id`` and stations of that area do not count.
+    Positions meet the stations of their own and the eight adjoining grid cells. A station nearer
+    than one cell's width is the nearest of all; positions without one go on with cells twice as
+    wide, until a cell covers everything. Ties go to the smaller area id.
+    """
+    place = ["lat", "lon", *(["area_id"] if other_areas else [])]
+    left = cut_lineage(points.select(*place).distinct())
+    sites = cut_lineage(stations.select(F.col("area_id").alias("_area"), "division", "station_lon", "station_lat"))
+    spread = [F.struct(F.min(x), F.max(x)) for x in ("lon", "lat")]
+    ends = left.select("lon", "lat").union(sites.select("station_lon", "station_lat")).agg(*spread).first()
+    side = max([high - low for low, high in ends if low is not None] + [1e-9])
+    width = side / max(1.0, sites.count() ** 0.5)
+    near_by = F.explode(F.array(*[F.lit(k) for k in (-1, 0, 1)]))
+    found = []
+    while not left.isEmpty():
+        def cell(column: str):
+            return F.floor(F.col(column) / width)
+        spots = left.select(*place, cell("lon").alias("_x"), cell("lat").alias("_y"))
+        around = (sites.withColumn("_dx", near_by).withColumn("_dy", near_by)
+                  .withColumns({"_x": cell("station_lon") + F.col("_dx"), "_y": cell("station_lat") + F.col("_dy")}))
+        met = spots.join(around, ["_x", "_y"])
+        if other_areas:
+            met = met.where("area_id <> _area")
+        distance = planar_distance(F.col("lon"), F.col("lat"), F.col("station_lon"), F.col("station_lat"))
+        best = cut_lineage(met.groupBy(*place).agg(F.min(F.struct(distance.alias("distance"), "_area", "division")).alias("_near")))
+        last = width > side
+        done = best if last else best.where(F.col("_near.distance") < 0.999 * width)
+        found.append(done)
+        if last:
+            break
+        left = cut_lineage(left.join(done, place, "left_anti"))
+        width *= 2
+    if not found:
+        found = [left.withColumn("_near", F.lit(None).cast("struct<distance:double,_area:int,division:string>"))]
+    return reduce(DataFrame.unionByName, found).select(
+        *place, "_near.distance", F.col("_near._area").cast("int").alias("nearest_area_id"),
+        F.col("_near.division").alias("nearest_division"))
+
+
 def _distance_columns(rows, lon, lat):
     """One planar-distance expression per station, in the order of ``rows``."""
     return [planar_distance(lon, lat, F.lit(x), F.lit(y)) for _, _, x, y in rows]
@@ -74,7 +121,8 @@ def _first_match(rows, dists, best, field: int):
     return expr
 
 
-def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_station(incidents: DataFrame, stations: DataFrame,
+                    max_columns: int = MAX_STATION_COLUMNS) -> DataFrame:
     """For each distinct located (report, position): the nearest station by planar distance,
     ties going to the smaller area id.
 
@@ -82,8 +130,11 @@ def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     picks the first station at that distance. Plain arithmetic inside whole-stage code
     generation, with no join and no per-row collections.
     """
-    rows = _station_rows(stations)
+    rows = _station_rows(stations, max_columns)
     points = located(incidents).select("incident_id", "lat", "lon").distinct()
+    if rows is None:
+        return (points.join(nearest_by_grid(points, stations), ["lat", "lon"])
+                .select("incident_id", "lat", "lon", "nearest_area_id", "nearest_division", "distance"))
     names = [f"_d{i}" for i in range(len(rows))]
     with_d = points.select("incident_id", "lat", "lon", *[
         d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
@@ -97,18 +148,23 @@ def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
         "distance")
 
 
-def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame,
+                                   max_columns: int = MAX_STATION_COLUMNS) -> DataFrame:
     """Per division: located reports, and how many lie strictly closer to another station."""
-    rows = _station_rows(stations)
+    rows = _station_rows(stations, max_columns)
     points = (located(incidents).select("incident_id", "area_id", "lat", "lon").distinct())
     points = join_dimension(points, stations.select("area_id", "division", "station_lon",
                                                     "station_lat"), "area_id")
-    names = [f"_d{i}" for i in range(len(rows))]
-    with_d = points.select("area_id", "division", "lat", "lon", "station_lon", "station_lat", *[
-        d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
     own = planar_distance(F.col("lon"), F.col("lat"), F.col("station_lon"), F.col("station_lat"))
-    others = [F.when(F.col("area_id") != F.lit(r[0]), F.col(n)) for r, n in zip(rows, names)]
-    nearest_other = F.least(*others) if len(others) > 1 else others[0]
+    if rows is None:
+        with_d = points.join(nearest_by_grid(points, stations, other_areas=True), ["lat", "lon", "area_id"], "left")
+        nearest_other = F.col("distance")
+    else:
+        names = [f"_d{i}" for i in range(len(rows))]
+        with_d = points.select("area_id", "division", "lat", "lon", "station_lon", "station_lat", *[
+            d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
+        others = [F.when(F.col("area_id") != F.lit(r[0]), F.col(n)) for r, n in zip(rows, names)]
+        nearest_other = F.least(*others) if len(others) > 1 else others[0]
     flagged = with_d.select("division",
                             F.coalesce(nearest_other < own, F.lit(False)).alias("elsewhere"))
     return (flagged.groupBy("division")

@@ -172,3 +172,12 @@ def test_current_versions_do_not_depend_on_row_order(spark, odd_dir):
     inc, rev = t.incidents(spark, odd_dir), t.revisions(spark, odd_dir)
     shuffled = inc.repartition(7, "status").sortWithinPartitions("lat")
     assert Counter(map(tuple, current_versions(inc, rev).collect())) == Counter(map(tuple, current_versions(shuffled, rev).collect()))
+
+
+@pytest.mark.parametrize("job", ["nearest_station", "incidents_nearer_other_station"])
+def test_station_search_by_grid_equals_comparing_all(spark, sf_small, job):
+    from beatwise.plans import spatial
+    inc, stations = t.incidents(spark, sf_small), t.stations(spark, sf_small)
+    all_pairs, grid = (sorted(map(tuple, getattr(spatial, job)(inc, stations, n).collect())) for n in (300, 0))
+    assert [r[:-1] for r in grid] == [r[:-1] for r in all_pairs] and len(grid) > 0
+    assert [r[-1] for r in grid] == pytest.approx([r[-1] for r in all_pairs])
