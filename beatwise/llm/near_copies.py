@@ -33,8 +33,8 @@ from beatwise.operators.graph import connected_components, group_links
 from beatwise.operators.lineage import cut_lineage
 
 RUN, SIMILAR = 5, 0.8
-# At similarity 0.8, eight sampled runs agree in one table in six: 32 tables miss 3 pairs in 1000.
-SAMPLED, TABLES = 8, 32
+# At similarity 0.8, eight sampled runs agree in one table in six: 48 tables miss 2 pairs in 10,000.
+SAMPLED, TABLES = 8, 48
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))
 # Texts per block of a large cluster, and runs compared in one matrix product.
 BLOCK, COLUMNS = 128, 8192
@@ -82,17 +82,19 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def aligned(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether most runs shared by two texts come in the same order, within a band.
 
-    Both hold each run once, at its first place. The band is as wide as the runs not shared.
+    Both hold each run once, at its first place. The band is as wide as the runs not shared and
+    lies around the diagonal of the middle shared run, so a short passage moved to the front,
+    which shifts all the others, leaves them in it.
     """
-    at = {run: k for k, run in enumerate(b.tolist())}
-    pairs = [(k, at[run]) for k, run in enumerate(a.tolist()) if run in at]
-    band = len(a) + len(b) - 2 * len(pairs) + RUN
+    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    order = np.argsort(in_a)
+    shift = (in_b - in_a)[order]
+    band = len(a) + len(b) - 2 * len(in_a) + RUN
     rising: list[int] = []
-    for k, other in pairs:
-        if abs(k - other) <= band:
-            place = bisect_left(rising, other)
-            rising[place:place + 1] = [other]
-    return len(rising) >= SIMILAR * len(pairs)
+    for other in in_b[order][np.abs(shift - np.median(shift)) <= band].tolist() if len(shift) else ():
+        place = bisect_left(rising, other)
+        rising[place:place + 1] = [other]
+    return len(rising) >= SIMILAR * len(in_a)
 
 
 def similar_pairs(texts: list[np.ndarray]) -> np.ndarray:

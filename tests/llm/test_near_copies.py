@@ -75,3 +75,11 @@ def test_order_decides_between_texts_of_the_same_runs():
     runs = np.arange(1000, dtype=np.uint64)
     assert nc.aligned(runs, np.r_[runs[:500], runs[520:]])
     assert not nc.aligned(runs, np.r_[runs[500:], runs[:500]])
+
+
+def test_moved_passage_stays_a_near_copy(spark):
+    # made-up texts: the second starts with the last forty words of the first
+    words = [f"w{k}" for k in range(300)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[260:] + words[:260])), (3, " ".join(reversed(words)))]
+    got = {r["doc_id"]: r["component_id"] for r in nc.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
