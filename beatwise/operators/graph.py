@@ -1,10 +1,11 @@
 """Connected components by randomised contraction.
 
-Every round each node points at the neighbour (or itself) with the smallest random priority, and
-the edges are redrawn between the nodes pointed at. Priorities change each round, so a chain
-shrinks by a constant factor whatever its numbering, and a star collapses at once; the number of
-rounds grows with the logarithm of the largest component. The loop ends when no edge is left, so
-the answer never depends on a round limit.
+Every round each node points at the neighbour (or itself) that ranks first, and the edges are
+redrawn between the nodes pointed at. The first round ranks nodes by id: groups whose members all
+link to their smallest one, as :func:`group_links` draws them, are done at once. Later rounds rank
+by a random priority that changes each time, so a chain shrinks by a constant factor whatever its
+numbering, and the number of rounds grows with the logarithm of the largest component. The loop
+ends when no edge is left, so the answer never depends on a round limit.
 
 A node with very many edges meets only partial aggregates (its smallest neighbour) and joins whose
 hot partitions adaptive execution can split. Each round is written to the checkpoint folder, so
@@ -35,8 +36,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node
         turn += 1
 
         def ranked(column: str):
-            return F.struct(F.xxhash64(F.col(column), F.lit(turn)).alias("priority"),
-                            F.col(column).alias("id"))
+            priority = F.col(column) if turn == 1 else F.xxhash64(F.col(column), F.lit(turn))
+            return F.struct(priority.alias("priority"), F.col(column).alias("id"))
 
         ends = live.union(live.select("_b", "_a"))
         chosen = cut_lineage(
