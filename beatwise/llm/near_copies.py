@@ -117,8 +117,8 @@ def similar_pairs(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the near copies of one group."""
-    group = group.drop_duplicates("doc_id").sort_values("doc_id")
+    """Links from the smallest id of each set of connected near copies in one group to the others."""
+    group = group.drop_duplicates(["doc_id", "text"]).sort_values(["doc_id", "text"])
     texts = []
     for text in group["text"]:
         runs = shingles(word_hashes(text), RUN)
@@ -127,15 +127,15 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
     blocks, across = group["own"].to_numpy(), (group["low"] != group["high"]).to_numpy()
     near[across[:, None] & (blocks[:, None] == blocks[None, :])] = 0
     label = np.arange(len(texts))
-    found = []
     rows, columns = np.nonzero(near >= SIMILAR)
     for k in np.argsort(-near[rows, columns], kind="stable"):
         a, b = rows[k], columns[k]
         if label[a] != label[b] and aligned(texts[a], texts[b]):
-            label[label == label[b]] = label[a]
-            found.append((a, b))
+            first, other = sorted((label[a], label[b]))
+            label[label == other] = first
     ids = group["doc_id"].to_numpy()
-    return pd.DataFrame({"src": [ids[a] for a, _ in found], "dst": [ids[b] for _, b in found]}, dtype="int64")
+    joined = label != np.arange(len(texts))
+    return pd.DataFrame({"src": ids[label[joined]], "dst": ids[joined]}, dtype="int64")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

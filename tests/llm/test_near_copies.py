@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from beatwise.llm import near_copies as nc
@@ -83,3 +84,14 @@ def test_moved_passage_stays_a_near_copy(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[260:] + words[:260])), (3, " ".join(reversed(words)))]
     got = {r["doc_id"]: r["component_id"] for r in nc.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: 1, 2: 1, 3: 3}
+
+
+def test_id_with_two_texts_links_the_copies_of_both(spark):
+    # made-up texts: the first two belong to one document and have twenty words of three hundred in common
+    one = [f"w{k}" for k in range(300)]
+    two = one[:20] + [f"v{k}" for k in range(280)]
+    rows = [(1, " ".join(one)), (1, " ".join(two)), (2, " ".join(one[:-5])), (3, " ".join(two[:-5]))]
+    # texts of one block, whatever candidates there are
+    group = pd.DataFrame(rows, columns=["doc_id", "text"]).assign(own=0, low=0, high=0)
+    links = nc._links(group)
+    assert {tuple(link) for link in links.to_numpy().tolist()} == {(1, 2), (1, 3)}
