@@ -111,8 +111,8 @@ def weekday_hour_profile(incidents: DataFrame) -> DataFrame:
                              ((hhmm >= 0) & (hhmm <= 2359) & (hhmm % 100 <= 59)).alias("ok"))
             .where(F.col("ok") & F.col("weekday").isNotNull()))
     counts = rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    return counts.withColumn("share", F.col("rows") / F.lit(total))
+    # one window over at most 7 * 24 rows, so the reports are read once
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
 def weekly_count_anomalies(incidents: DataFrame, z_min: float = 3.0) -> DataFrame:
