@@ -3,7 +3,8 @@
 Texts are compared as sets of five-word runs; near copies have a similarity (shared runs over all
 runs) of at least 0.8, with most shared runs in the same order. A sketch samples, for each of
 ``TABLES`` hash functions, the ``SAMPLED`` smallest runs labelled with their occurrence, and hashes
-them in text order. Texts with equal sketches in any table are candidates.
+them in text order. Texts with equal sketches in any table are candidates. In a short text one
+changed word touches a large part of the runs, so short texts get more tables that sample fewer runs.
 
 Exact copies are joined by their hash first and count as one text. Candidates form clusters by
 connected components over the sketches, so each text is sent once and not once per table. Within a
@@ -33,9 +34,13 @@ from beatwise.operators.graph import connected_components, group_links
 from beatwise.operators.lineage import cut_lineage
 
 RUN, SIMILAR = 5, 0.8
-# At similarity 0.8, eight sampled runs agree in one table in six: 48 tables miss 2 pairs in 10,000.
+# At similarity 0.8, eight sampled runs agree in one table in six: 48 tables miss 2 pairs of long texts
+# in 10,000, and fewer than 1 in 1,000 where one text has just over SHORT runs.
 SAMPLED, TABLES = 8, 48
-SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))
+# Eight of ten runs agree in one table in 45 only. Three sampled runs agree in two tables in five or
+# more, whatever the length: 16 tables miss at most 3 pairs of short texts in 10,000.
+SHORT, SHORT_SAMPLED, SHORT_TABLES = 40, 3, 16
+SEEDS = mix(np.arange(1, TABLES + SHORT_TABLES + 1, dtype=np.uint64))
 # Texts per block of a large cluster, and runs compared in one matrix product.
 BLOCK, COLUMNS = 128, 8192
 
@@ -53,28 +58,36 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     return mix(runs + seen * np.uint64(0xA24BAED4963EE407))
 
 
-def sketch(text: str | None) -> np.ndarray:
-    """One hash per table of a text's sampled runs in their order."""
-    runs = labelled(shingles(word_hashes(text), RUN))
-    keys = SEEDS.copy()
+def table_keys(runs: np.ndarray, sampled: int, seeds: np.ndarray) -> np.ndarray:
+    """One hash per seed of the runs it samples, in their order."""
+    keys = seeds.copy()
     step = max(1, 2_000_000 // len(runs))  # tables at a time, to bound the memory of long texts
-    for at in range(0, TABLES, step):
-        seeds = SEEDS[at:at + step]
-        if len(runs) > SAMPLED:
-            ranks = mix(runs[None, :] ^ seeds[:, None])
-            chosen = np.sort(np.argpartition(ranks, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
+    for at in range(0, len(seeds), step):
+        part = seeds[at:at + step]
+        if len(runs) > sampled:
+            ranks = mix(runs[None, :] ^ part[:, None])
+            chosen = np.sort(np.argpartition(ranks, sampled - 1, axis=1)[:, :sampled], axis=1)
         else:
-            chosen = np.broadcast_to(np.arange(len(runs)), (len(seeds), len(runs)))
+            chosen = np.broadcast_to(np.arange(len(runs)), (len(part), len(runs)))
         for k in range(chosen.shape[1]):
             keys[at:at + step] = mix(keys[at:at + step] + runs[chosen[:, k]])
     return keys
 
 
+def sketch(text: str | None) -> np.ndarray:
+    """The hashes of a text in all tables it takes part in."""
+    runs = labelled(shingles(word_hashes(text), RUN))
+    keys = table_keys(runs, SAMPLED, SEEDS[:TABLES])
+    if len(runs) > SHORT:
+        return keys
+    return np.concatenate([keys, table_keys(runs, SHORT_SAMPLED, SEEDS[TABLES:])])
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [sketch(text.as_py()).view(np.int64) for text in batch.column("text")]
         flat = pa.array(np.concatenate(keys) if keys else np.empty(0, np.int64))
-        offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * TABLES)
+        offsets = pa.array(np.cumsum([0, *map(len, keys)]).astype(np.int32))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"),
                                           pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "text_id", "sketch"])
 

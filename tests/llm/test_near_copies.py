@@ -95,3 +95,28 @@ def test_id_with_two_texts_links_the_copies_of_both(spark):
     group = pd.DataFrame(rows, columns=["doc_id", "text"]).assign(own=0, low=0, high=0)
     links = nc._links(group)
     assert {tuple(link) for link in links.to_numpy().tolist()} == {(1, 2), (1, 3)}
+
+
+def test_short_texts_that_differ_at_one_end_are_candidates():
+    # made-up texts of 9 to 40 words, each against itself without some words at one end
+    rng = random.Random(3)
+    near = missed = 0
+    for size in list(range(9, 41)) * 20:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        for cut in range(1, 9):
+            for other in (words[cut:], words[:-cut]):
+                a, b = " ".join(words), " ".join(other)
+                if len(runs_of(a) & runs_of(b)) >= 0.8 * len(runs_of(a) | runs_of(b)):
+                    near += 1
+                    missed += not set(nc.sketch(a).tolist()) & set(nc.sketch(b).tolist())
+    assert near > 3000 and missed <= near / 1000
+
+
+def test_short_near_copies_are_linked(spark):
+    # made-up texts: a sentence of 9 to 40 words, and the same without its last word
+    rows = []
+    for size in range(9, 41):
+        words = [f"w{size}x{k}" for k in range(size)]
+        rows += [(2 * size, " ".join(words)), (2 * size + 1, " ".join(words[:-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in nc.near_copies(docs).collect()} == groups(rows)
