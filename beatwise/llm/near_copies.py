@@ -14,8 +14,8 @@ its own: no group grows with the cluster, and only links that connect something
 work of a cluster still grows with the square of its different texts.
 
 Odd rows: NULL is an empty text and all texts without words are copies; texts under five words are
-one run. Rows with the same id are one document, which is near to whatever one of its texts is near
-to; rows without an id link with nothing and are kept.
+one run. Different texts with the same id are grouped each on its own, so a copy of one says nothing
+about the others; rows without an id link with nothing and are kept.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.llm.words import mix, shingles, word_hashes
 from beatwise.operators.graph import connected_components, group_links
+from beatwise.operators.joins import broadcast_if_bounded
 from beatwise.operators.lineage import cut_lineage
 
 RUN, SIMILAR = 5, 0.8
@@ -151,38 +152,53 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"src": ids[label[joined]], "dst": ids[joined]}, dtype="int64")
 
 
+def _text_id() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, text_id, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
 
-    ``component_id`` is the smallest id among the document's near copies, and ``kept`` marks the
-    document with that id. ``text_id`` is a hash of the text.
+    ``component_id`` is the smallest id among the near copies of the row's text, and ``kept`` marks
+    the rows with that id. ``text_id`` is a hash of the text.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.md5(text).alias("text_id"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_id().alias("text_id"))
     sketches = cut_lineage(texts.mapInArrow(_sketched, "doc_id long, text_id string, sketch array<long>"))
     different = cut_lineage(sketches.where("doc_id IS NOT NULL").groupBy("text_id", "sketch")
-                            .agg(F.min("doc_id").alias("first_id")))
-    alike = group_links(different.select("first_id", F.explode("sketch").alias("bucket")).distinct(), "first_id", ["bucket"])
-    clusters = cut_lineage(connected_components(alike, "src", "dst", "first_id", "cluster"))
+                            .agg(F.min("doc_id").alias("first_id")).withColumn("node", F.xxhash64("text_id")))
+    alike = group_links(different.select("node", F.explode("sketch").alias("bucket")), "node", ["bucket"])
+    clusters = cut_lineage(connected_components(alike, "src", "dst", "node", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     blocks = (clusters.join(sizes, "cluster")
-              .withColumn("own", F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int"))
-              .join(different.select("first_id", "text_id"), "first_id"))
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+              .join(different.select("node", "first_id", "text_id"), "node"))
     placed = (texts.join(blocks, (texts["doc_id"] == blocks["first_id"]) & (texts["text_id"] == blocks["text_id"]))
-              .select("doc_id", "text", "cluster", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+              .select(F.col("node").alias("doc_id"), "text", "cluster", "own",
+                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
               .select("doc_id", "text", "cluster", "own", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
     links = placed.groupBy("cluster", "low", "high").applyInPandas(_links, "src long, dst long")
-    groups = connected_components(links, "src", "dst", "first_id", "component_id")
-    classes = (different.join(groups, "first_id", "left")
-               .groupBy("text_id").agg(F.min(F.coalesce("component_id", "first_id")).alias("component_id")))
+    groups = cut_lineage(connected_components(links, "src", "dst", "node", "group")
+                         .join(different.select("node", "first_id"), "node"))
+    smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    classes = (different.join(groups.join(smallest, "group").select("node", "component_id"), "node", "left")
+               .select("text_id", F.coalesce("component_id", "first_id").alias("component_id")))
     return (sketches.select("doc_id", "text_id").join(classes, "text_id", "left")
             .select("doc_id", "text_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
                     (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).alias("kept")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of near copies, and the same columns."""
-    gone = (near_copies(docs.select("doc_id", "text")).where("NOT kept")
-            .select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` with one document left of each group of near copies, and the same columns.
+
+    Only the row with the copied text goes, not other texts with its id. Of rows with the same id
+    and text one stays.
+    """
+    found = cut_lineage(near_copies(docs.select("doc_id", "text")).where("doc_id IS NOT NULL")
+                        .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_found_id"))
+                        .agg(F.first("kept").alias("_kept"), F.count("*").alias("_n")).where("NOT _kept OR _n > 1"))
+    rows = docs.withColumn("_text_id", _text_id())
+    same = (F.col("doc_id") == F.col("_doc_id")) & (F.col("_text_id") == F.col("_found_id"))
+    repeated = rows.join(broadcast_if_bounded(found.where("_kept")), same, "left_semi")
+    return (rows.join(found, same, "left_anti").union(repeated.dropDuplicates(["doc_id", "_text_id"]))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -120,3 +120,13 @@ def test_short_near_copies_are_linked(spark):
         rows += [(2 * size, " ".join(words)), (2 * size + 1, " ".join(words[:-1]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in nc.near_copies(docs).collect()} == groups(rows)
+
+
+def test_only_the_copied_text_of_an_id_goes(spark):
+    # made-up texts: id 5 holds an exact copy, a near copy and two texts of its own, one of them twice
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    rows = [(3, texts[0]), (4, texts[1]), (5, texts[0]), (5, texts[1] + " more"), (5, texts[2]), (5, texts[3]), (5, texts[3]),
+            (8, texts[2]), (None, texts[3]), (None, texts[3])]
+    left = nc.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(3, texts[0]), (4, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[3]), (None, texts[3])]
+    assert sorted(map(tuple, left), key=str) == sorted(want, key=str)
