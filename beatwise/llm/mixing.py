@@ -4,7 +4,8 @@ A budget of words is shared among sources in proportion to their weights. A sour
 at most ``max_epochs`` times; what it cannot take is shared again among the others by weight,
 until no source is above its limit. Each source then takes every document a whole number of times,
 and a seeded random part of its documents once more. The last of these is cut at the word where
-the target is reached, so a source misses its target by less than a word per repeated row.
+the target is reached, so a source misses its target by less than a word per repeated row; or it is
+taken whole, so that no text is cut and a source passes its target by less than that document.
 
 Per-document work never gathers a source in one task: documents fall into random-priority buckets
 whose sums find the bucket in which the target is reached, and only that bucket is ordered.
@@ -29,8 +30,8 @@ def word_count(text: Column) -> Column:
 
 
 def _priority(seed: int) -> Column:
-    """A random position in 63 bits, fixed by the document id and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
+    """A random position in 63 bits, fixed by the document's id and text and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 1)
 
 
 def document_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -128,10 +129,21 @@ def mixed_sizes(sizes: DataFrame, plan: DataFrame) -> DataFrame:
                     (F.col("epochs") * F.col("size") + _partial(F.col("size"))).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def _whole(size: Column, seed: int) -> Column:
+    """``size`` for the rows taken once more, with the document at the cut taken whole.
+
+    Rows equal in id and text share the cut; a seeded random part of them is taken.
+    """
+    at_cut = F.when(F.col("cut_size") == size, F.col("cut_words") > 0).otherwise(
+        F.rand(seed) * F.col("cut_size") < F.col("cut_words"))
+    return F.when((F.col("priority") < F.col("cut")) | ((F.col("priority") == F.col("cut")) & at_cut), size).otherwise(F.lit(0))
+
+
+def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0, whole: bool = False) -> DataFrame:
     """The rows of ``docs`` as often as the plan takes them, with the same columns.
 
-    The one document at which a source reaches its target appears with its leading words only.
+    The one document at which a source reaches its target appears with its leading words only, or
+    in full if ``whole`` is set.
     ``n_chars``, if there is such a column, follows the text. A document without words takes no
     part in the shares and appears once per whole repetition of its source.
     """
@@ -140,7 +152,8 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFram
     sized = (docs.select(row, "source", word_count(F.col("text")).alias("size"),
                          _priority(seed).alias("priority"))
              .join(broadcast_if_bounded(own), F.col("source").eqNullSafe(F.col("_source")))
-             .select("_row", "epochs", "size", _partial(F.col("size")).alias("_part")))
+             .select("_row", "epochs", "size",
+                     (_whole(F.col("size"), seed) if whole else _partial(F.col("size"))).alias("_part")))
     copies = F.col("epochs") + F.when(F.col("_part") > 0, 1).otherwise(0)
     repeated = (sized.where(copies > 0)
                 .select("_row", "epochs", "size", "_part", F.explode(F.sequence(F.lit(1), copies)).alias("_copy")))

@@ -35,10 +35,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or sampled so that the sources meet their target weights."""
+    """Whole documents, repeated or sampled so that the sources meet their target weights."""
     sizes = cut_lineage(mixing.document_sizes(docs))
     weights = mixing.cyclic_weights(sizes, jobs.SOURCE_WEIGHTS)
-    return mixing.mixed_documents(docs, mixing.mixing_plan(sizes, weights, jobs.MIX_SHARE, jobs.MIX_EPOCHS))
+    plan = mixing.mixing_plan(sizes, weights, jobs.MIX_SHARE, jobs.MIX_EPOCHS)
+    return mixing.mixed_documents(docs, plan, whole=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
