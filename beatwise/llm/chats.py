@@ -6,13 +6,13 @@ A conversation whose full hash is a proper prefix of another one is an earlier s
 dropped, and of equal conversations the one with the smallest id stays. What is left is rendered as
 training text.
 
-Odd rows: exact repeats of a turn count once; a NULL role or text renders as empty; turns without
-a conversation id form one conversation.
+Odd rows: exact repeats of a turn count once; a NULL role or text renders as empty. Nothing tells
+which turns without a conversation id belong together, so each of them is a text of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,11 +36,20 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return whole.join(prefixes.where("pos < n").select(*keys).distinct(), keys, "left_anti").select("conv_id")
 
 
+def _rendered(role: Column, text: Column) -> Column:
+    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("\n"))
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id, n_turns, text``: each maximal conversation as one text with role markers."""
-    conversations = conversation_turns(turns)
+    """``conv_id, n_turns, text``: each maximal conversation as one text with role markers.
+
+    Turns without a ``conv_id`` are rendered one by one and all stay, repeated ones too.
+    """
+    conversations = conversation_turns(turns.where("conv_id IS NOT NULL"))
     kept = maximal_conversations(conversations).withColumnRenamed("conv_id", "_kept")
-    part = F.transform("turns", lambda t: F.concat(
-        F.lit("<|"), F.coalesce(t["role"], F.lit("")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("\n")))
-    return (conversations.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(part, "").alias("text")))
+    part = F.transform("turns", lambda t: _rendered(t["role"], t["text"]))
+    whole = (conversations.join(kept, F.col("conv_id") == F.col("_kept"), "left_semi")
+             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(part, "").alias("text")))
+    single = turns.where("conv_id IS NULL").select("conv_id", F.lit(1).cast("long").alias("n_turns"),
+                                                   _rendered(F.col("role"), F.col("text")).alias("text"))
+    return whole.union(single)

@@ -91,6 +91,15 @@ def test_snapshots_of_a_longer_conversation_go(spark):
     assert got[4] == (2, "<|user|>\nhi\n<|bot|>\nhello\n") and got[None] == (1, "<||>\n\n")
 
 
+def test_turns_without_a_conversation_are_texts_of_their_own(spark):
+    # made-up chat turns
+    rows = [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "bot", "hello"), (1, 0, "user", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    hi, hello = "<|user|>\nhi\n", "<|bot|>\nhello\n"
+    assert rows_of(chats.render_conversations(turns)) == sorted(
+        [(None, 1, hi), (None, 1, hi), (None, 1, hello), (1, 1, hi)], key=repr)
+
+
 def brute_verdict(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     cut = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
