@@ -5,6 +5,8 @@ runs) of at least 0.8, with most shared runs in the same order. A sketch samples
 ``TABLES`` hash functions, the ``SAMPLED`` smallest runs labelled with their occurrence, and hashes
 them in text order. Texts with equal sketches in any table are candidates. In a short text one
 changed word touches a large part of the runs, so short texts get more tables that sample fewer runs.
+A text with repeated runs is sketched once more from the first occurrence of each, as texts are
+compared without counting repeats.
 
 Exact copies are joined by their hash first and count as one text. Candidates form clusters by
 connected components over the sketches, so each text is sent once and not once per table. Within a
@@ -46,8 +48,13 @@ SEEDS = mix(np.arange(1, TABLES + SHORT_TABLES + 1, dtype=np.uint64))
 BLOCK, COLUMNS = 128, 8192
 
 
+def different_runs(runs: np.ndarray) -> np.ndarray:
+    """The first occurrence of each run, in order."""
+    return runs[np.sort(np.unique(runs, return_index=True)[1])]
+
+
 def labelled(runs: np.ndarray) -> np.ndarray:
-    """Runs told apart by how often each has occurred before."""
+    """Runs told apart by how often each has occurred before; first occurrences stay as they are."""
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]]
@@ -56,7 +63,7 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(new)
     seen = np.empty(len(runs), dtype=np.uint64)
     seen[order] = np.arange(len(runs)) - np.repeat(first, np.diff(np.r_[first, len(runs)]))
-    return mix(runs + seen * np.uint64(0xA24BAED4963EE407))
+    return runs ^ mix(seen * np.uint64(0xA24BAED4963EE407))
 
 
 def table_keys(runs: np.ndarray, sampled: int, seeds: np.ndarray) -> np.ndarray:
@@ -77,11 +84,14 @@ def table_keys(runs: np.ndarray, sampled: int, seeds: np.ndarray) -> np.ndarray:
 
 def sketch(text: str | None) -> np.ndarray:
     """The hashes of a text in all tables it takes part in."""
-    runs = labelled(shingles(word_hashes(text), RUN))
-    keys = table_keys(runs, SAMPLED, SEEDS[:TABLES])
-    if len(runs) > SHORT:
-        return keys
-    return np.concatenate([keys, table_keys(runs, SHORT_SAMPLED, SEEDS[TABLES:])])
+    runs = shingles(word_hashes(text), RUN)
+    once = different_runs(runs)
+    keys = []
+    for form in [once] if len(once) == len(runs) else [once, labelled(runs)]:
+        keys.append(table_keys(form, SAMPLED, SEEDS[:TABLES]))
+        if len(form) <= SHORT:
+            keys.append(table_keys(form, SHORT_SAMPLED, SEEDS[TABLES:]))
+    return np.concatenate(keys)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +143,7 @@ def similar_pairs(texts: list[np.ndarray]) -> np.ndarray:
 def _links(group: pd.DataFrame) -> pd.DataFrame:
     """Links from the smallest id of each set of connected near copies in one group to the others."""
     group = group.drop_duplicates(["doc_id", "text"]).sort_values(["doc_id", "text"])
-    texts = []
-    for text in group["text"]:
-        runs = shingles(word_hashes(text), RUN)
-        texts.append(runs[np.sort(np.unique(runs, return_index=True)[1])])
+    texts = [different_runs(shingles(word_hashes(text), RUN)) for text in group["text"]]
     near = np.triu(similar_pairs(texts), 1)
     blocks, across = group["own"].to_numpy(), (group["low"] != group["high"]).to_numpy()
     near[across[:, None] & (blocks[:, None] == blocks[None, :])] = 0

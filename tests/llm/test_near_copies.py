@@ -130,3 +130,13 @@ def test_only_the_copied_text_of_an_id_goes(spark):
     left = nc.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     want = [(3, texts[0]), (4, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[3]), (None, texts[3])]
     assert sorted(map(tuple, left), key=str) == sorted(want, key=str)
+
+
+def test_repeated_passages_do_not_hide_near_copies():
+    # made-up texts: one with a passage that comes twice, and one pasted twice
+    rng = random.Random(4)
+    for _ in range(50):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        once = set(nc.sketch(" ".join(words)).tolist())
+        assert once & set(nc.sketch(" ".join(words + words[:10])).tolist())
+        assert once & set(nc.sketch(" ".join(words * 2)).tolist())
