@@ -13,10 +13,12 @@ ids carry the task's number, so they are unique, and a task that runs again give
 from __future__ import annotations
 
 import base64
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -27,23 +29,47 @@ END_OF_DOCUMENT = (0).to_bytes(4, "little")
 # How byte-level BPE splits a text before merging: contractions, letters, digits, signs, white space.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPECIAL = {"<|endoftext|>": 50256}
+# The splitting pattern steps back through white space and fails on runs of about a million characters.
+# It splits such a run in front of its last character, or not at all at the end of a text.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+class TextEncoder:
+    """Byte-level BPE with the ranks of a file (lines of a base64 token and its id)."""
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.split = tiktoken.Encoding("byte-level BPE", pat_str=SPLIT, special_tokens=SPECIAL, mergeable_ranks=self.ranks)
+        self.whole = tiktoken.Encoding("one piece", pat_str="(?s).+", special_tokens={}, mergeable_ranks=self.ranks)
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of a text. With ``special`` unset, the names of special tokens are ordinary text."""
+        named = SPECIAL if special else ()
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() == len(text) or text.startswith(tuple(named), run.end())
+            end = run.end() if last else run.end() - 1
+            parts.append(self.split.encode_to_numpy(text[at:run.start()], allowed_special=set(named), disallowed_special=()))
+            parts.append(self.whole.encode_to_numpy(text[run.start():end]))
+            at = end
+        rest = self.split.encode_to_numpy(text[at:], allowed_special=set(named), disallowed_special=())
+        return np.concatenate([*parts, rest]) if parts else rest
+
+
 @lru_cache(maxsize=2)
-def text_encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder of a rank file (lines of a base64 token and its id); one per worker process."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level BPE", pat_str=SPLIT, special_tokens=SPECIAL,
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+def text_encoder(ranks: bytes) -> TextEncoder:
+    """The encoder of a rank file; one per worker process."""
+    return TextEncoder(ranks)
 
 
-def token_ids(encoder: tiktoken.Encoding, text: str | None) -> bytes:
+def token_ids(encoder: TextEncoder, text: str | None) -> bytes:
     """The ids of a text as unsigned little-endian 32-bit numbers."""
-    return encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+    return encoder.ids(text or "").astype("<u4").tobytes()
 
 
 def fullest_set(counts: dict[int, int], capacity: int) -> dict[int, int]:

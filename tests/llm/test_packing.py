@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,6 +32,19 @@ def test_ids_equal_those_of_the_tokenizer_definition(ranks, whole):
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("run", [" ", "\n"])
+def test_millions_of_blanks_have_the_same_ids(ranks, whole, run):
+    text = f"a{run * 2_000_000}b"
+    assert np.frombuffer(token_ids(text_encoder(ranks), text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "\u3000", " \n", "a", "-"])
+def test_long_runs_have_the_same_ids(ranks, whole, run):
+    long = run * 12_000
+    for text in (f"a{long}b", f"{long}<|endoftext|>  c", f"a {long}", f"x{long}é{long}\n"):
+        assert np.frombuffer(token_ids(text_encoder(ranks), text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_set_matches_trying_every_set():
     rng = random.Random(4)
     for _ in range(300):
