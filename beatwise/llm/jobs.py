@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import (chats, context_tree, lines, mixing, near_copies, near_vectors, neighbours,
-                          packing, quality, urls)
+                          packing, pieces, quality, urls)
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -81,6 +81,21 @@ def tokenizer_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
         return file.read()
 
 
+def piece_model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The SentencePiece model in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the number and a hash of its piece ids, and a hash of the text they decode to."""
+    encode, decode = pieces.piece_codec(spark, piece_model_file())
+    ids = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, folder, "documents")
