@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import (chats, context_tree, lines, mixing, near_copies, near_vectors, neighbours,
-                          packing, pieces, quality, urls)
+                          packing, periodic, pieces, quality, urls)
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -96,6 +96,20 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
 
 
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Per document its repeated stretches of words, the most repeated one, and hashes of the whole result."""
+    found = periodic.collapse_repetitions(docs)
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # exact comparison of length / period; the first of equals stays
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+                         F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")).alias("listed"), "text")
+            .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+                    F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+                    F.sha2("listed", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, folder, "documents")
