@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import (chats, context_tree, lines, mixing, near_copies, near_vectors, neighbours,
-                          packing, periodic, pieces, quality, urls)
+from beatwise.llm import (alignment, chats, context_tree, lines, mixing, near_copies, near_vectors,
+                          neighbours, packing, periodic, pieces, quality, urls)
 from beatwise.operators.lineage import cut_lineage
 from beatwise.sources.tables import read_table
 
@@ -96,6 +96,12 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their pairs are."""
+    found = alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_ranks(), piece_model_file())
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
 def repetition_summary(docs: DataFrame) -> DataFrame:
     """Per document its repeated stretches of words, the most repeated one, and hashes of the whole result."""
     found = periodic.collapse_repetitions(docs)
