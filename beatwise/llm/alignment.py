@@ -1,13 +1,14 @@
 """Aligning the tokens of two tokenizers over the same text.
 
-Both token sequences of a text are lists of the bytes at which tokens end. The shorter list drives a
-galloping intersection: for each of its ends, steps that double and then a binary search give its
-place in the longer list. Places where tokens of both end cut the text into groups, and the differences
-between successive places say which tokens of the longer list each token overlaps.
+Both token sequences are lists of the bytes at which tokens end. The shorter list drives a galloping
+intersection: for each of its ends, steps that double and then a binary search give its place in the
+longer list. Ends found in both lists cut the text into groups, and the differences between successive
+places say which tokens of the longer list each token overlaps. Texts end at the same byte in both
+lists, so about ``CHUNK`` characters of them are aligned as one.
 
 To say how well two tokens match, each linked pair of ids is counted once per document over the whole
-corpus. Documents form chunks of about ``CHUNK`` bytes within their task. A chunk asks once for each of
-its different pairs, so a frequent pair doesn't travel with every document that holds it.
+corpus. A chunk asks once for each of its different pairs, so a frequent pair doesn't travel with every
+document that holds it; documents only keep the numbers of their pairs within the chunk.
 
 NULL and empty texts have no tokens, nor do texts that a tokenizer doesn't give back byte by byte.
 """
@@ -19,33 +20,31 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.llm.packing import text_encoder
 from beatwise.llm.pieces import piece_model
 from beatwise.operators.lineage import cut_lineage
 
-# Bytes of text whose pairs are looked up together, and that are tokenised at a time.
-CHUNK, PART = 16_000_000, 2_000_000
-STRIDE = 16
-LISTS = ("a_ids", "b_ids", "first_b", "last_b")
-ALIGNED = ("chunk long, doc_id long, a_ids array<int>, b_ids array<int>, first_b array<int>, last_b array<int>, "
-           "pairs array<long>, held array<int>")
-COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+CHUNK = 3_000_000
+STRIDES = (512, 64, 8, 1)
+COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+ALIGNED = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
+           "linked array<int>, times array<int>, pairs array<long>, held array<int>")
 
 
-def gallop(values: np.ndarray, table: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """For each value the first place from ``low`` to ``high`` at which the sorted table holds no less."""
-    low, high, step = low.copy(), high.copy(), 1
-    live = np.flatnonzero(low < high)
+def gallop(values: np.ndarray, table: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each value the first place from ``low`` on at which the sorted table holds no less."""
+    low, high, step = low.copy(), np.full(len(low), len(table), dtype=low.dtype), 1
+    live = np.flatnonzero(low < len(table))
     while len(live):
-        at = np.minimum(low[live] + step, high[live]) - 1
+        at = np.minimum(low[live] + step, len(table)) - 1
         less = table[at] < values[live]
         high[live[~less]] = at[~less]
-        live, at = live[less], at[less]
-        low[live] = at + 1
-        live = live[low[live] < high[live]]
+        live = live[less]
+        low[live] = at[less] + 1
+        live = live[low[live] < len(table)]
         step *= 2
     live = np.flatnonzero(low < high)
     while len(live):
@@ -57,33 +56,48 @@ def gallop(values: np.ndarray, table: np.ndarray, low: np.ndarray, high: np.ndar
     return low
 
 
-def ramps(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All whole numbers from each ``first`` to its ``last``, and the place of the range each belongs to."""
-    sizes = last - first + 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(owner)) + (first - np.cumsum(sizes) + sizes)[owner], owner
+def overlaps(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of overlapping tokens, as places in two lists of token ends, and which pairs end a group."""
+    place = np.zeros(1, dtype=np.int32)
+    for stride, before in zip(STRIDES, (len(short), *STRIDES)):
+        # each end is searched from the place of an earlier one
+        some = short[::stride]
+        place = gallop(some, long, np.repeat(place, -(-before // stride))[:len(some)])
+    common = long[place] == short
+    first = np.concatenate([[0], (place + common)[:-1]])
+    sizes = place - first + 1
+    ends = np.cumsum(sizes)
+    driver = np.repeat(np.arange(len(short)), sizes)
+    return driver, np.arange(len(driver)) + (first - ends + sizes)[driver], ends[common] - 1
 
 
-def overlaps(short: np.ndarray, long: np.ndarray, short_at: np.ndarray, long_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of overlapping tokens, as places in two lists of token ends.
+def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The ids of each text by group, like ``a1,a2|b1;a3|b2,b3``.
 
-    The lists hold the ends of several texts one after the other; ``short_at`` and ``long_at`` say
-    where each text starts in them, and where the last one ends.
+    ``a_last`` and ``b_last`` are the places of each group's last tokens, ``ends`` the number of tokens
+    of both kinds up to the end of each text.
     """
-    text = np.repeat(np.arange(len(short_at) - 1), np.diff(short_at))
-    low, high = long_at[text], long_at[text + 1]
-    # every STRIDE-th end is searched from the start of its text, the others from the one before them
-    place = np.repeat(gallop(short[::STRIDE], long, low[::STRIDE], high[::STRIDE]), STRIDE)[:len(short)]
-    place = gallop(short, long, np.maximum(low, place), high)
-    after = place + (long[place] == short)
-    first = np.concatenate([[0], after[:-1]])
-    first[short_at[:-1][np.diff(short_at) > 0]] = low[short_at[:-1][np.diff(short_at) > 0]]
-    found, owner = ramps(first, place)
-    return owner, found
+    def written(ids, last, inner, end):
+        top = int(ids.max(initial=0)) + 1
+        known = np.unique(ids)
+        table = np.empty(2 * top, dtype=object)
+        table[known], table[known + top] = [f"{i}{inner}" for i in known], [f"{i}{end}" for i in known]
+        places = ids.astype(np.int64)
+        places[last] += top
+        return table[places]
+
+    def before(last, other):
+        """For each token the tokens of the other kind that are written before its group's."""
+        return np.repeat(other, np.diff(last, prepend=-1))
+
+    tokens = np.empty(len(a_ids) + len(b_ids), dtype=object)
+    tokens[np.arange(len(a_ids)) + before(a_last, np.concatenate([[0], b_last + 1])[:len(a_last)])] = written(a_ids, a_last, ",", "|")
+    tokens[np.arange(len(b_ids)) + before(b_last, a_last + 1)] = written(b_ids, b_last, ",", ";")
+    return ["".join(tokens[start:end].tolist())[:-1] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
-def _bounds(sizes) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(np.asarray(sizes, dtype=np.int64))])
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, kind))
 
 
 class _Aligner:
@@ -95,151 +109,100 @@ class _Aligner:
         self.a_sizes[list(self.a.ranks.values())] = [len(token) for token in self.a.ranks]
         self.b_sizes = np.array([len(piece) for piece in self.b.spelled])
 
-    def align(self, texts: list[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-        """Flat lists with their bounds by text, in the order of ``LISTS``, and the different id pairs
-        with the number of texts that hold each linked."""
-        a = [self.a.ids(" " + t, special=False).astype(np.int64) if t else np.empty(0, np.int64) for t in texts]
-        b = [ids.astype(np.int64) for ids in self.b.encode(texts)]
-        a_ends, b_ends = [np.cumsum(self.a_sizes[i]) for i in a], [np.cumsum(self.b_sizes[i]) for i in b]
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        a = [self.a.ids(" " + text, special=False) if text else np.empty(0, np.uint32) for text in texts]
+        b = self.b.encode(texts)
         for k, text in enumerate(texts):
-            if text and not len(text.encode()) + 1 == a_ends[k][-1] == b_ends[k][-1]:
-                a[k] = b[k] = a_ends[k] = b_ends[k] = a[k][:0]
-        a_at, b_at = _bounds(list(map(len, a))), _bounds(list(map(len, b)))
-        a_token, b_token = np.empty(0, np.int64), np.empty(0, np.int64)
-        a_drives = np.diff(a_at) <= np.diff(b_at)
-        for chosen, short, long, short_at, long_at in ((a_drives, a_ends, b_ends, a_at, b_at), (~a_drives, b_ends, a_ends, b_at, a_at)):
-            own = np.flatnonzero(chosen)
-            if not sum(len(short[k]) for k in own):
-                continue
-            short_own, long_own = _bounds([len(short[k]) for k in own]), _bounds([len(long[k]) for k in own])
-            driver, other = overlaps(np.concatenate([short[k] for k in own]), np.concatenate([long[k] for k in own]), short_own, long_own)
-            text = np.searchsorted(short_own, driver, "right") - 1
-            driver, other = driver + (short_at[own] - short_own[:-1])[text], other + (long_at[own] - long_own[:-1])[text]
-            a_new, b_new = (driver, other) if chosen is a_drives else (other, driver)
-            a_token, b_token = np.concatenate([a_token, a_new]), np.concatenate([b_token, b_new])
-        order = np.argsort(a_token, kind="stable")
-        a_token, b_token = a_token[order], b_token[order]
-        edge = np.flatnonzero(np.diff(a_token, prepend=-1, append=-1))
-        text = np.repeat(np.arange(len(texts)), np.diff(a_at))
-        first, last = b_token[edge[:-1]] - b_at[text], b_token[edge[1:] - 1] - b_at[text]
-        a_ids, b_ids = np.concatenate([np.empty(0, np.int64), *a]), np.concatenate([np.empty(0, np.int64), *b])
-        keys = a_ids[a_token] << 32 | b_ids[b_token]
-        owner = text[a_token]
-        order = np.lexsort((owner, keys))
-        keys, owner = keys[order], owner[order]
-        new = (np.diff(keys, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0)
-        pairs, held = np.unique(keys[new], return_counts=True)
-        return [(a_ids, a_at), (b_ids, b_at), (first, a_at), (last, a_at)], pairs, held
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+            if text and not len(text.encode()) + 1 == self.a_sizes[a[k]].sum() == self.b_sizes[b[k]].sum():
+                a[k], b[k] = a[k][:0], b[k][:0]
+        return a, b
+
+    def align(self, chunk: int, ids: list, texts: list[str | None]) -> pa.RecordBatch:
+        """A row for each text, and one with the different pairs of ids and in how many texts each is linked."""
+        a, b = self.tokens(texts)
+        n_a, n_b = np.array([len(t) for t in a]), np.array([len(t) for t in b])
+        a_ids, b_ids = np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
+        a_ends, b_ends = (np.cumsum(sizes, dtype=np.int32) for sizes in (self.a_sizes[a_ids], self.b_sizes[b_ids]))
+        if not len(a_ids):
+            a_token = b_token = last = np.empty(0, dtype=np.int64)
+        elif len(a_ids) <= len(b_ids):
+            a_token, b_token, last = overlaps(a_ends, b_ends)
+        else:
+            b_token, a_token, last = overlaps(b_ends, a_ends)
+        text = np.repeat(np.arange(len(texts)), n_a)
+        a_last, b_last = a_token[last], b_token[last]
+        groups = group_texts(a_ids, b_ids, a_last, b_last, np.cumsum(n_a + n_b))
+        # the text, its A id and its B id in one number
+        links = np.sort((text[a_token] * len(self.a_sizes) + a_ids[a_token]) * len(self.b_sizes) + b_ids[b_token])
+        starts = np.flatnonzero(np.diff(links, prepend=-1))
+        times = np.diff(starts, append=len(links))
+        owner, keys = np.divmod(links[starts], len(self.a_sizes) * len(self.b_sizes))
+        pairs, linked, held = np.unique(keys, return_inverse=True, return_counts=True)
+        a_id, b_id = np.divmod(pairs, len(self.b_sizes))
+
+        own = np.bincount(owner, minlength=len(texts))
+        n = [n_a, n_b, np.bincount(text[a_last], minlength=len(texts)), np.bincount(text[a_token], minlength=len(texts))]
+        none = [0] * len(texts)
+        columns = [pa.array([chunk] * (len(texts) + 1), pa.int64()), pa.array([*ids, None], pa.int64()),
+                   *[pa.array([*c.tolist(), None], pa.int64()) for c in n], pa.array([*groups, None], pa.string()),
+                   _lists(linked, [*own, 0], pa.int32()), _lists(times, [*own, 0], pa.int32()),
+                   _lists(a_id << 32 | b_id, [*none, len(pairs)], pa.int64()), _lists(held, [*none, len(pairs)], pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in ALIGNED.split(", ")])
 
 
 def _aligned(ranks, model):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(ranks.value, model.value)
-        chunk, size, found = TaskContext.get().partitionId() << 33, 0, []
-
-        def documents(ids: list, texts: list) -> pa.RecordBatch:
-            lists, *pairs = aligner.align(texts)
-            found.append(pairs)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(ids), pa.int64()), pa.array(ids, pa.int64()), *[_lists(*own) for own in lists],
-                 pa.nulls(len(ids), pa.list_(pa.int64())), pa.nulls(len(ids), pa.list_(pa.int32()))], names=names)
-
-        def request() -> pa.RecordBatch:
-            """The different pairs of a finished chunk, as a row of its own."""
-            pairs, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-            held = np.bincount(at, weights=np.concatenate([h for _, h in found]), minlength=len(pairs)).astype(np.int64)
-            ends = np.array([0, len(pairs)])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int64()), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.list_(pa.int32())) for _ in LISTS],
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs)), _lists(held, ends)], names=names)
-
-        names = ["chunk", "doc_id", *LISTS, "pairs", "held"]
+        aligner, chunk = _Aligner(ranks.value, model.value), TaskContext.get().partitionId() << 33
         for batch in batches:
-            ids, texts, waiting = [], [], 0
+            ids, texts, size = [], [], 0
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids.append(doc.as_py())
                 texts.append(text.as_py())
-                waiting += len(texts[-1] or "")
-                if waiting >= PART:
-                    yield documents(ids, texts)
-                    size, ids, texts, waiting = size + waiting, [], [], 0
-                    if size >= CHUNK:
-                        yield request()
-                        chunk, size, found = chunk + 1, 0, []
+                size += len(texts[-1] or "")
+                if size >= CHUNK:
+                    yield aligner.align(chunk, ids, texts)
+                    chunk, ids, texts, size = chunk + 1, [], [], 0
             if ids:
-                yield documents(ids, texts)
-                size += waiting
-        if found:
-            yield request()
+                yield aligner.align(chunk, ids, texts)
+                chunk += 1
     return aligned
 
 
-def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column and the bounds of its rows."""
-    column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), _bounds(column.value_lengths().to_numpy(zero_copy_only=False))
+def _supported(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """Adds up the counts of each document's pairs in one chunk."""
+    count, best = (np.zeros(len(known) + 1, dtype=np.int64) for _ in range(2))
+    place = known["place"].to_numpy()
+    count[place], best[place] = known["documents"].to_numpy(), known["best"].to_numpy()
+    linked, times = (docs[name].combine_chunks() for name in ("linked", "times"))
+    owner = np.repeat(np.arange(len(docs)), linked.value_lengths().to_numpy())
+    linked, times = linked.flatten().to_numpy(), times.flatten().to_numpy()
+    sums = [np.bincount(owner, weights=times * value, minlength=len(docs)).astype(np.int64)
+            for value in ((count == best)[linked], count[linked])]
+    return docs.drop_columns(["chunk", "linked", "times"]).append_column("n_best", pa.array(sums[0])).append_column("count_sum", pa.array(sums[1]))
 
 
-def group_texts(a_ids, b_ids, a_last, b_last, a_at, b_at) -> list[str]:
-    """The ids of each text by group, like ``a1,a2|b1;a3|b2,b3``.
-
-    ``a_last`` and ``b_last`` are the places of the last token of each group.
-    """
-    def marked(ids, last, inner, end):
-        top = int(ids.max(initial=0)) + 1
-        table = np.array([f"{i}{mark}" for mark in (inner, end) for i in range(top)], dtype=object)
-        closing = np.zeros(len(ids), dtype=np.int64)
-        closing[last] = top
-        return table[ids + closing]
-
-    a_group, b_group = (np.searchsorted(last, np.arange(len(ids))) for last, ids in ((a_last, a_ids), (b_last, b_ids)))
-    tokens = np.empty(len(a_ids) + len(b_ids), dtype=object)
-    tokens[np.arange(len(a_ids)) + np.concatenate([[0], b_last + 1])[a_group]] = marked(a_ids, a_last, ",", "|")
-    tokens[np.arange(len(b_ids)) + (a_last + 1)[b_group]] = marked(b_ids, b_last, ",", ";")
-    at = (a_at + b_at).tolist()
-    return ["".join(tokens[start:end].tolist())[:-1] for start, end in zip(at, at[1:])]
-
-
-def _counted(docs: pa.Table, known: pa.Table) -> pa.Table:
-    """Links, groups and pair counts of the documents of one chunk."""
-    (a_ids, a_at), (b_ids, b_at), (first, _), (last, _) = (_flat(docs[name]) for name in LISTS)
-    text = np.repeat(np.arange(len(docs)), np.diff(a_at))
-    b_token, a_token = ramps(first + b_at[text], last + b_at[text])
-    pairs, count, best = (known[name].to_numpy() for name in ("pair", "documents", "best"))
-    order = np.argsort(pairs)
-    at = order[np.searchsorted(pairs, a_ids[a_token] << 32 | b_ids[b_token], sorter=order)]
-    links = text[a_token]
-    ends = np.flatnonzero(np.append((first[1:] > last[:-1]) | (np.diff(text) > 0), True)[:len(a_ids)])
-    totals = [np.diff(a_at), np.diff(b_at), np.bincount(text[ends], minlength=len(docs)), np.bincount(links, minlength=len(docs)),
-              np.bincount(links, weights=count[at] == best[at], minlength=len(docs)), np.bincount(links, weights=count[at], minlength=len(docs))]
-    groups = group_texts(a_ids, b_ids, ends, (last + b_at[text])[ends], a_at, b_at)
-    names = [field.split()[0] for field in COUNTED.split(", ")]
-    return pa.Table.from_arrays([docs["doc_id"].combine_chunks(), *[pa.array(t.astype(np.int64)) for t in totals], pa.array(groups, pa.string())], names=names)
-
-
-def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, groups: Column | None = None) -> DataFrame:
     """The aligned tokens of each row of ``docs`` (``doc_id, text``).
 
     Tokenizer A is given by its rank file and reads the text with a blank in front, B by its
     SentencePiece model, which adds that blank itself. Returns ``doc_id``, the number of tokens
     ``n_a, n_b``, of groups ``n_groups`` and of overlapping token pairs ``n_links``; ``groups``, the ids
-    of each group, like ``a1,a2|b1;a3|b2,b3``; ``count_sum``, over the links the number of documents
-    in which the two ids are linked; and ``n_best``, the links for which no other B id has a higher
-    number with the same A id.
+    of each group, like ``a1,a2|b1;a3|b2,b3``; ``n_best``, the links for which no other B id is linked
+    with the A id in more documents; and ``count_sum``, over the links the number of documents in which
+    the two ids are linked. An expression of the column ``groups``, such as a hash, can take its place.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(ranks), context.broadcast(model)
-    stored = cut_lineage(docs.select("doc_id", "text").mapInArrow(_aligned(*shared), ALIGNED))
-    asked = (stored.where("pairs IS NOT NULL").select("chunk", F.explode(F.arrays_zip("pairs", "held")).alias("own"))
-             .select("chunk", F.col("own.pairs").alias("pair"), F.col("own.held").alias("held")))
+    found = docs.select("doc_id", "text").mapInArrow(_aligned(*shared), ALIGNED)
+    stored = cut_lineage(found if groups is None else found.withColumn("groups", groups))
+    asked = (stored.where("n_a IS NULL").select(F.col("chunk").alias("asking"), F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "own"))
+             .select("asking", "place", F.col("own.pairs").alias("pair"), F.col("own.held").alias("held")))
     counts = cut_lineage(asked.groupBy("pair").agg(F.sum("held").alias("documents")))
     # one row for each id of the vocabulary at most
     best = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("documents").alias("best"))
-    known = asked.select(F.col("chunk").alias("asking"), "pair").join(
+    known = asked.drop("held").join(
         counts.join(F.broadcast(best), F.shiftright("pair", 32) == F.col("a")).select("pair", "documents", "best"), "pair")
-    rows = stored.where("pairs IS NULL").select("chunk", "doc_id", *LISTS)
-    return rows.groupBy("chunk").cogroup(known.groupBy("asking")).applyInArrow(_counted, COUNTED)
+    rows = stored.where("n_a IS NOT NULL").select("chunk", "doc_id", *COUNTS, "groups", "linked", "times")
+    kept = rows.drop("chunk", "linked", "times").schema
+    return rows.groupBy("chunk").cogroup(known.groupBy("asking")).applyInArrow(
+        _supported, kept.add("n_best", "long").add("count_sum", "long"))

@@ -98,8 +98,9 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how common their pairs are."""
-    found = alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_ranks(), piece_model_file())
-    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    hashed = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_ranks(), piece_model_file(), hashed)
+    return found.withColumnRenamed("groups", "groups_sha256")
 
 
 def repetition_summary(docs: DataFrame) -> DataFrame:

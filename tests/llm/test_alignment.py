@@ -51,13 +51,12 @@ def expected(texts, spans):
         cuts = sorted({e for *_, e in a} & {e for *_, e in b})
         groups = [(",".join(str(i) for i, _, e in a if lo < e <= hi), ",".join(str(i) for i, _, e in b if lo < e <= hi))
                   for lo, hi in zip([0, *cuts], cuts)]
-        yield (len(a), len(b), len(groups), len(own), sum(count[p] == best[p[0]] for p in own), sum(count[p] for p in own),
-               ";".join(map("|".join, groups)))
+        yield (len(a), len(b), len(groups), len(own), ";".join(map("|".join, groups)),
+               sum(count[p] == best[p[0]] for p in own), sum(count[p] for p in own))
 
 
 def test_links_and_counts(spark, spans, monkeypatch):
     monkeypatch.setattr(alignment, "CHUNK", 300)
-    monkeypatch.setattr(alignment, "PART", 60)
     rng = random.Random(7)
     parts = ["the ", "nation", "Straße", " ", "   ", "\n", "日本", "\U0001F600", "123", "<|endoftext|>", "unbelievable", "x=1;", "\x00", "▁"]
     texts = ["".join(rng.choices(parts, cum_weights=[*range(10, 140, 10), 131], k=rng.randrange(1, 25))) for _ in range(120)]
@@ -74,11 +73,9 @@ def test_gallop_finds_the_first_place_that_is_no_less():
     rng = np.random.default_rng(8)
     for _ in range(200):
         table = np.sort(rng.integers(0, 50, rng.integers(1, 60)))
-        low = rng.integers(0, len(table), 20)
-        high = np.minimum(low + rng.integers(0, 60, 20), len(table))
-        values = rng.integers(-2, 55, 20)
-        want = [a + np.searchsorted(table[a:b], v) for v, a, b in zip(values, low, high)]
-        assert alignment.gallop(values, table, low, high).tolist() == want
+        low, values = rng.integers(0, len(table) + 1, 20), rng.integers(-2, 55, 20)
+        want = [a + np.searchsorted(table[a:], v) for v, a in zip(values, low)]
+        assert alignment.gallop(values, table, low).tolist() == want
 
 
 def test_stored_documents(spark, spans, sf_small):
