@@ -30,7 +30,8 @@ from pyspark.sql.functions import arrow_udf
 BLANK = "▁"  # how pieces write a blank
 LONG = 256
 # Different words that a task remembers with their ids before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+PART = 3_000_000
 NO_PIECE = np.int64(1) << np.int64(30)  # the rank of a pair that forms no piece
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -171,7 +172,17 @@ class PieceModel:
         return [merged[a:b].tobytes() for a, b in zip([0, *bounds[:-1].tolist()], bounds.tolist())]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text."""
+        """The ids of each text; the words of ``PART`` characters are in memory at a time."""
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= PART:
+                found += self._encode_texts(waiting)
+                waiting, size = [], 0
+        return found + self._encode_texts(waiting)
+
+    def _encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [WORD.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
