@@ -23,6 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
@@ -31,6 +32,7 @@ BLANK = "▁"  # how pieces write a blank
 LONG = 256
 # Different words that a task remembers with their ids before it starts afresh.
 REMEMBERED = 300_000
+# Bytes of text, or ids, that a task turns at a time.
 PART = 3_000_000
 NO_PIECE = np.int64(1) << np.int64(30)  # the rank of a pair that forms no piece
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -172,17 +174,7 @@ class PieceModel:
         return [merged[a:b].tobytes() for a, b in zip([0, *bounds[:-1].tolist()], bounds.tolist())]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; the words of ``PART`` characters are in memory at a time."""
-        found, waiting, size = [], [], 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text or "")
-            if size >= PART:
-                found += self._encode_texts(waiting)
-                waiting, size = [], 0
-        return found + self._encode_texts(waiting)
-
-    def _encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
         split = [WORD.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
@@ -206,6 +198,14 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+def _parts(column: pa.Array, lengths: pa.Array) -> Iterator[pa.Array]:
+    """Successive slices of a column, whose values have the given lengths."""
+    part = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False)) // PART
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        yield column.slice(start, end - start)
+
+
 def piece_codec(spark: SparkSession, model: bytes) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
     """Column functions that turn texts into arrays of ids, and such arrays into texts.
 
@@ -215,14 +215,17 @@ def piece_codec(spark: SparkSession, model: bytes) -> tuple[Callable[[Column | s
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            ids = piece_model(shared.value).encode(texts.to_pylist())
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *ids]), pa.int32()))
+        for batch in batches:
+            for texts in _parts(batch, pc.binary_length(batch)):
+                ids = piece_model(shared.value).encode(texts.to_pylist())
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()))
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            yield pa.array([piece_model(shared.value).decode(i.values.to_numpy().tolist() if i.is_valid else None) for i in ids], pa.string())
+        for batch in batches:
+            for lists in _parts(batch, pc.list_value_length(batch)):
+                ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+                yield pa.array([piece_model(shared.value).decode(own.tolist()) for own in np.split(ids, ends[:-1])], pa.string())
 
     return encode, decode
