@@ -89,11 +89,11 @@ def piece_model_file(folder: str | None = None, name: str = "piece_bpe_32k.model
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number and a hash of its piece ids, and a hash of the text they decode to."""
-    encode, decode = pieces.piece_codec(spark, piece_model_file())
-    ids = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    codec = pieces.PieceCodec(spark, piece_model_file())
+    found = read_table(spark, folder, "documents").select("doc_id", codec.round_trip("text").alias("own"))
+    return found.select("doc_id", F.size("own.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("own.ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("own.text", 256).alias("decoded_sha256"))
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

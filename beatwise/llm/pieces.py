@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import groupby
@@ -25,13 +25,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
 BLANK = "▁"  # how pieces write a blank
 LONG = 256
 # Different words that a task remembers with their ids before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Bytes of text, or ids, that a task turns at a time.
 PART = 3_000_000
 NO_PIECE = np.int64(1) << np.int64(30)  # the rank of a pair that forms no piece
@@ -206,26 +206,44 @@ def _parts(column: pa.Array, lengths: pa.Array) -> Iterator[pa.Array]:
         yield column.slice(start, end - start)
 
 
-def piece_codec(spark: SparkSession, model: bytes) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
-    """Column functions that turn texts into arrays of ids, and such arrays into texts.
+def _encoded(model: PieceModel, texts: pa.Array) -> tuple[list[np.ndarray], pa.ListArray]:
+    ids = model.encode(texts.to_pylist())
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return ids, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()))
 
-    ``model`` is the content of a model file.
+
+def _decoded(model: PieceModel, ids: list[np.ndarray]) -> pa.Array:
+    return pa.array([model.decode(own.tolist()) for own in ids], pa.string())
+
+
+class PieceCodec:
+    """Column functions over the content of a model file.
+
+    ``encode`` turns texts into arrays of ids, ``decode`` turns such arrays into texts, and ``round_trip``
+    gives both the ``ids`` of a text and the ``text`` they decode to, in one pass over the data.
     """
-    shared = spark.sparkContext.broadcast(model)
-
-    @arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in _parts(batch, pc.binary_length(batch)):
-                ids = piece_model(shared.value).encode(texts.to_pylist())
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()))
-
-    @arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for lists in _parts(batch, pc.list_value_length(batch)):
-                ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-                yield pa.array([piece_model(shared.value).decode(own.tolist()) for own in np.split(ids, ends[:-1])], pa.string())
-
-    return encode, decode
+
+    def __init__(self, spark: SparkSession, model: bytes):
+        shared = spark.sparkContext.broadcast(model)
+
+        @arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for texts in _parts(batch, pc.binary_length(batch)):
+                    yield _encoded(piece_model(shared.value), texts)[1]
+
+        @arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for lists in _parts(batch, pc.list_value_length(batch)):
+                    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+                    yield _decoded(piece_model(shared.value), np.split(lists.flatten().to_numpy(), ends[:-1]))
+
+        @arrow_udf("struct<ids: array<int>, text: string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for texts in _parts(batch, pc.binary_length(batch)):
+                    ids, lists = _encoded(piece_model(shared.value), texts)
+                    yield pa.StructArray.from_arrays([lists, _decoded(piece_model(shared.value), ids)], names=["ids", "text"])
+
+        self.encode, self.decode, self.round_trip = encode, decode, round_trip

@@ -54,12 +54,12 @@ def test_words_are_forgotten_but_not_changed(model, library, monkeypatch):
 def test_columns(spark, model, library):
     rows = [(1, None), (2, ""), (2, ""), (3, " a  b "), (None, "zebra é"), (4, "long words " * 20_000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string")
-    encode, decode = pieces.piece_codec(spark, model)
-    found = docs.select("doc_id", "text", encode("text").alias("own")).select("*", decode("own").alias("back")).collect()
+    codec = pieces.PieceCodec(spark, model)
+    found = docs.select("doc_id", "text", codec.encode("text").alias("own")).select("*", codec.decode("own").alias("back")).collect()
     assert [(r["doc_id"], r["text"]) for r in found] == rows
     assert all(r["own"] == library.encode(r["text"] or "") and r["back"] == (r["text"] or "") for r in found)
-    assert docs.limit(0).select(encode("text")).count() == 0
-    assert spark.sql("SELECT CAST(NULL AS array<int>) AS ids").select(decode("ids")).first()[0] == ""
+    assert docs.limit(0).select(codec.encode("text")).count() == 0
+    assert spark.sql("SELECT CAST(NULL AS array<int>) AS ids").select(codec.decode("ids")).first()[0] == ""
 
 
 def test_stored_documents(spark, library, sf_small, odd_dir):
