@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwise.plans import (closure, codes, demographics, groups, income, models, quality,
-                            revisions, sampling, spatial, temporal, victims, weapons)
+from beatwise.plans import (closure, codes, demographics, groups, history, income, models, quality,
+                            repeats, revisions, sampling, spatial, temporal, victims, weapons)
 from beatwise.session import fresh_output_path
 from beatwise.sources.export import export_partitioned, partition_counts, with_report_year
 from beatwise.sources import tables as t
@@ -414,3 +414,43 @@ def stream_apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     start_apply_revisions(stream, table, f"{root}/checkpoint").awaitTermination()
     return read_current_table(spark, table).select("incident_id", "status_code", "status",
                                                    "victim_age", "extracted_at", "source")
+
+
+def report_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every report from the weekly extracts, with the period in which it held."""
+    return history.report_version_history(t.revisions(spark, folder))
+
+
+def open_case_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and closed reports per division at the end of each month, as known by then."""
+    return history.open_case_backlog(t.revisions(spark, folder), t.stations(spark, folder))
+
+
+def open_case_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of reports still open after each number of weeks, per division."""
+    return history.open_case_survival(t.revisions(spark, folder), t.stations(spark, folder))
+
+
+def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division, burglaries that another one follows within 500 metres and a month."""
+    return repeats.near_repeat_burglaries(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def repaired_mo_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code tokens that lost leading zeros, matched back to the code book."""
+    return codes.repaired_mo_codes(t.incidents(spark, folder), t.code_lines(spark, folder))
+
+
+def weapon_pattern_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-book entries on which the usual and the whole-word weapon pattern disagree."""
+    return weapons.weapon_pattern_review(t.code_lines(spark, folder), t.incidents(spark, folder))
+
+
+def offense_adjusted_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed cases per division and year against what city-wide rates of the same offenses would give."""
+    return closure.offense_adjusted_closure(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def fill_missing_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports without a position, with the mean position of reports at the same address."""
+    return spatial.fill_missing_positions(t.incidents(spark, folder))

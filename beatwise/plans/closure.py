@@ -12,10 +12,11 @@ needs no shuffle, and each rate is a two-phase aggregate whose shuffle carries o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.dates import year_of
+from beatwise.functions.numbers import ratio
 from beatwise.functions.status import closed_flag, status_class
 from beatwise.operators.aggregates import rate_by, rate_pct
 from beatwise.operators.joins import join_dimension
@@ -120,14 +121,31 @@ def closure_rate_by_offense(incidents: DataFrame) -> DataFrame:
 
 
 def closure_rate_by_weapon(incidents: DataFrame) -> DataFrame:
-    """Per weapon code (NULL its own group), with the smallest non-null weapon text."""
+    """Per weapon code, with its smallest non-null weapon text, and for reports without a code."""
     rows = incidents.select("weapon_code", "weapon", closed_flag("status").alias("closed"))
     return (rows.groupBy("weapon_code")
-            .agg(F.min("weapon").alias("weapon"), F.count(F.lit(1)).alias("reports"),
+            .agg(F.when(F.col("weapon_code").isNotNull(), F.min("weapon")).alias("weapon"), F.count(F.lit(1)).alias("reports"),
                  F.sum("closed").cast("long").alias("closed"))
             .withColumn("closed_rate_pct", rate_pct(F.col("closed"), F.col("reports"))))
 
 
+def offense_adjusted_closure(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Closed cases per division and year against what city-wide rates of the same offenses would give.
+
+    The expected number adds up, over the division's reports, the share of closed cases of that offense
+    in that year over all divisions. Rates come from a window over counts, which hold at most one row for
+    each division, year and offense.
+    """
+    rows = incidents.select("area_id", "offense_code", year_of("reported_at").alias("year"), closed_flag("status").alias("closed"))
+    counts = (join_dimension(rows, stations.select("area_id", "division"), "area_id").groupBy("year", "offense_code", "division")
+              .agg(F.count("*").alias("reports"), F.sum("closed").cast("long").alias("closed")))
+    city = Window.partitionBy("year", "offense_code")
+    rate = F.sum("closed").over(city) / F.sum("reports").over(city)
+    return (counts.withColumn("expected", F.col("reports") * rate).groupBy("year", "division")
+            .agg(F.sum("reports").alias("reports"), F.sum("closed").alias("closed"), F.sum("expected").alias("expected_closed"))
+            .withColumn("ratio", ratio(F.col("closed"), F.col("expected_closed"))))
+
+
 def status_mix_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Open, cleared and unknown counts per division from the status codes."""
     rows = incidents.select("area_id", status_class("status_code").alias("cls"))
@@ -194,7 +212,7 @@ FROM incident_reports GROUP BY offense_code
 """
 
 CLOSURE_RATE_BY_WEAPON_SQL = f"""
-SELECT weapon_code, min(weapon) AS weapon, CAST(count(*) AS BIGINT) AS reports,
+SELECT weapon_code, CASE WHEN weapon_code IS NOT NULL THEN min(weapon) END AS weapon, CAST(count(*) AS BIGINT) AS reports,
        CAST(sum({_sql.closed()}) AS BIGINT) AS closed,
        CAST(sum({_sql.closed()}) AS DOUBLE) / count(*) * 100.0 AS closed_rate_pct
 FROM incident_reports GROUP BY weapon_code
@@ -219,3 +237,13 @@ SELECT s.division, {_sql.band_category('i.victim_age')} AS age_group_description
 FROM incident_reports i JOIN police_stations s ON i.area_id = s.area_id
 GROUP BY 1, 2
 """
+
+OFFENSE_ADJUSTED_CLOSURE_SQL = f"""
+WITH rows AS (SELECT {_sql.strict_year('reported_at')} AS year, division, offense_code, {_sql.closed()} AS closed
+              FROM incident_reports JOIN police_stations USING (area_id)),
+city AS (SELECT year, offense_code, avg(closed) AS rate FROM rows GROUP BY ALL)
+SELECT r.year, r.division, count(*) AS reports, CAST(sum(r.closed) AS BIGINT) AS closed, sum(c.rate) AS expected_closed,
+       sum(r.closed) / nullif(sum(c.rate), 0) AS ratio
+FROM rows r JOIN city c ON r.year IS NOT DISTINCT FROM c.year AND r.offense_code IS NOT DISTINCT FROM c.offense_code
+GROUP BY r.year, r.division
+"""

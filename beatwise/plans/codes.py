@@ -7,7 +7,7 @@ check; token tables grow with the incident data and are aggregated with partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions.text import book_code
@@ -48,6 +48,23 @@ def unknown_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
     return rows_and_distinct(unknown, "code", "incident_id", rows="occurrences")
 
 
+def number_key(code) -> Column:
+    """A code of digits as a whole number of any length, written without leading zeros; else NULL."""
+    return F.when(F.col(code).rlike(r"^[0-9]+\z"), F.regexp_replace(code, "^0+(?=[0-9])", ""))
+
+
+def repaired_mo_codes(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
+    """Tokens that no code-book line defines as text, but as a number, with the codes they stand for.
+
+    Tokens are counted before they are matched, so each different one is compared once.
+    """
+    book = code_lines.select(book_code("value").alias("code")).distinct()
+    counted = rows_and_distinct(tokens(incidents), "code", "incident_id", rows="occurrences").withColumnRenamed("code", "token")
+    undefined = join_dimension(counted, book, F.col("token") == F.col("code"), "left_anti")
+    return (join_dimension(undefined.withColumn("_number", number_key("token")), book.withColumn("_number", number_key("code")), "_number")
+            .select("token", "code", "occurrences", "reports"))
+
+
 def code_book_conflicts(code_lines: DataFrame) -> DataFrame:
     """Codes listed on two or more lines, with their distinct trimmed descriptions."""
     book = code_lines.select(
@@ -181,3 +198,12 @@ p AS (SELECT a.code AS code_a, b.code AS code_b, CAST(count(*) AS BIGINT) AS rep
 r AS (SELECT *, CAST(dense_rank() OVER (ORDER BY reports DESC) AS INTEGER) AS rank FROM p)
 SELECT * FROM r WHERE rank <= 50
 """
+
+REPAIRED_MO_CODES_SQL = f"""
+WITH tokens AS (SELECT incident_id, unnest(string_split(codes, ' ')) AS token FROM incident_reports),
+book AS (SELECT DISTINCT {_sql.book_code()} AS code FROM mo_code_lines)
+SELECT token, code, count(*) AS occurrences, count(DISTINCT incident_id) AS reports
+FROM tokens JOIN book ON regexp_full_match(token, '[0-9]+') AND regexp_full_match(code, '[0-9]+')
+  AND lpad(token, 200, '0') = lpad(code, 200, '0')
+WHERE token NOT IN (SELECT code FROM book) GROUP BY token, code
+"""

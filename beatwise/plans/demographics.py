@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwise.functions.text import strip_white
 from beatwise.operators.joins import join_dimension
 from beatwise.operators.quantiles import exact_quantiles
 from beatwise.operators.ranking import top_n_with_ties
@@ -15,7 +16,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def _code_or_unknown(c: str):
-    v = F.upper(F.trim(F.col(c)))
+    v = F.upper(strip_white(c))
     return F.when(v.isNull() | (v == "") | (v == "-"), F.lit("UNKNOWN")).otherwise(v)
 
 
@@ -92,7 +93,7 @@ def premise_weapon_counts(incidents: DataFrame) -> DataFrame:
 _DIV_ROWS = "FROM incident_reports i JOIN police_stations s ON i.area_id = s.area_id"
 
 VICTIM_DEMOGRAPHICS_SQL = f"""
-WITH r AS (SELECT s.division, upper(trim(i.victim_sex)) AS sx, upper(trim(i.victim_descent)) AS ds {_DIV_ROWS})
+WITH r AS (SELECT s.division, upper(regexp_replace(i.victim_sex, '^\\s+|\\s+$', '', 'g')) AS sx, upper(regexp_replace(i.victim_descent, '^\\s+|\\s+$', '', 'g')) AS ds {_DIV_ROWS})
 SELECT division,
   CASE WHEN sx IS NULL OR sx IN ('', '-') THEN 'UNKNOWN' ELSE sx END AS victim_sex,
   CASE WHEN ds IS NULL OR ds IN ('', '-') THEN 'UNKNOWN' ELSE ds END AS victim_descent,

@@ -57,11 +57,13 @@ def profile_columns(df: DataFrame) -> DataFrame:
         for f in df.schema.fields]))
     values = (df.select(pairs.alias("p")).select("p.*")
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    return (values.groupBy("column_name")
-            .agg(F.sum("n").cast("long").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                 .cast("long").alias("nulls"),
-                 F.count("value").alias("distinct_values")))
+    counts = (values.groupBy("column_name")
+              .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                   F.count("value").alias("distinct_values")))
+    # an empty table has no values, but all its columns
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(name) for name in df.columns])).alias("column_name"))
+    return names.join(counts, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "distinct_values")])
 
 
 def profile_incident_columns(incidents: DataFrame) -> DataFrame:

@@ -53,6 +53,22 @@ def report_hot_locations(incidents: DataFrame, n: int = 20) -> DataFrame:
         "location", "reports", F.col("rank").cast("int"))
 
 
+def fill_missing_positions(incidents: DataFrame) -> DataFrame:
+    """Rows without a position, with the mean position of located rows at the same address.
+
+    An address is an area and a street location, whatever its blanks and case; an empty location
+    matches nothing. Donors are added up per address first and stored, so the planner can still split
+    the rows of a busy address between tasks.
+    """
+    street = F.lower(F.trim(F.regexp_replace("location", r"[ \t\r\n]+", " ")))
+    rows = incidents.select("incident_id", "area_id", "location", "lat", "lon", F.when(street != "", street).alias("_street"),
+                            F.coalesce((F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False)).alias("_located"))
+    donors = cut_lineage(rows.where("_located AND _street IS NOT NULL").groupBy("area_id", "_street")
+                         .agg(F.count("*").alias("donors"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")))
+    return (rows.where("NOT _located").drop("lat", "lon").join(donors, ["area_id", "_street"], "left")
+            .select("incident_id", "area_id", "location", F.coalesce("donors", F.lit(0)).alias("donors"), "lat", "lon"))
+
+
 def _station_rows(stations: DataFrame, max_rows: int = MAX_STATION_COLUMNS):
     """The stations as Python rows ``(area_id, division, lon, lat)``, smallest area first; None
     when there are more than ``max_rows``, which call for a search by grid cells instead."""
@@ -135,6 +151,9 @@ def nearest_station(incidents: DataFrame, stations: DataFrame,
     if rows is None:
         return (points.join(nearest_by_grid(points, stations), ["lat", "lon"])
                 .select("incident_id", "lat", "lon", "nearest_area_id", "nearest_division", "distance"))
+    if not rows:
+        return points.select("incident_id", "lat", "lon", F.lit(None).cast("int").alias("nearest_area_id"),
+                             F.lit(None).cast("string").alias("nearest_division"), F.lit(None).cast("double").alias("distance")).limit(0)
     names = [f"_d{i}" for i in range(len(rows))]
     with_d = points.select("incident_id", "lat", "lon", *[
         d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
@@ -164,7 +183,7 @@ def incidents_nearer_other_station(incidents: DataFrame, stations: DataFrame,
         with_d = points.select("area_id", "division", "lat", "lon", "station_lon", "station_lat", *[
             d.alias(n) for d, n in zip(_distance_columns(rows, F.col("lon"), F.col("lat")), names)])
         others = [F.when(F.col("area_id") != F.lit(r[0]), F.col(n)) for r, n in zip(rows, names)]
-        nearest_other = F.least(*others) if len(others) > 1 else others[0]
+        nearest_other = F.least(F.lit(None), F.lit(None), *others).cast("double")
     flagged = with_d.select("division",
                             F.coalesce(nearest_other < own, F.lit(False)).alias("elsewhere"))
     return (flagged.groupBy("division")
@@ -259,3 +278,12 @@ WITH p AS (SELECT s.division, 2 * 6371.0088 * asin(least(1.0, sqrt(
 SELECT division, CAST(count(*) AS BIGINT) AS located, avg(km) AS avg_km, max(km) AS max_km
 FROM p GROUP BY division
 """
+
+FILL_MISSING_POSITIONS_SQL = r"""
+WITH rows AS (SELECT *, lower(trim(regexp_replace(location, '[ \t\r\n]+', ' ', 'g'))) AS street,
+                     coalesce(lat <> 0 AND lon <> 0, false) AS located FROM incident_reports)
+SELECT r.incident_id, r.area_id, r.location, count(d.lat) AS donors, avg(d.lat) AS lat, avg(d.lon) AS lon
+FROM (SELECT *, row_number() OVER () AS n FROM rows WHERE NOT located) r
+LEFT JOIN rows d ON d.located AND d.area_id = r.area_id AND d.street = r.street AND r.street <> ''
+GROUP BY r.n, r.incident_id, r.area_id, r.location
+"""

@@ -16,18 +16,28 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import year_of
 from beatwise.functions.geo import planar_distance
+from beatwise.operators.filters import filter_regex
 from beatwise.operators.joins import join_dimension
-from beatwise.operators.tokens import code_matches, matching_codes, parse_code_book
+from beatwise.operators.tokens import code_matches, explode_codes, matching_codes, parse_code_book
 from beatwise.plans import _sql
 
 # Description words that mark a code as weapon-related, matched case-sensitively.
 WEAPON_WORDS = ["gun", "Gun", "weapon", "Weapon"]
+# The same words as a pattern, and a pattern for whole words in any case.
+USUAL_PATTERN = "gun|weapon|Gun|Weapon"
+WHOLE_WORD_PATTERN = "(?i)(^|[^a-z])((hand|shot)?guns?|weapons?)([^a-z]|$)"
 # Codes tested within a row; more of them are joined.
 MAX_LISTED_CODES = 2000
 
 
 def weapon_codes(code_lines: DataFrame, words=WEAPON_WORDS) -> DataFrame:
-    """Distinct codes whose description contains one of ``words``."""
+    """Distinct codes whose description contains one of ``words``, or matches it if it is a pattern.
+
+    A pattern is one text: a regular expression that is searched anywhere in the description. All
+    functions here that take ``words`` accept either form.
+    """
+    if isinstance(words, str):
+        return filter_regex(parse_code_book(code_lines), "description", words).where("code <> ''").select("code").distinct()
     return matching_codes(parse_code_book(code_lines), words)
 
 
@@ -103,6 +113,18 @@ def weapon_incidents_by_year(incidents: DataFrame, code_lines: DataFrame, statio
             .agg(F.count_distinct("incident_id").alias("reports")))
 
 
+def weapon_pattern_review(code_lines: DataFrame, incidents: DataFrame, usual: str = USUAL_PATTERN,
+                          whole_word: str = WHOLE_WORD_PATTERN) -> DataFrame:
+    """Code-book entries on which two weapon patterns disagree, with the reports that carry each code."""
+    entries = (parse_code_book(code_lines).where("description IS NOT NULL").select("code", "description").distinct()
+               .select("*", F.col("description").rlike(usual).alias("usual"), F.col("description").rlike(whole_word).alias("whole_word"))
+               .where("usual <> whole_word"))
+    used = join_dimension(explode_codes(incidents).distinct(), entries.select("code").distinct(), "code", "left_semi")
+    counts = used.groupBy("code").agg(F.count("*").alias("reports"))
+    return entries.join(counts, "code", "left").select("code", "description", "usual", "whole_word",
+                                                       F.coalesce("reports", F.lit(0)).alias("reports"))
+
+
 def weapon_closure_rates(incidents: DataFrame, code_lines: DataFrame, stations: DataFrame,
                          words=WEAPON_WORDS) -> DataFrame:
     """Per division: rows with and without a weapon-related code, and the closed-case rate of
@@ -179,3 +201,13 @@ SELECT s.division,
 FROM f JOIN police_stations s ON f.area_id = s.area_id
 GROUP BY s.division
 """
+
+WEAPON_PATTERN_REVIEW_SQL = f"""
+WITH book AS (
+  SELECT DISTINCT {_sql.book_code()} AS code, {_sql.book_desc()} AS description FROM mo_code_lines WHERE contains(value, ' ')),
+judged AS (SELECT *, regexp_matches(description, '{USUAL_PATTERN}') AS usual,
+                  regexp_matches(description, '{WHOLE_WORD_PATTERN}') AS whole_word FROM book),
+tokens AS (SELECT incident_id, unnest(string_split(codes, ' ')) AS code FROM incident_reports)
+SELECT code, description, usual, whole_word, count(DISTINCT incident_id) AS reports
+FROM judged LEFT JOIN tokens USING (code) WHERE usual <> whole_word GROUP BY ALL
+"""

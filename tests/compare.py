@@ -46,7 +46,7 @@ def _key(row):
                  if not isinstance(x, (tuple, list)) else (False, "tuple", str(x)) for x in row)
 
 
-def normalise(rows, places=6):
+def normalise(rows, places=9):
     out = [tuple(_norm(v, places) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -55,7 +55,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, folder: str, sql: str, places: int = 6):
+def assert_same(df, folder: str, sql: str, places: int = 9):
     cols, got = spark_rows(df)
     ocols, want = oracle_rows(folder, sql)
     assert cols == ocols, (cols, ocols)

@@ -1,8 +1,8 @@
 """Pairs of (job, DuckDB statement) for every analysis whose result is fully determined."""
 
 from beatwise import jobs
-from beatwise.plans import (closure, codes, demographics, groups, income, quality, revisions,
-                            spatial, temporal, victims, weapons)
+from beatwise.plans import (closure, codes, demographics, groups, history, income, quality, repeats,
+                            revisions, spatial, temporal, victims, weapons)
 from beatwise.sources import export
 from beatwise.schemas import INCIDENT_FIELDS
 from beatwise.streaming import jobs as stream_jobs
@@ -63,6 +63,14 @@ CASES = {
     "current_closure_rates": (jobs.current_closure_rates, revisions.CURRENT_CLOSURE_RATES_SQL),
     "status_transitions": (jobs.status_transitions, revisions.STATUS_TRANSITIONS_SQL),
     "days_to_clearance": (jobs.days_to_clearance, revisions.DAYS_TO_CLEARANCE_SQL),
+    "report_version_history": (jobs.report_version_history, history.REPORT_VERSION_HISTORY_SQL),
+    "open_case_backlog": (jobs.open_case_backlog, history.OPEN_CASE_BACKLOG_SQL),
+    "open_case_survival": (jobs.open_case_survival, history.OPEN_CASE_SURVIVAL_SQL),
+    "near_repeat_burglaries": (jobs.near_repeat_burglaries, repeats.NEAR_REPEAT_BURGLARIES_SQL),
+    "repaired_mo_codes": (jobs.repaired_mo_codes, codes.REPAIRED_MO_CODES_SQL),
+    "weapon_pattern_review": (jobs.weapon_pattern_review, weapons.WEAPON_PATTERN_REVIEW_SQL),
+    "offense_adjusted_closure": (jobs.offense_adjusted_closure, closure.OFFENSE_ADJUSTED_CLOSURE_SQL),
+    "fill_missing_positions": (jobs.fill_missing_positions, spatial.FILL_MISSING_POSITIONS_SQL),
     "linked_incident_groups": (jobs.linked_incident_groups, groups.LINKED_INCIDENT_GROUPS_SQL),
     "partitioned_incident_export": (jobs.partitioned_incident_export, export.PARTITIONED_INCIDENT_EXPORT_SQL),
     "stream_division_counts": (jobs.stream_division_counts, stream_jobs.STREAM_DIVISION_COUNTS_SQL),
