@@ -1,6 +1,6 @@
 """File scans and writes: CSV, text and Parquet.
 
-CSV is read with a header. With a declared schema, columns are matched by position under the
+CSV is read with a header, and quotes inside quoted values are doubled. With a declared schema, columns are matched by position under the
 declared names and no inference pass runs; malformed fields become NULL (PERMISSIVE mode).
 Without one, types are inferred, which costs an extra pass over the files.
 """
@@ -26,7 +26,7 @@ def scan_csv(spark: SparkSession, path, schema: T.StructType | None = None,
     name the declared columns.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("nullValue", null_value)
+              .option("nullValue", null_value).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", not check_header)
@@ -42,6 +42,33 @@ def scan_csv_many(spark: SparkSession, paths: list[str], schema: T.StructType |
     return trim_column_names(df)
 
 
+def scan_csv_by_header(spark: SparkSession, paths: list[str], schema: T.StructType, names: dict[str, str] | None = None,
+                       null_value: str = "") -> DataFrame:
+    """Several CSV files as one table, with columns found by the header of the first.
+
+    ``names`` maps header names to declared ones; other names stand for themselves, and blanks around
+    a name don't matter. Columns that ``schema`` doesn't declare are dropped. A declared column that is
+    missing or named twice is an error. Later files follow the first by position. Records may span lines
+    and quotes inside values are doubled. Values that don't convert to the declared type give NULL. A
+    file is read by one task, so large extracts should come as several files.
+    """
+    def reader():
+        return (spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
+                .option("quote", '"').option("escape", '"').option("nullValue", null_value)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+    first = reader().option("header", False).csv(paths[0]).first()
+    header = [str(name or "").strip().lstrip("\ufeff") for name in first or ()]
+    found = [(names or {}).get(name, name) for name in header]
+    for problem, wrong in (("missing", [f.name for f in schema.fields if f.name not in found]),
+                           ("named twice", [f.name for f in schema.fields if found.count(f.name) > 1])):
+        if wrong:
+            raise ValueError(f"columns {problem} in {paths[0]}: {', '.join(wrong)}")
+    by_position = T.StructType([T.StructField(f"_{k}", T.StringType(), True) for k in range(len(header))])
+    rows = reader().schema(by_position).csv(list(paths))
+    return rows.select(*[rows[f"_{found.index(f.name)}"].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def trim_column_names(df: DataFrame) -> DataFrame:
     """Remove surrounding blanks from column names (headers such as ``AREA `` )."""
     renames = {c: c.strip() for c in df.columns if c != c.strip()}

@@ -1,7 +1,7 @@
 """One-time conversion of the raw source files into five Parquet tables.
 
 Sources: the incident reports as several CSV files (for example one per era) read as one table
-by column position, the station, income and census CSV files, and the code book as plain text.
+by the header names of the first, the station, income and census CSV files, and the code book as plain text.
 Nothing is cleaned or de-duplicated: every source line becomes one row. The code-book table keeps
 each whole line and adds its code (text before the first blank) and description (text after it,
 NULL when the line has no blank). Destinations must not exist yet.
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators.tokens import parse_code_book
-from beatwise.schemas import CENSUS_SCHEMA, INCIDENT_SCHEMA, INCOME_SCHEMA, STATION_SCHEMA
-from beatwise.sources.files import scan_csv, scan_csv_many, scan_text, write_parquet
+from beatwise.schemas import CENSUS_SCHEMA, INCIDENT_SCHEMA, INCOME_SCHEMA, RAW_INCIDENT_NAMES, STATION_SCHEMA
+from beatwise.sources.files import scan_csv, scan_csv_by_header, scan_text, write_parquet
 
 # Names of the five written tables, in the order they are written.
 INGEST_TABLES = ["incidents", "stations", "income", "census", "code_book"]
@@ -36,7 +36,7 @@ def read_sources(spark: SparkSession, sources: SourceFiles) -> dict[str, DataFra
     """The five tables as DataFrames, with declared column types."""
     nv = sources.null_value
     return {
-        "incidents": scan_csv_many(spark, sources.incident_csvs, INCIDENT_SCHEMA, nv),
+        "incidents": scan_csv_by_header(spark, sources.incident_csvs, INCIDENT_SCHEMA, RAW_INCIDENT_NAMES, nv),
         "stations": scan_csv(spark, sources.stations_csv, STATION_SCHEMA, nv),
         "income": scan_csv(spark, sources.income_csv, INCOME_SCHEMA, nv),
         "census": scan_csv(spark, sources.census_csv, CENSUS_SCHEMA, nv),
@@ -60,3 +60,12 @@ def ingest(spark: SparkSession, sources: SourceFiles, out_dir: str) -> DataFrame
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def load_incidents(spark: SparkSession, paths: list[str], out_path: str, null_value: str = "") -> DataFrame:
+    """Write the raw incident files as one typed table, with columns found by their header names.
+
+    Every record becomes one row. ``out_path`` must not exist. Returns the stored table.
+    """
+    write_parquet(scan_csv_by_header(spark, paths, INCIDENT_SCHEMA, RAW_INCIDENT_NAMES, null_value), out_path)
+    return spark.read.parquet(out_path)

@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from beatwise.__main__ import main
 from beatwise.plans import income, weapons
-from beatwise.schemas import INCIDENT_FIELDS
+from beatwise.schemas import INCIDENT_FIELDS, INCIDENT_SCHEMA, RAW_INCIDENT_NAMES
 from beatwise.sources import tables as t
 from beatwise.sources.export import export_partitioned, partition_counts, with_report_year
 from beatwise.sources.files import CSV_NULL, load_table, scan_parquet_glob, write_parquet
@@ -49,6 +50,51 @@ def test_ingest_round_trip(spark, scratch):
         ingest(spark, src, out)
 
 
+RAW = """LON,Crm Cd Desc,DR_NO,AREA ,extra,{rest}
+-118.25,"THEFT, ""PETTY""\nsecond line",0042,01,x,{values}
+,"  ",7,junk,x,{values}
+"""
+
+
+def raw_file(path, drop=()):
+    """A made-up raw file with its columns in another order, and a value that spans two lines."""
+    rest = [n for n in RAW_INCIDENT_NAMES if n not in ("LON", "Crm Cd Desc", "DR_NO", "AREA", *drop)]
+    with open(path, "w") as file:
+        file.write(RAW.format(rest=",".join(rest), values=",".join("007" if n == "Mocodes" else "" for n in rest)))
+
+
+def test_incidents_are_loaded_by_header(spark, scratch, capsys):
+    raw_file(f"{scratch}/a.csv")
+    with open(f"{scratch}/a.csv") as file, open(f"{scratch}/b.csv", "w") as other:
+        other.write("any,other,header\n" + "".join(file.readlines()[1:]))
+    args = ["load-incidents", f"{scratch}/table", f"{scratch}/a.csv", f"{scratch}/b.csv"]
+    assert main(args, spark) == 0
+    found = spark.read.parquet(f"{scratch}/table")
+    assert found.schema == INCIDENT_SCHEMA
+    rows = found.select("incident_id", "area_id", "offense", "codes", "status", "lon").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        2 * [(42, 1, 'THEFT, "PETTY"\nsecond line', "007", None, -118.25), (7, None, "  ", "007", None, None)], key=str)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        main(args, spark)
+    raw_file(f"{scratch}/short.csv", drop=["Mocodes", "LAT"])
+    assert main(["load-incidents", f"{scratch}/other", f"{scratch}/short.csv"], spark) == 2
+    assert "missing" in capsys.readouterr().err and not os.path.exists(f"{scratch}/other")
+
+
+def test_raw_file_jobs_start_from_the_command_line(spark, scratch):
+    g = golden(spark)
+    for name in ("incidents", "stations", "income", "census"):
+        write_csv_files(g[name].coalesce(1), f"{scratch}/{name}")
+    g["code_lines"].coalesce(1).write.text(f"{scratch}/book")
+    assert main(["ingest", f"{scratch}/tables", "--incidents", f"{scratch}/incidents", "--stations", f"{scratch}/stations",
+                 "--income", f"{scratch}/income", "--census", f"{scratch}/census", "--code-book", f"{scratch}/book",
+                 "--null", CSV_NULL], spark) == 0
+    assert sorted_rows(spark.read.parquet(f"{scratch}/tables/incidents.parquet")) == sorted_rows(g["incidents"])
+    assert main(["income-per-capita", f"{scratch}/income", f"{scratch}/census", "--input", "csv", "--null", CSV_NULL,
+                 "--out", f"{scratch}/capita"], spark) == 0
+    assert sorted_rows(spark.read.parquet(f"{scratch}/capita")) == sorted_rows(income.income_per_capita(g["income"], g["census"]))
+
+
 def test_load_table_rejects_other_formats(spark, scratch):
     with pytest.raises(ValueError):
         load_table(spark, os.path.join(scratch, "nothing"), "json")
