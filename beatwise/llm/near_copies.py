@@ -1,19 +1,21 @@
 """Near copies of documents by Order MinHash and banded alignment.
 
-Texts are compared as sets of five-word runs; near copies have a similarity (shared runs over all
-runs) of at least 0.8, with most shared runs in the same order. A sketch samples, for each of
-``TABLES`` hash functions, the ``SAMPLED`` smallest runs labelled with their occurrence, and hashes
-them in text order. Texts with equal sketches in any table are candidates. In a short text one
-changed word touches a large part of the runs, so short texts get more tables that sample fewer runs.
-A text with repeated runs is sketched once more from the first occurrence of each, as texts are
-compared without counting repeats.
+Two texts are near copies when an alignment matches at least 80% of the longer one's words, in order and
+within a band around the diagonal. So are texts that share 80% of their different five-word runs, most
+of them in the same order, such as a text and the same text pasted twice.
+
+A sketch samples, for each of ``TABLES`` hash functions, the ``SAMPLED`` smallest five-word runs labelled
+with their occurrence, and hashes them in text order. Texts with equal sketches in any table are
+candidates. In a short text one changed word breaks most five-word runs, so short texts are also sketched
+from runs of two words. A text with repeated runs is sketched once more from the first occurrence of each.
 
 Exact copies are joined by their hash first and count as one text. Candidates form clusters by
 connected components over the sketches, so each text is sent once and not once per table. Within a
-cluster all pairs are compared as set intersections by matrix products, and texts that are not yet
-connected are aligned. Large clusters are split into blocks and every pair of blocks is a group of
-its own: no group grows with the cluster, and only links that connect something are returned. The
-work of a cluster still grows with the square of its different texts.
+cluster, matrix products count the words and runs that all pairs share; an alignment can't match more
+words than a pair shares, so only pairs above the limit are aligned, and only while they are not yet
+connected. Large clusters are split into blocks and every pair of blocks is a group of its own: no group
+grows with the cluster, and only links that connect something are returned. The work of a cluster still
+grows with the square of its different texts.
 
 Odd rows: NULL is an empty text and all texts without words are copies; texts under five words are
 one run. Different texts with the same id are grouped each on its own, so a copy of one says nothing
@@ -37,12 +39,11 @@ from beatwise.operators.joins import broadcast_if_bounded
 from beatwise.operators.lineage import cut_lineage
 
 RUN, SIMILAR = 5, 0.8
-# At similarity 0.8, eight sampled runs agree in one table in six: 48 tables miss 2 pairs of long texts
-# in 10,000, and fewer than 1 in 1,000 where one text has just over SHORT runs.
-SAMPLED, TABLES = 8, 48
-# Eight of ten runs agree in one table in 45 only. Three sampled runs agree in two tables in five or
-# more, whatever the length: 16 tables miss at most 3 pairs of short texts in 10,000.
-SHORT, SHORT_SAMPLED, SHORT_TABLES = 40, 3, 16
+# With one word in twenty changed, texts share 63% of their runs: four sampled runs agree in one table in
+# six, and 32 tables miss 4 pairs in 1,000.
+SAMPLED, TABLES = 4, 32
+# Texts of up to SHORT runs are also sketched from shorter runs.
+SHORT, SHORT_RUN, SHORT_SAMPLED, SHORT_TABLES = 40, 2, 3, 16
 SEEDS = mix(np.arange(1, TABLES + SHORT_TABLES + 1, dtype=np.uint64))
 # Texts per block of a large cluster, and runs compared in one matrix product.
 BLOCK, COLUMNS = 128, 8192
@@ -84,13 +85,15 @@ def table_keys(runs: np.ndarray, sampled: int, seeds: np.ndarray) -> np.ndarray:
 
 def sketch(text: str | None) -> np.ndarray:
     """The hashes of a text in all tables it takes part in."""
-    runs = shingles(word_hashes(text), RUN)
-    once = different_runs(runs)
+    words = word_hashes(text)
+    tables = [(RUN, SAMPLED, SEEDS[:TABLES])]
+    if len(words) < SHORT + RUN:
+        tables.append((SHORT_RUN, SHORT_SAMPLED, SEEDS[TABLES:]))
     keys = []
-    for form in [once] if len(once) == len(runs) else [once, labelled(runs)]:
-        keys.append(table_keys(form, SAMPLED, SEEDS[:TABLES]))
-        if len(form) <= SHORT:
-            keys.append(table_keys(form, SHORT_SAMPLED, SEEDS[TABLES:]))
+    for size, sampled, seeds in tables:
+        runs = shingles(words, size)
+        once = different_runs(runs)
+        keys += [table_keys(form, sampled, seeds) for form in ([once] if len(once) == len(runs) else [once, labelled(runs)])]
     return np.concatenate(keys)
 
 
@@ -103,6 +106,67 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "text_id", "sketch"])
 
 
+def rising_chain(values: np.ndarray) -> np.ndarray:
+    """Places of a longest rising subsequence."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    tops: list[int] = []
+    at: list[int] = []
+    before = []
+    for place, value in enumerate(values.tolist()):
+        k = bisect_left(tops, value)
+        tops[k:k + 1], at[k:k + 1] = [value], [place]
+        before.append(at[k - 1] if k else -1)
+    chain = [at[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def banded_matches(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """The most words that two texts have in common in the same order, at most ``band`` places apart."""
+    best = np.zeros(len(b) + 1, dtype=np.int32)
+    for place, word in enumerate(a):
+        low, high = max(0, place - band), min(len(b), place + band + 1)
+        if low < high:
+            best[low + 1:high + 1] = np.maximum(best[low + 1:high + 1], best[low:high] + (b[low:high] == word))
+            np.maximum.accumulate(best[low:high + 1], out=best[low:high + 1])
+    return int(best.max())
+
+
+def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
+    """The share of the longer text's words that an alignment of two texts matches.
+
+    Shared runs in rising order anchor a quick alignment, and words between two anchors are compared
+    along the diagonals of both. If that matches too few, all words in the band are compared. The band is
+    as wide as a share of ``SIMILAR`` allows.
+    """
+    longer = max(len(a), len(b))
+    if len(a) == len(b) and (a == b).all():
+        return 1.0
+    (runs_a, at_a), (runs_b, at_b) = (np.unique(shingles(words, RUN), return_index=True) for words in (a, b))
+    _, in_a, in_b = np.intersect1d(runs_a, runs_b, assume_unique=True, return_indices=True)
+    in_a, in_b = at_a[in_a], at_b[in_b]
+    order = np.argsort(in_a)
+    order = order[np.abs(in_b - in_a)[order] <= (1 - SIMILAR) * longer]
+    in_a, in_b = in_a[order], in_b[order]
+    if len(in_a):
+        chain = rising_chain(in_b)
+        in_a, in_b = in_a[chain], in_b[chain]
+    shifts = np.concatenate([[0], in_b - in_a, [len(b) - len(a)]])
+    place = np.arange(len(a))
+    anchor = np.searchsorted(in_a, place, "right")
+    matched = []
+    for shift in (shifts[anchor], shifts[anchor + 1]):
+        other = place + shift
+        fits = (other >= 0) & (other < len(b))
+        fits[fits] = a[fits] == b[other[fits]]
+        matched.append((place[fits], other[fits]))
+    # no word is matched twice
+    quick = min(len(np.unique(np.concatenate(side))) for side in zip(*matched)) / longer
+    return quick if quick >= SIMILAR else banded_matches(a, b, int((1 - SIMILAR) * longer) + 1) / longer
+
+
 def aligned(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether most runs shared by two texts come in the same order, within a band.
 
@@ -121,10 +185,9 @@ def aligned(a: np.ndarray, b: np.ndarray) -> bool:
     return len(rising) >= SIMILAR * len(in_a)
 
 
-def similar_pairs(texts: list[np.ndarray]) -> np.ndarray:
-    """The similarity of all pairs of texts, each given as its different runs."""
-    sizes = np.array([len(t) for t in texts])
-    owner = np.repeat(np.arange(len(texts)), sizes)
+def shared_counts(texts: list[np.ndarray]) -> np.ndarray:
+    """How many hashes all pairs of texts share; no text holds one twice."""
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     _, column, held = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     shared = held[column] > 1
     owner = owner[shared]
@@ -137,25 +200,31 @@ def similar_pairs(texts: list[np.ndarray]) -> np.ndarray:
         table = np.zeros((len(texts), COLUMNS), dtype=np.float32)
         table[owner[part], column[part] - first] = 1
         common += table @ table.T
-    return common / (sizes[:, None] + sizes[None, :] - common)
+    return common
 
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
     """Links from the smallest id of each set of connected near copies in one group to the others."""
     group = group.drop_duplicates(["doc_id", "text"]).sort_values(["doc_id", "text"])
-    texts = [different_runs(shingles(word_hashes(text), RUN)) for text in group["text"]]
-    near = np.triu(similar_pairs(texts), 1)
+    # texts without words are copies of each other
+    words = [w if len(w) else np.zeros(1, dtype=np.uint64) for w in map(word_hashes, group["text"])]
+    runs = [different_runs(shingles(w, RUN)) for w in words]
+    sizes, lengths = (np.array([len(t) for t in texts], dtype=float) for texts in (runs, words))
+    common = shared_counts(runs)
+    in_runs = common / (sizes[:, None] + sizes - common)
+    near = np.triu(np.maximum(in_runs, shared_counts([labelled(w) for w in words]) / np.maximum(lengths[:, None], lengths)), 1)
     blocks, across = group["own"].to_numpy(), (group["low"] != group["high"]).to_numpy()
     near[across[:, None] & (blocks[:, None] == blocks[None, :])] = 0
-    label = np.arange(len(texts))
+    label = np.arange(len(words))
     rows, columns = np.nonzero(near >= SIMILAR)
     for k in np.argsort(-near[rows, columns], kind="stable"):
         a, b = rows[k], columns[k]
-        if label[a] != label[b] and aligned(texts[a], texts[b]):
+        if label[a] != label[b] and (aligned_share(words[a], words[b]) >= SIMILAR
+                                     or in_runs[a, b] >= SIMILAR and aligned(runs[a], runs[b])):
             first, other = sorted((label[a], label[b]))
             label[label == other] = first
     ids = group["doc_id"].to_numpy()
-    joined = label != np.arange(len(texts))
+    joined = label != np.arange(len(words))
     return pd.DataFrame({"src": ids[label[joined]], "dst": ids[joined]}, dtype="int64")
 
 
@@ -179,7 +248,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     blocks = (clusters.join(sizes, "cluster")
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
               .join(different.select("node", "first_id", "text_id"), "node"))
-    placed = (texts.join(blocks, (texts["doc_id"] == blocks["first_id"]) & (texts["text_id"] == blocks["text_id"]))
+    # the join has brought equal rows together, so one of each is kept without another shuffle
+    placed = (texts.join(blocks.withColumnRenamed("first_id", "doc_id"), ["doc_id", "text_id"])
+              .dropDuplicates(["doc_id", "text_id"])
               .select(F.col("node").alias("doc_id"), "text", "cluster", "own",
                       F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
               .select("doc_id", "text", "cluster", "own", F.least("own", "other").alias("low"),
@@ -188,8 +259,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = cut_lineage(connected_components(links, "src", "dst", "node", "group")
                          .join(different.select("node", "first_id"), "node"))
     smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    classes = (different.join(groups.join(smallest, "group").select("node", "component_id"), "node", "left")
-               .select("text_id", F.coalesce("component_id", "first_id").alias("component_id")))
+    # stored, so that the planner can split the rows of a text with very many copies
+    classes = cut_lineage(different.join(groups.join(smallest, "group").select("node", "component_id"), "node", "left")
+                          .select("text_id", F.coalesce("component_id", "first_id").alias("component_id")))
     return (sketches.select("doc_id", "text_id").join(classes, "text_id", "left")
             .select("doc_id", "text_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
                     (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).alias("kept")))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,24 @@ def runs_of(text):
     return {words[i:i + 5] for i in range(max(1, len(words) - 4))}
 
 
+def words_in_order(a, b):
+    """The largest number of words that two texts have in common in the same order."""
+    a, b = ((text or "").lower().split() for text in (a, b))
+    if (Counter(a) & Counter(b)).total() < 0.7 * max(len(a), len(b)):
+        return 0.0
+    best, others = np.zeros(len(b) + 1, dtype=int), np.array(b)
+    for word in a:
+        best[1:] = np.maximum(best[1:], best[:-1] + (others == word))
+        best = np.maximum.accumulate(best)
+    return best[-1] / max(len(a), len(b), 1)
+
+
 def groups(rows):
     """Smallest linked id per document, from the similarity of all pairs."""
     label = {doc: doc for doc, _ in rows}
-    sets = {doc: runs_of(text) for doc, text in rows}
+    sets, texts = {doc: runs_of(text) for doc, text in rows}, dict(rows)
     for a, b in itertools.combinations(sets, 2):
-        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and label[a] != label[b]:
+        if label[a] != label[b] and (len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) or words_in_order(texts[a], texts[b]) >= 0.8):
             low, high = sorted((label[a], label[b]))
             label = {d: low if x == high else x for d, x in label.items()}
     return label
@@ -53,6 +66,36 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert all(want[got[d]] == want[d] for d in got)
 
 
+def test_lightly_edited_texts_are_linked(spark):
+    """Made-up texts of 300 words, each with a copy in which every twentieth word on average is edited."""
+    rng = random.Random(11)
+    rows = []
+    for k in range(400):
+        words = [f"w{rng.randrange(400)}" for _ in range(300)]
+        copy = []
+        for word in words:
+            edit = rng.random()
+            copy += [word] if edit > 0.05 else rng.choice([[], [f"n{rng.randrange(400)}"], [word, f"n{rng.randrange(400)}"]])
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+    got = {r["doc_id"]: r["component_id"] for r in nc.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[2 * k + 1] == 2 * k for k in range(400)) >= 0.97 * 400
+    assert all(component in (doc, doc - doc % 2) for doc, component in got.items())
+
+
+def test_alignment_measures_words_in_order():
+    rng, near, found = random.Random(12), 0, 0
+    for _ in range(1000):
+        words = [f"w{rng.randrange(200)}" for _ in range(rng.randrange(5, 200))]
+        other = [w for w in words if rng.random() > 0.05]
+        for _ in range(rng.randrange(8)):
+            other.insert(rng.randrange(len(other) + 1), "new")
+        exact = words_in_order(" ".join(words), " ".join(other))
+        share = nc.aligned_share(*(word_hashes(" ".join(w)) for w in (words, other)))
+        assert share <= max(exact, 0.7) + 0.01
+        near, found = near + (exact >= 0.85), found + (exact >= 0.85 and share >= 0.8)
+    assert near > 500 and found >= 0.99 * near
+
+
 def test_one_row_per_row_and_clashing_columns(spark):
     text = "a text of more than five words that comes twice"
     docs = spark.createDataFrame([(3, text, 1, "a"), (2, text.upper(), 2, "b"), (2, text, 2, "b"), (None, text, 3, "c"),
