@@ -151,20 +151,23 @@ def _top_sums(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found).groupby("node", as_index=False).sum()
 
 
-def top_levels(sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For contexts of no and of one byte: the weight of their own estimate, and that of a 1."""
+def top_levels(sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For contexts of no and of one byte: the weight of their own estimate, that of a 1, and whether
+    the corpus holds them."""
     weight, one = np.full((2, 256 * 256), 0.5), np.full((2, 256 * 256), 0.5)
+    held = np.zeros((2, 256 * 256), dtype=bool)
     level = sums.set_index("node")
     for depth in (1, 0):
         zeros, ones, below = (level[c].to_numpy() for c in ("zeros", "ones", "below"))
         own, at = log_estimate(zeros, ones), level.index.to_numpy()
         weight[depth, at] = np.exp(own - np.logaddexp(own, below))
         one[depth, at] = (ones + 0.5) / (zeros + ones + 1)
+        held[depth, at] = zeros + ones > 0
         level = level.assign(below=np.where(zeros + ones > 0, weighted(own, below), 0.0)).groupby(level.index & 0xFF).sum()
-    return weight, one
+    return weight, one, held
 
 
-def byte_log10(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def byte_log10(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """The log10 probability of each key's byte after its context."""
     result = np.zeros(len(keys))
     symbol = (keys & np.uint64(0xFF)).astype(np.int64)
@@ -181,10 +184,9 @@ def byte_log10(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarray, np.n
             seen = used
         node = 1 << bit | symbol >> 8 - bit
         for depth, at in ((1, latest << 8 | node), (0, node)):
-            share, estimate = top[0][depth, at], top[1][depth, at]
+            share, estimate, used = (level[depth, at] for level in top)
             one = np.where(seen, share * estimate + (1 - share) * one, estimate)
-            # a context of one byte that never occurred has an even estimate and says nothing
-            seen = seen | (estimate != 0.5)
+            seen = seen | used
         result += np.log10(np.where(symbol >> 7 - bit & 1, one, 1 - one))
     return result
 

@@ -2,7 +2,9 @@
 
 import math
 import os
+import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -69,6 +71,29 @@ def test_scores_match_the_definition(spark, monkeypatch):
     assert ct.score_texts(docs.limit(0)).count() == 0
 
 
+def test_evenly_split_contexts_keep_their_weight(spark):
+    # after "a", both outcomes of one decision are equally frequent
+    texts = ["ab ac bbb", "xab"]
+    docs = spark.createDataFrame([(k, t, k == 0) for k, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    scores = {r["doc_id"]: r["score"] for r in ct.score_texts(docs).collect()}
+    assert scores == pytest.approx({k: plain_model(texts[:1])(t) for k, t in enumerate(texts)}, rel=1e-6)
+
+
+def test_word_counts_match_counting(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()]
+        tokens = [(i, [*re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (t or "").encode())), None]) for i, t in rows]
+        held = {i: i is not None and crc32(str(i).encode()) % 10 == 0 or i is None for i, _ in rows}
+        counts = Counter(w for i, own in tokens if not held[i] for w in own)
+        unit = math.log10(counts.total() + 0.1 * (len(counts) + 1))
+        want = [(i, held[i], len(own), sum(counts[w] > 0 for w in own), counts.total(),
+                 round(sum(math.log10(counts[w] + 0.1) - unit for w in own), 4)) for i, own in tokens]
+        got = [(r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4))
+               for r in jobs.text_scores(spark, folder).collect()]
+        for a, b in zip(sorted(got, key=str), sorted(want, key=str)):
+            assert a[:5] == b[:5] and a[5] == pytest.approx(b[5], abs=0.01)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, sf_medium):
     rows = jobs.text_scores(spark, sf_medium)
     assert rows.count() == spark.read.parquet(os.path.join(sf_medium, "documents.parquet")).count()
