@@ -20,6 +20,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.operators.lineage import cut_lineage
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -49,7 +51,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     lines = (docs.select("doc_id", F.xxhash64(text).alias("_text_id"),
                          F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("pos", "key"))
              .where(F.length("key") >= min_chars).select("doc_id", "_text_id", "pos", *_hashes("key")))
-    dropped = (lines.join(shared_lines(docs, min_docs, min_chars), ["h1", "h2"])
+    # stored, so that the planner knows its size and can split the rows of a very common line
+    shared = cut_lineage(shared_lines(docs, min_docs, min_chars))
+    dropped = (lines.join(shared, ["h1", "h2"])
                .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("_text_id").alias("_text"))
                .agg(F.collect_set("pos").alias("_gone")))
