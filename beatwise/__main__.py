@@ -90,7 +90,7 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.out)
-    else:
+    elif args.show:
         df.show(args.show, truncate=False)
     return 0
 
