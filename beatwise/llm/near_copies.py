@@ -273,7 +273,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Only the row with the copied text goes, not other texts with its id. Of rows with the same id
     and text one stays.
     """
-    found = cut_lineage(near_copies(docs.select("doc_id", "text")).where("doc_id IS NOT NULL")
+    # stored first: rows still grouped by text could not be split between tasks
+    marked = cut_lineage(near_copies(docs.select("doc_id", "text")))
+    found = cut_lineage(marked.where("doc_id IS NOT NULL")
                         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_found_id"))
                         .agg(F.first("kept").alias("_kept"), F.count("*").alias("_n")).where("NOT _kept OR _n > 1"))
     rows = docs.withColumn("_text_id", _text_id())
