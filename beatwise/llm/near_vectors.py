@@ -6,10 +6,11 @@ tables. Two vectors with a cosine of 0.9 share a bucket in 99 of 100 cases, clos
 always, and unrelated ones hardly ever. Vectors that share a bucket are linked if their exact
 cosine is at least 0.9. More projections and tables suit tables of many millions of vectors.
 
-Equal vectors are collapsed first. Links are found in two steps: within each bucket only links that
-connect something are kept, which gives the components; then the links of each vector are counted
-within its component. Large buckets and components are split into blocks, and each pair of blocks is
-compared on its own, so no task holds a whole group and pairs are never written out.
+Equal vectors are collapsed first. Of buckets with the same members only that of the first table is
+compared. A link counts in the first table in which its two vectors share a bucket, and nowhere else:
+each bucket adds up the links of its vectors and keeps those that connect something, which give the
+components. Large buckets are split into blocks, and each pair of blocks is compared on its own, so no
+task holds a whole bucket and pairs are never written out.
 
 Vectors that are NULL, empty, zero or hold NULL or non-finite components link with nothing, and so
 do vectors of different lengths. Each row of the table gets a row.
@@ -18,6 +19,7 @@ do vectors of different lengths. Each row of the table gets a row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +32,8 @@ from beatwise.operators.lineage import cut_lineage
 
 NEAR = 0.9
 STEP, PROJECTIONS, TABLES = 2.0, 18, 155
-BLOCK = 128
+# Vectors of a block: a bucket has up to 32 blocks, and more only where they would pass the larger size.
+BLOCK, LARGE_BLOCK = 128, 2048
 
 
 def usable(vector: Column) -> Column:
@@ -46,14 +49,35 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def buckets(rows: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The bucket of each row in each table, as 64-bit hashes that differ between tables."""
-    rng = np.random.default_rng([seed, rows.shape[1]])
-    directions = rng.standard_normal((rows.shape[1], TABLES * PROJECTIONS))
-    shifts = rng.uniform(0, STEP, TABLES * PROJECTIONS)
-    steps = np.floor((rows @ directions + shifts) / STEP).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
-    factors = rng.integers(0, 2**62, (TABLES, PROJECTIONS)) * 2 + 1
-    return (steps * factors).sum(axis=2) + rng.integers(0, 2**62, TABLES)
+@lru_cache(maxsize=8)
+def _projections(length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Directions and shifts of all tables, and the numbers that make one hash of a table's steps."""
+    rng = np.random.default_rng([seed, length])
+    return (rng.standard_normal((length, TABLES * PROJECTIONS)), rng.uniform(0, STEP, TABLES * PROJECTIONS),
+            rng.integers(0, 2**62, (TABLES, PROJECTIONS)) * 2 + 1, rng.integers(0, 2**62, TABLES))
+
+
+def buckets(rows: np.ndarray, first: int = 0, last: int = TABLES, seed: int = 0) -> np.ndarray:
+    """The bucket of each row in the tables from ``first`` to before ``last``, as 64-bit hashes."""
+    directions, shifts, factors, offsets = _projections(rows.shape[1], seed)
+    own = slice(first * PROJECTIONS, last * PROJECTIONS)
+    steps = np.floor((rows @ directions[:, own] + shifts[own]) / STEP).astype(np.int64)
+    return (steps.reshape(-1, last - first, PROJECTIONS) * factors[first:last]).sum(axis=2) + offsets[first:last]
+
+
+def first_shared(unit: np.ndarray, a: np.ndarray, b: np.ndarray, table: int) -> np.ndarray:
+    """Which pairs of rows share no bucket in the tables before ``table``.
+
+    Near vectors mostly share one of the first tables, so few pairs are left after a few of them.
+    """
+    left, at, width = np.arange(len(a)), 0, 4
+    while at < table and len(left):
+        stop = min(at + width, table)
+        rows, place = np.unique(np.r_[a[left], b[left]], return_inverse=True)
+        own = buckets(unit[rows], at, stop)
+        left = left[~(own[place[:len(left)]] == own[place[len(left):]]).any(axis=1)]
+        at, width = stop, width * 2
+    return left
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,14 +95,21 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block_pairs(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Rows of ``members`` (``first_id, key``) with their vectors, once per pair of blocks of the key."""
-    sizes = (members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-             .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    placed = (members.join(sizes, "key")
-              .select("first_id", "key", F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int").alias("own"),
+    """Rows of ``members`` (``first_id, tab, key``) with their vectors, once per pair of blocks of the key.
+
+    Buckets with the members of an earlier table's bucket are left out: they hold no new pair.
+    """
+    prints = [F.sum(F.xxhash64(F.lit(k), "first_id").cast("decimal(20,0)")).alias(f"print{k}") for k in (0, 1)]
+    size = F.greatest(F.lit(BLOCK), F.least(F.col("n") / 32, F.lit(LARGE_BLOCK)))
+    sizes = (members.groupBy("tab", "key").agg(F.count("*").alias("n"), *prints).where("n > 1")
+             .groupBy("n", "print0", "print1").agg(F.min(F.struct("tab", "key")).alias("bucket"))
+             .select("bucket.*", F.ceil(F.col("n") / size).cast("int").alias("parts")))
+    placed = (members.join(sizes, ["tab", "key"])
+              .select("first_id", "tab", "key", F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int").alias("own"),
                       F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .select("first_id", "key", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    groups = ["key", "low", "high"]
+              .select("first_id", "tab", "key", "own", F.least("own", "other").alias("low"),
+                      F.greatest("own", "other").alias("high")))
+    groups = ["tab", "key", "low", "high"]
     return placed.join(vectors, "first_id").repartition(*groups).sortWithinPartitions(*groups)
 
 
@@ -90,7 +121,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, n
             rest = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
         if rest is None or not len(rest):
             continue
-        keys = np.column_stack([rest.column(c).to_numpy(zero_copy_only=False) for c in ("key", "low", "high")])
+        keys = np.column_stack([rest.column(c).to_numpy(zero_copy_only=False) for c in ("tab", "key", "low", "high")])
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
         bounds = np.r_[starts, len(rest)] if batch is None else starts
         if len(bounds) > 1:
@@ -99,8 +130,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def _near_pairs(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of near vectors in each group; in a pair of blocks only those across it."""
-    own = rows.column("own").to_numpy()
+    """Positions of near vectors that meet in each group first; in a pair of blocks only those across it."""
+    own, tables = rows.column("own").to_numpy(), rows.column("tab").to_numpy()
     across = rows.column("low").to_numpy() != rows.column("high").to_numpy()
     lengths = np.array(rows.column("embedding").value_lengths())
     for first, last in zip(bounds[:-1], bounds[1:]):
@@ -111,35 +142,39 @@ def _near_pairs(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.n
             if across[first]:
                 near &= own[at][:, None] != own[at][None, :]
             a, b = np.nonzero(near)
-            if len(a):
-                yield at[a], at[b]
-
-
-def _connecting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fresh = first_shared(unit, a, b, tables[first])
+            if len(fresh):
+                yield at[a[fresh]], at[b[fresh]]
+
+
+def _connecting(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Of all links between positions, enough to connect what they connect."""
+    label = {k: k for k in np.unique(np.r_[a, b]).tolist()}
+    for x, y in zip(a.tolist(), b.tolist()):
+        while label[x] != x:
+            label[x] = x = label[label[x]]
+        while label[y] != y:
+            label[y] = y = label[label[y]]
+        if x != y:
+            label[y] = x
+            yield x, y
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect (``src, dst``), and link counts of vectors (``src, near``; no ``dst``)."""
     for rows, bounds in _runs(batches):
-        ids = rows.column("first_id").to_numpy()
-        links = []
-        for a, b in _near_pairs(rows, bounds):
-            label = {k: k for k in np.unique(np.r_[a, b]).tolist()}
-            for x, y in zip(a.tolist(), b.tolist()):
-                while label[x] != x:
-                    label[x] = x = label[label[x]]
-                while label[y] != y:
-                    label[y] = y = label[label[y]]
-                if x != y:
-                    label[y] = x
-                    links.append((x, y))
-        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])], names=["src", "dst"])
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in _runs(batches):
-        copies, count = rows.column("copies").to_numpy(), np.zeros(len(rows), dtype=np.int64)
+        ids, copies = rows.column("first_id").to_numpy(), rows.column("copies").to_numpy()
+        count, links = np.zeros(len(rows), dtype=np.int64), []
         for a, b in _near_pairs(rows, bounds):
             np.add.at(count, a, copies[b])
             np.add.at(count, b, copies[a])
-        yield pa.RecordBatch.from_arrays([rows.column("first_id"), pa.array(count)], names=["first_id", "near"])
+            links += _connecting(a, b)
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        some = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[ids[ends[:, 0]], ids[some]]),
+             pa.concat_arrays([pa.array(ids[ends[:, 1]]), pa.nulls(len(some), pa.int64())]),
+             pa.array(np.r_[np.zeros(len(ends), dtype=np.int64), count[some]])], names=["src", "dst", "near"])
 
 
 def near_vectors(table: DataFrame) -> DataFrame:
@@ -148,12 +183,12 @@ def near_vectors(table: DataFrame) -> DataFrame:
     vectors = cut_lineage(table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).groupBy("embedding")
                           .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
                           .select("first_id", "copies", "embedding", *identity))
-    keyed = vectors.mapInArrow(_hashed, "first_id long, bucket array<long>").select("first_id", F.explode("bucket").alias("key"))
-    links = (_block_pairs(cut_lineage(keyed), vectors.select("first_id", "embedding"))
-             .mapInArrow(_connecting, "src long, dst long"))
-    groups = cut_lineage(connected_components(links, "src", "dst", "first_id", "key"))
-    counts = (_block_pairs(groups, vectors.select("first_id", "copies", "embedding"))
-              .mapInArrow(_counted, "first_id long, near long").groupBy("first_id").agg(F.sum("near").alias("near")))
+    keyed = (vectors.mapInArrow(_hashed, "first_id long, bucket array<long>")
+             .select("first_id", F.posexplode("bucket").alias("tab", "key")))
+    links = cut_lineage(_block_pairs(cut_lineage(keyed), vectors.select("first_id", "copies", "embedding"))
+                        .mapInArrow(_linked, "src long, dst long, near long"))
+    groups = connected_components(links.where("dst IS NOT NULL"), "src", "dst", "first_id", "key")
+    counts = links.where("dst IS NULL").groupBy(F.col("src").alias("first_id")).agg(F.sum("near").alias("near"))
     known = (vectors.join(groups, "first_id", "left").join(counts, "first_id", "left")
              .select("k1", "k2", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("_links"),
                      F.coalesce("key", "first_id").alias("_component")))
