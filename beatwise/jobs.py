@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwise.plans import (closure, codes, demographics, groups, history, income, models, quality,
-                            repeats, revisions, sampling, spatial, temporal, victims, weapons)
+from beatwise.plans import (certainty, closure, codes, demographics, groups, history, income, leads, models, patrols,
+                            publishing, quality, repeats, revisions, sampling, spatial, temporal, victims, weapons)
 from beatwise.session import fresh_output_path
 from beatwise.sources.export import export_partitioned, partition_counts, with_report_year
 from beatwise.sources import tables as t
@@ -454,3 +454,28 @@ def offense_adjusted_closure(spark: SparkSession, folder: str) -> DataFrame:
 def fill_missing_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Reports without a position, with the mean position of reports at the same address."""
     return spatial.fill_missing_positions(t.incidents(spark, folder))
+
+
+def anonymous_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Victim counts for publication: every group covers at least ten reports."""
+    return publishing.anonymous_victim_counts(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def closure_rank_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each division's place among a year's top three closed-case rates is."""
+    return certainty.closure_rank_certainty(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def hotspot_map_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's reports fall into the past year's hundred busiest grid cells."""
+    return patrols.hotspot_map_hit_rate(t.incidents(spark, folder))
+
+
+def new_station_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Where five more police stations would bring reports closest to a station."""
+    return patrols.new_station_sites(t.incidents(spark, folder), t.stations(spark, folder))
+
+
+def similar_cleared_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """For open reports, the cleared reports of the same offense with the most similar codes."""
+    return leads.similar_cleared_reports(t.incidents(spark, folder))

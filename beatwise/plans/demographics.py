@@ -15,15 +15,16 @@ MIN_RECORDED_AGE, MAX_RECORDED_AGE = 1, 120
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _code_or_unknown(c: str):
+def code_or_unknown(c: str):
+    """A one-letter victim code, trimmed and upper-cased; UNKNOWN where none is given."""
     v = F.upper(strip_white(c))
     return F.when(v.isNull() | (v == "") | (v == "-"), F.lit("UNKNOWN")).otherwise(v)
 
 
 def victim_demographics(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows per (division, victim sex, victim descent), codes trimmed and upper-cased."""
-    rows = incidents.select("area_id", _code_or_unknown("victim_sex").alias("victim_sex"),
-                            _code_or_unknown("victim_descent").alias("victim_descent"))
+    rows = incidents.select("area_id", code_or_unknown("victim_sex").alias("victim_sex"),
+                            code_or_unknown("victim_descent").alias("victim_descent"))
     joined = join_dimension(rows, stations.select("area_id", "division"), "area_id")
     return (joined.groupBy("division", "victim_sex", "victim_descent")
             .agg(F.count(F.lit(1)).alias("victims")))

@@ -31,8 +31,14 @@ def distinct_report_rows(incidents: DataFrame) -> DataFrame:
 
 
 def repeated_report_numbers(incidents: DataFrame) -> DataFrame:
-    """Report numbers on more than one row, with the number of distinct versions."""
-    versions = distinct_rows_with_copies(incidents)
+    """Report numbers on more than one row, with the number of distinct versions.
+
+    Rows are told apart by two 64-bit hashes of their values and of which are NULL, so the shuffle
+    carries three numbers a version instead of all columns.
+    """
+    values = [F.col(c) for c in incidents.columns] + [F.col(c).isNull() for c in incidents.columns]
+    versions = (incidents.select("incident_id", F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2"))
+                .groupBy("incident_id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("copies")))
     return (versions.groupBy("incident_id")
             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") > 1)

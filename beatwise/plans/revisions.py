@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import parse_report_date, year_of
 from beatwise.functions.status import CLEARED_CODES, closed_flag
 from beatwise.operators.joins import join_dimension
+from beatwise.operators.lineage import cut_lineage
 from beatwise.plans import _sql
 from beatwise.schemas import INCIDENT_FIELDS
 
@@ -59,12 +60,13 @@ def current_rows(incidents: DataFrame, revisions: DataFrame, cols=None) -> DataF
     """Current rows: each report's latest revision if it has one, else all its base rows.
 
     ``cols`` limits the carried columns (default: all incident columns); the latest revision is
-    picked with a partial-aggregated ``max_by`` and only those columns are ever read.
+    picked with a partial-aggregated ``max_by`` and only those columns are ever read. The latest
+    revisions are stored, as they serve twice: as rows, and to leave out older base rows.
     """
     cols = [c for c in (cols or INCIDENT_FIELDS) if c != "incident_id"]
-    latest = (revisions.groupBy("incident_id")
-              .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("v"))
-              .select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
+    latest = cut_lineage(revisions.groupBy("incident_id")
+                         .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("v"))
+                         .select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols]))
     base = (incidents.select("incident_id", *cols)
             .join(latest.select("incident_id"), "incident_id", "left_anti"))
     return base.unionByName(latest)

@@ -1,8 +1,8 @@
 """Pairs of (job, DuckDB statement) for every analysis whose result is fully determined."""
 
 from beatwise import jobs
-from beatwise.plans import (closure, codes, demographics, groups, history, income, quality, repeats,
-                            revisions, spatial, temporal, victims, weapons)
+from beatwise.plans import (closure, codes, demographics, groups, history, income, leads, patrols, publishing,
+                            quality, repeats, revisions, spatial, temporal, victims, weapons)
 from beatwise.sources import export
 from beatwise.schemas import INCIDENT_FIELDS
 from beatwise.streaming import jobs as stream_jobs
@@ -71,6 +71,9 @@ CASES = {
     "weapon_pattern_review": (jobs.weapon_pattern_review, weapons.WEAPON_PATTERN_REVIEW_SQL),
     "offense_adjusted_closure": (jobs.offense_adjusted_closure, closure.OFFENSE_ADJUSTED_CLOSURE_SQL),
     "fill_missing_positions": (jobs.fill_missing_positions, spatial.FILL_MISSING_POSITIONS_SQL),
+    "anonymous_victim_counts": (jobs.anonymous_victim_counts, publishing.ANONYMOUS_VICTIM_COUNTS_SQL),
+    "hotspot_map_hit_rate": (jobs.hotspot_map_hit_rate, patrols.HOTSPOT_MAP_HIT_RATE_SQL),
+    "similar_cleared_reports": (jobs.similar_cleared_reports, leads.SIMILAR_CLEARED_REPORTS_SQL),
     "linked_incident_groups": (jobs.linked_incident_groups, groups.LINKED_INCIDENT_GROUPS_SQL),
     "partitioned_incident_export": (jobs.partitioned_incident_export, export.PARTITIONED_INCIDENT_EXPORT_SQL),
     "stream_division_counts": (jobs.stream_division_counts, stream_jobs.STREAM_DIVISION_COUNTS_SQL),
