@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatwise import jobs
 from beatwise.functions.geo import EARTH_RADIUS_KM
@@ -107,3 +108,33 @@ def test_leads_share_an_offense_and_half_of_the_codes(spark):
         report(15, None, "0100 0200", "Adult Other")])
     assert [tuple(r) for r in leads.similar_cleared_reports(table).collect()] == [(1, 0.75, 2, 12)]
     assert leads.similar_cleared_reports(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("similar, shared", [(0.5, 2), (0.7, 1), (0.3, 3)])
+def test_leads_equal_comparing_every_pair(spark, similar, shared):
+    draw = np.random.default_rng(5)
+    rows = [{"incident_id": k % 150, "offense_code": int(draw.integers(3)), "status": "Invest Cont" if k % 150 < 90 else "Adult Arrest",
+             "codes": " ".join(f"{c:04}" for c in draw.integers(9, size=draw.integers(1, 6)))} for k in range(180)]
+    codes, offenses = {}, {}
+    for r in rows:
+        codes.setdefault(r["incident_id"], set()).update(r["codes"].split())
+        offenses.setdefault(r["incident_id"], set()).add(r["offense_code"])
+    want = []
+    for report in range(90):
+        leads_of = {}
+        for lead in range(90, 150):
+            both, either = len(codes[report] & codes[lead]), len(codes[report] | codes[lead])
+            if offenses[report] & offenses[lead] and both >= shared and both / either >= similar:
+                leads_of.setdefault(both / either, []).append(lead)
+        if leads_of:
+            best = max(leads_of)
+            want.append((report, best, len(leads_of[best]), max(leads_of[best])))
+    assert sorted(tuple(r) for r in leads.similar_cleared_reports(incidents(spark, rows), similar, shared).collect()) == want
+
+
+def test_sets_with_one_common_code_never_meet(spark):
+    rows = [{"incident_id": k, "offense_code": 1, "codes": f"0001 1{k:03} 2{k:03}", "status": "Adult Arrest" if k % 2 else "Invest Cont"}
+            for k in range(40)]
+    keys = leads._combined(F.split("codes", " "), 2)
+    met = incidents(spark, rows).select(F.explode(keys).alias("key")).groupBy("key").count()
+    assert met.agg(F.max("count")).first()[0] == 1
