@@ -5,13 +5,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatwise.__main__ import main
 from beatwise.plans import income, weapons
 from beatwise.schemas import INCIDENT_FIELDS, INCIDENT_SCHEMA, RAW_INCIDENT_NAMES
 from beatwise.sources import tables as t
 from beatwise.sources.export import export_partitioned, partition_counts, with_report_year
-from beatwise.sources.files import CSV_NULL, load_table, scan_parquet_glob, write_parquet
+from beatwise.sources.files import CSV_NULL, load_table, scan_csv_by_header, scan_parquet_glob, write_parquet
 from beatwise.sources.ingest import SourceFiles, ingest
 from beatwise.streaming.sources import write_csv_files
 from tests.fixtures import golden
@@ -81,6 +82,23 @@ def test_incidents_are_loaded_by_header(spark, scratch, capsys):
     assert "missing" in capsys.readouterr().err and not os.path.exists(f"{scratch}/other")
 
 
+def test_a_large_raw_file_is_read_in_pieces(spark, scratch):
+    schema = T.StructType([INCIDENT_SCHEMA["incident_id"], INCIDENT_SCHEMA["offense"]])
+    lines = [f'{k},"THEFT, ""PETTY"" {k}"' for k in range(2000)]
+    want = [(k, f'THEFT, "PETTY" {k}') for k in range(2000)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, more in (("whole", []), ("spans", ['7,"two\nlines"'])):
+            with open(f"{scratch}/{name}.csv", "w") as file:
+                file.write("\n".join(["incident_id,offense", *lines, *more, ""]))
+            found = scan_csv_by_header(spark, [f"{scratch}/{name}.csv"], schema)
+            assert sorted(map(tuple, found.collect())) == sorted(want + [(7, "two\nlines")] * len(more))
+            assert (found.rdd.getNumPartitions() > 1) == (not more)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_raw_file_jobs_start_from_the_command_line(spark, scratch):
     g = golden(spark)
     for name in ("incidents", "stations", "income", "census"):
