@@ -127,6 +127,10 @@ def mo_code_pairs(incidents: DataFrame, n: int = 50, seed_codes: int = 100) -> D
         threshold = max(1, threshold // 4)
 
 
+# Code sets of reports in one partition while frequent sets are mined: each is held in memory there.
+SETS_PER_PARTITION = 100_000
+
+
 def frequent_code_sets(incidents: DataFrame, min_share: float = 0.01,
                        partitions: int | None = None) -> DataFrame:
     """Every code set held by at least ``min_share`` of coded reports (FP-growth).
@@ -146,7 +150,8 @@ def frequent_code_sets(incidents: DataFrame, min_share: float = 0.01,
     fp = FPGrowth(itemsCol="items", minSupport=min_share * (1 - 1e-9), minConfidence=1.0)
     if partitions:
         fp = fp.setNumPartitions(partitions)
-    sets = fp.fit(baskets).freqItemsets
+    spread = baskets.repartition(8 + n_reports // SETS_PER_PARTITION, "incident_id")
+    sets = fp.fit(spread).freqItemsets
     return (sets.where(F.col("freq") >= F.lit(min_share) * F.lit(n_reports))
             .select(F.array_sort("items").alias("codes"), F.size("items").alias("size"),
                     F.col("freq").cast("long").alias("reports"),

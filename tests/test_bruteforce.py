@@ -181,3 +181,19 @@ def test_station_search_by_grid_equals_comparing_all(spark, sf_small, job):
     all_pairs, grid = (sorted(map(tuple, getattr(spatial, job)(inc, stations, n).collect())) for n in (300, 0))
     assert [r[:-1] for r in grid] == [r[:-1] for r in all_pairs] and len(grid) > 0
     assert [r[-1] for r in grid] == pytest.approx([r[-1] for r in all_pairs])
+
+
+def test_code_sets_are_mined_in_small_partitions(spark, monkeypatch):
+    from pyspark.ml.fpm import FPGrowth
+    sizes, fit = [], FPGrowth.fit
+
+    def measured(self, sets):
+        sizes.extend(sets.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return fit(self, sets)
+
+    monkeypatch.setattr(FPGrowth, "fit", measured)
+    monkeypatch.setattr(codes, "SETS_PER_PARTITION", 100, raising=False)
+    table = spark.range(2000).selectExpr("id AS incident_id", "IF(id % 2 = 0, '0100 0200', '0100') AS codes").coalesce(1)
+    found = {tuple(r["codes"]): r["reports"] for r in codes.frequent_code_sets(table).collect()}
+    assert found == {("0100",): 2000, ("0200",): 1000, ("0100", "0200"): 1000}
+    assert sum(sizes) == 2000 and max(sizes) < 400
