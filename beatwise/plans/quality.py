@@ -1,9 +1,9 @@
 """Data-quality views of the incident table: repeats, conflicting versions, column profiles,
 name mismatches and row validation.
 
-Exact repeats are found by grouping on every column. The group-by runs a partial aggregate in
-each map task, so even a row copied onto a large share of the table leaves each task as a single
-partial row with a count.
+Exact repeats are found by grouping on every column, for validation only among rows whose hash
+occurs again. The group-by runs a partial aggregate in each task, so even a row copied onto a large
+share of the table leaves each task as a single partial row with a count.
 """
 
 from __future__ import annotations
@@ -21,8 +21,17 @@ from beatwise.schemas import INCIDENT_FIELDS
 
 
 def distinct_rows_with_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Every distinct row once (NULL equals NULL) with the number of rows equal to it."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    """Every distinct row once (NULL equals NULL) with the number of rows equal to it.
+
+    A row whose hash occurs once has no copy. Only the others are grouped by all columns, so a task
+    keeps hashes in memory, not all of its rows.
+    """
+    rows = df.withColumn("_hash", F.xxhash64(*df.columns))
+    again = (rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+             .select("_hash", F.lit(True).alias("_again")))
+    marked = cut_lineage(rows.join(again.hint("shuffle_hash"), "_hash", "left").drop("_hash"))
+    once = marked.where("_again IS NULL").select(*df.columns, F.lit(1).cast("long").alias(name))
+    return once.unionByName(marked.where("_again").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)))
 
 
 def distinct_report_rows(incidents: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def validate_incident_reports(incidents: DataFrame, stations: DataFrame, out_dir
     Exact repeats of an earlier row are counted as ``repeat`` and kept once; in the quarantine
     table they appear as one row with reason ``repeat`` and the number of extra copies.
     """
-    classified = cut_lineage(classify_rows(incidents, stations))
+    classified = classify_rows(incidents, stations)
     valid = (classified.where(F.col("outcome") == "valid")
              .withColumn("reported_at", parse_report_ts("reported_at"))
              .select(*INCIDENT_FIELDS))

@@ -40,3 +40,12 @@ def test_validation_tables(spark, odd_dir, scratch):
         by_reason[r["reason"]] = r["n"]
     assert dict(by_reason) == {k: v for k, v in counts.items() if k != "valid"}
     assert set(quarantine.columns) == set(INCIDENT_FIELDS) | {"reason", "copies"}
+
+
+def test_only_rows_with_copies_are_grouped_by_all_columns(spark, monkeypatch):
+    rows = [(1, None, 0.0), (1, None, -0.0), (2, "a", None), (3, None, float("nan")), (3, None, float("nan")), (3, "b", 1.0)]
+    stored = []
+    monkeypatch.setattr(quality, "cut_lineage", lambda df: stored.append(df) or df)
+    found = quality.distinct_rows_with_copies(spark.createDataFrame(rows, "k int, name string, x double"))
+    assert sorted((r["k"], r["name"] or "", r["copies"]) for r in found.collect()) == [(1, "", 2), (2, "a", 1), (3, "", 2), (3, "b", 1)]
+    assert [df.where("_again").count() for df in stored] == [4]
