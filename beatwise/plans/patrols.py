@@ -19,6 +19,12 @@ from beatwise.operators.ranking import top_n_strict
 from beatwise.plans import _sql
 
 
+# Stations compared within a row; positions are joined to more of them.
+MAX_STATION_COLUMNS = 300
+# Sites tried first in each round; what they save rules out most others.
+TRIED_FIRST = 30
+
+
 def cell_of(degrees: str) -> Column:
     """Index of the grid cell; whole ten-thousandths are taken first, as 33.89 may be stored as 33.8899999."""
     return F.floor(F.round(F.col(degrees) * 10000) / 100).cast("int")
@@ -85,36 +91,50 @@ def _spread(positions: DataFrame) -> DataFrame:
     return cut_lineage(positions.repartition(int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def _rated(positions: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells with the kilometres that a station there ``saved``, in whole millimetres, so that the order of adding up decides no tie."""
+    saved = (_closer(positions, cells).groupBy("cell_lat", "cell_lon")
+             .agg(F.sum(F.col("reports") * (F.col("km") - F.col("site_km"))).alias("saved")))
+    return cells.drop("saved").join(saved, ["cell_lat", "cell_lon"], "left").withColumn("saved", F.round(F.coalesce("saved", F.lit(0.0)), 6))
+
+
 def new_station_sites(incidents: DataFrame, stations: DataFrame, sites: int = 5) -> DataFrame:
     """``site, cell_lat, cell_lon, mean_km``: cells whose centres bring reports closest to a station, best first.
 
     Each site is the one that lowers the mean distance most, given the stations and the sites before it.
     A site only matters to positions that it is closer to than their station, so only those are compared.
-    Without any station the first site is the cell that is closest to all reports.
+    A site never saves more once others are chosen. So all cells are rated once, and later only those that
+    could still save as much as the best of a few. Without any station the first site is the cell that is closest to all reports.
     """
     positions = _spread(positioned(incidents).select("incident_id", "lat", "lon").distinct()
                         .groupBy("lat", "lon").agg(F.count("*").alias("reports"))
                         .withColumn("km", F.lit(math.pi * EARTH_RADIUS_KM)))
     existing = stations.where("station_lat IS NOT NULL AND station_lon IS NOT NULL").select(
         F.floor(F.col("station_lat") * 100).alias("band"), F.col("station_lat").alias("site_lat"), F.col("station_lon").alias("site_lon"))
-    if not existing.isEmpty():
+    places = existing.select("site_lat", "site_lon").distinct().take(MAX_STATION_COLUMNS + 1)
+    if 0 < len(places) <= MAX_STATION_COLUMNS:
+        near = [haversine_km(F.col("lat"), F.col("lon"), F.lit(lat), F.lit(lon)) for lat, lon in places]
+        positions = _spread(positions.withColumn("km", F.least("km", *near)))
+    elif places:
         positions = _spread(_closer(positions, existing).groupBy("lat", "lon", "reports").agg(F.min("site_km").alias("km")))
     centre = [((F.col(c) + 0.5) / 100).alias(n) for c, n in (("cell_lat", "site_lat"), ("cell_lon", "site_lon"))]
     cells = cut_lineage(positions.select(cell_of("lat").alias("cell_lat"), cell_of("lon").alias("cell_lon")).distinct()
                         .select("*", F.col("cell_lat").cast("long").alias("band"), *centre))
-    chosen = []
+    order = [F.desc("saved"), "cell_lat", "cell_lon"]
+    chosen, rated = [], None
     while len(chosen) < sites:
         taken = F.lit(False)
         for _, lat, lon, _ in chosen:
             taken |= (F.col("cell_lat") == lat) & (F.col("cell_lon") == lon)
-        free = cells.where(~taken)
+        free = (rated or cells).where(~taken)
         if free.isEmpty():
             break
-        saved = (_closer(positions, free).groupBy("cell_lat", "cell_lon")
-                 .agg(F.sum(F.col("reports") * (F.col("km") - F.col("site_km"))).alias("saved")))
-        # whole millimetres, so that the order of adding up decides no tie
-        best = (free.join(saved, ["cell_lat", "cell_lon"], "left")
-                .orderBy(F.desc(F.round(F.coalesce("saved", F.lit(0.0)), 6)), "cell_lat", "cell_lon").first())
+        if rated is None:
+            rated = cut_lineage(_rated(positions, free))
+            best = rated.orderBy(*order).first()
+        else:
+            reached = _rated(positions, cut_lineage(free.orderBy(*order).limit(TRIED_FIRST))).agg(F.max("saved")).first()[0]
+            best = _rated(positions, free.where(F.col("saved") >= reached - 1e-5)).orderBy(*order).first()
         here = haversine_km(F.col("lat"), F.col("lon"), F.lit(best["site_lat"]), F.lit(best["site_lon"]))
         positions = _spread(positions.withColumn("km", F.least("km", here)))
         mean = positions.agg(F.sum(F.col("reports") * F.col("km")) / F.sum("reports")).first()[0]
