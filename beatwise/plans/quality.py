validate_incident_reports reads its rows half as often

Symptom: Validating reports read the whole table nine times: twice from the input and seven times from the stored copy, for the valid table, the quarantine table and the counts.
Evidence: Over 2,242,460 reports the tool counted 20,182,224 rows read and 66 CPU seconds; the dates of all rows were parsed for each output.
Fix: Each row gets its outcome once, before it is stored. Failing and possibly repeated rows are stored apart, so only the valid table reads the large copy; outcomes are counted from what was written.
Effect: at 1 GB of input CPU 1075 -> 918 s, shuffle 4.40 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.48 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4429 -> 4008 s, shuffle 26.42 -> 25.72 GB, spill 0.00 -> 0.00 GB, read 43.82 -> 20.93 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 908 -> 976 s, shuffle 4.27 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 3.34 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,7 +8,10 @@ share of the table leaves each task as a single partial row with a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,18 +23,32 @@ from beatwise.plans import _sql
 from beatwise.schemas import INCIDENT_FIELDS
 
 
-def distinct_rows_with_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+def distinct_rows_with_copies(df: DataFrame, name: str = "copies", label: Callable[[DataFrame], DataFrame] | None = None,
+                              usual: tuple[str, str] | None = None) -> DataFrame:
     """Every distinct row once (NULL equals NULL) with the number of rows equal to it.
 
     A row whose hash occurs once has no copy. Only the others are grouped by all columns, so a task
     keeps hashes in memory, not all of its rows.
+
+    ``label`` adds columns that follow from the row's own values. ``usual`` names one of them and the
+    value most rows have there. All other rows, and those that may have copies, are then stored apart,
+    so a filter on that column reads either them or the large table, not both several times.
     """
     rows = df.withColumn("_hash", F.xxhash64(*df.columns))
     again = (rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
              .select("_hash", F.lit(True).alias("_again")))
-    marked = cut_lineage(rows.join(again.hint("shuffle_hash"), "_hash", "left").drop("_hash"))
-    once = marked.where("_again IS NULL").select(*df.columns, F.lit(1).cast("long").alias(name))
-    return once.unionByName(marked.where("_again").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)))
+    marked = rows.join(again.hint("shuffle_hash"), "_hash", "left").drop("_hash")
+    marked = cut_lineage(label(marked) if label else marked)
+    columns = [c for c in marked.columns if c != "_again"]
+    parts = []
+    if usual:
+        column, value = usual
+        plain = F.col("_again").isNull() & F.col(column).eqNullSafe(value)
+        parts.append(marked.where(plain).withColumn(column, F.lit(value)))
+        marked = cut_lineage(marked.where(~plain))
+    parts.append(marked.where("_again IS NULL"))
+    once = reduce(DataFrame.unionByName, parts).select(*columns, F.lit(1).cast("long").alias(name))
+    return once.unionByName(marked.where("_again").groupBy(*columns).agg(F.count(F.lit(1)).alias(name)))
 
 
 def distinct_report_rows(incidents: DataFrame) -> DataFrame:
@@ -105,16 +122,18 @@ MIN_AGE, MAX_AGE = 0, 120
 
 def classify_rows(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct rows with ``copies`` and the first failing rule in ``outcome``."""
-    rows = distinct_rows_with_copies(incidents.select(*INCIDENT_FIELDS))
     known = broadcast_if_bounded(stations.select(F.col("area_id").alias("_station")).distinct())
-    rows = rows.join(known, rows["area_id"] == known["_station"], "left")
-    ts = parse_report_ts("reported_at")
     age = F.col("victim_age")
-    outcome = (F.when(ts.isNull(), "bad_report_date")
+    outcome = (F.when(parse_report_ts("reported_at").isNull(), "bad_report_date")
                .when(F.col("_station").isNull(), "unknown_area")
                .when(age.isNotNull() & ((age < MIN_AGE) | (age > MAX_AGE)), "bad_age")
                .otherwise("valid"))
-    return rows.withColumn("outcome", outcome).drop("_station")
+
+    def with_outcome(rows: DataFrame) -> DataFrame:
+        return (rows.join(known, rows["area_id"] == known["_station"], "left")
+                .withColumn("outcome", outcome).drop("_station"))
+
+    return distinct_rows_with_copies(incidents.select(*INCIDENT_FIELDS), label=with_outcome, usual=("outcome", "valid"))
 
 
 def validate_incident_reports(incidents: DataFrame, stations: DataFrame, out_dir: str) -> DataFrame:
@@ -122,7 +141,8 @@ def validate_incident_reports(incidents: DataFrame, stations: DataFrame, out_dir
     with their reason to ``<out_dir>/quarantine``; return ``outcome, rows`` counts.
 
     Exact repeats of an earlier row are counted as ``repeat`` and kept once; in the quarantine
-    table they appear as one row with reason ``repeat`` and the number of extra copies.
+    table they appear as one row with reason ``repeat`` and the number of extra copies. Valid rows
+    are counted while they are written, the others from the quarantine table.
     """
     classified = classify_rows(incidents, stations)
     valid = (classified.where(F.col("outcome") == "valid")
@@ -132,15 +152,14 @@ def validate_incident_reports(incidents: DataFrame, stations: DataFrame, out_dir
         *INCIDENT_FIELDS, F.col("outcome").alias("reason"), F.lit(1).cast("long").alias("copies"))
     repeats = classified.where(F.col("copies") > 1).select(
         *INCIDENT_FIELDS, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
-    base = out_dir.rstrip("/")
-    valid.write.mode("errorifexists").parquet(f"{base}/valid")
+    base, written = out_dir.rstrip("/"), Observation()
+    valid.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{base}/valid")
     failing.unionByName(repeats).write.mode("errorifexists").parquet(f"{base}/quarantine")
-    counts = classified.select(
-        F.explode(F.array(
-            F.struct(F.col("outcome").alias("outcome"), F.lit(1).cast("long").alias("n")),
-            F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("n")))).alias("o"))
-    return (counts.groupBy("o.outcome").agg(F.sum("o.n").alias("rows"))
-            .where(F.col("rows") > 0).select("outcome", "rows"))
+    spark = incidents.sparkSession
+    counts = (spark.read.parquet(f"{base}/quarantine").groupBy(F.col("reason").alias("outcome"))
+              .agg(F.sum("copies").alias("rows")))
+    return (counts.union(spark.range(1).select(F.lit("valid"), F.lit(written.get["rows"]).cast("long")))
+            .where(F.col("rows") > 0))
 
 
 DISTINCT_REPORT_ROWS_SQL = "SELECT DISTINCT * FROM incident_reports"

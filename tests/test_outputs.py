@@ -1,12 +1,14 @@
 """Jobs that write tables: the merged current table and the validated/quarantine tables."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from beatwise.plans import quality, revisions
-from beatwise.schemas import INCIDENT_FIELDS
+from beatwise.schemas import INCIDENT_FIELDS, INCIDENT_SCHEMA, STATION_SCHEMA
 from beatwise.sources import tables as t
+from tests.fixtures import GOLDEN_STATIONS
 
 
 def test_merge_is_idempotent_and_newest_wins(spark, odd_dir, scratch):
@@ -49,3 +51,28 @@ def test_only_rows_with_copies_are_grouped_by_all_columns(spark, monkeypatch):
     found = quality.distinct_rows_with_copies(spark.createDataFrame(rows, "k int, name string, x double"))
     assert sorted((r["k"], r["name"] or "", r["copies"]) for r in found.collect()) == [(1, "", 2), (2, "a", 1), (3, "", 2), (3, "b", 1)]
     assert [df.where("_again").count() for df in stored] == [4]
+
+
+def test_failing_and_repeated_rows_are_read_apart_from_the_others(spark, odd_dir):
+    rows = quality.classify_rows(t.incidents(spark, odd_dir), t.stations(spark, odd_dir))
+
+    def tables(condition):
+        return {os.path.dirname(file) for file in rows.where(condition).inputFiles()}
+
+    assert len(tables("true")) == 2
+    assert len(tables("outcome <> 'valid'")) == 1 and tables("copies > 1") == tables("outcome <> 'valid'")
+
+
+def test_validation_of_copies_nulls_and_no_rows(spark, scratch):
+    good = {"incident_id": 1, "reported_at": "01/31/2024 12:00:00 AM", "area_id": 1}
+    rows = [good, good, good, {**good, "victim_age": 0}, {**good, "victim_age": 121}, {**good, "victim_age": 121},
+            {**good, "reported_at": None}, {**good, "reported_at": "2024-01-31"}, {**good, "area_id": None}, {}, {}]
+    table = spark.createDataFrame([tuple(r.get(name) for name in INCIDENT_FIELDS) for r in rows], INCIDENT_SCHEMA)
+    stations = spark.createDataFrame(GOLDEN_STATIONS, STATION_SCHEMA)
+    found = quality.validate_incident_reports(table, stations, f"{scratch}/some")
+    assert dict(map(tuple, found.collect())) == {"repeat": 4, "valid": 2, "bad_age": 1, "bad_report_date": 3, "unknown_area": 1}
+    assert {r["victim_age"] for r in spark.read.parquet(f"{scratch}/some/valid").collect()} == {None, 0}
+    quarantine = spark.read.parquet(f"{scratch}/some/quarantine").where("reason = 'repeat'").select("incident_id", "victim_age", "copies")
+    assert sorted(map(tuple, quarantine.collect()), key=str) == [(1, 121, 1), (1, None, 2), (None, None, 1)]
+    assert quality.validate_incident_reports(table.limit(0), stations, f"{scratch}/none").count() == 0
+    assert spark.read.parquet(f"{scratch}/none/valid").count() == 0
