op7_minhash_near_dedup takes a quarter less CPU time

Symptom: Near-copy detection took 541 CPU seconds a GB over 0.51 GB of documents, 417 of them in Python.
Evidence: Sketching texts took 123 task seconds and comparing groups of candidates 105. Profiles name the partition of all ranks to find four, large temporary arrays for long texts, and data-frame operations on groups of a few texts.
Fix: The few smallest ranks are searched directly, long texts are sampled in smaller pieces, words are found in one pass over the bytes, and groups are put in order with plain lists. All hashes and links stay the same.
Effect: at 0.6 GB of input CPU 640 -> 632 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.63 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 14147 -> 10835 s, shuffle 18.27 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 16.39 -> 16.39 GB, longest task 126 -> 97 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 6073 -> 5442 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 157 -> 151 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -47,10 +47,14 @@ SHORT, SHORT_RUN, SHORT_SAMPLED, SHORT_TABLES = 40, 2, 3, 16
 SEEDS = mix(np.arange(1, TABLES + SHORT_TABLES + 1, dtype=np.uint64))
 # Texts per block of a large cluster, and runs compared in one matrix product.
 BLOCK, COLUMNS = 128, 8192
+LARGEST = np.iinfo(np.uint64).max
 
 
 def different_runs(runs: np.ndarray) -> np.ndarray:
     """The first occurrence of each run, in order."""
+    ranked = np.sort(runs)
+    if (ranked[1:] != ranked[:-1]).all():
+        return runs
     return runs[np.sort(np.unique(runs, return_index=True)[1])]
 
 
@@ -67,19 +71,29 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     return runs ^ mix(seen * np.uint64(0xA24BAED4963EE407))
 
 
+def smallest(ranks: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` smallest ranks of each row, in order; ``ranks`` is overwritten.
+
+    For a few of them, one quick search each takes less time than a partition of the whole row.
+    """
+    places, row = np.empty((len(ranks), count), dtype=np.intp), np.arange(len(ranks))
+    for k in range(count):
+        places[:, k] = ranks.argmin(axis=1)
+        ranks[row, places[:, k]] = LARGEST
+    places.sort(axis=1)
+    return places
+
+
 def table_keys(runs: np.ndarray, sampled: int, seeds: np.ndarray) -> np.ndarray:
     """One hash per seed of the runs it samples, in their order."""
-    keys = seeds.copy()
-    step = max(1, 2_000_000 // len(runs))  # tables at a time, to bound the memory of long texts
-    for at in range(0, len(seeds), step):
-        part = seeds[at:at + step]
-        if len(runs) > sampled:
-            ranks = mix(runs[None, :] ^ part[:, None])
-            chosen = np.sort(np.argpartition(ranks, sampled - 1, axis=1)[:, :sampled], axis=1)
-        else:
-            chosen = np.broadcast_to(np.arange(len(runs)), (len(part), len(runs)))
-        for k in range(chosen.shape[1]):
-            keys[at:at + step] = mix(keys[at:at + step] + runs[chosen[:, k]])
+    if len(runs) > sampled:
+        step = max(1, 32_768 // len(runs))  # tables at a time, so that the ranks of long texts stay in the cache
+        chosen = runs[np.concatenate([smallest(mix(runs ^ seeds[at:at + step, None]), sampled) for at in range(0, len(seeds), step)])]
+    else:
+        chosen = np.broadcast_to(runs, (len(seeds), len(runs)))
+    keys = seeds
+    for k in range(chosen.shape[1]):
+        keys = mix(keys + chosen[:, k])
     return keys
 
 
@@ -156,14 +170,15 @@ def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
     shifts = np.concatenate([[0], in_b - in_a, [len(b) - len(a)]])
     place = np.arange(len(a))
     anchor = np.searchsorted(in_a, place, "right")
-    matched = []
+    # no word is matched twice
+    matched_a, matched_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
     for shift in (shifts[anchor], shifts[anchor + 1]):
         other = place + shift
         fits = (other >= 0) & (other < len(b))
         fits[fits] = a[fits] == b[other[fits]]
-        matched.append((place[fits], other[fits]))
-    # no word is matched twice
-    quick = min(len(np.unique(np.concatenate(side))) for side in zip(*matched)) / longer
+        matched_a |= fits
+        matched_b[other[fits]] = True
+    quick = min(np.count_nonzero(matched_a), np.count_nonzero(matched_b)) / longer
     return quick if quick >= SIMILAR else banded_matches(a, b, int((1 - SIMILAR) * longer) + 1) / longer
 
 
@@ -195,9 +210,10 @@ def shared_counts(texts: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(texts), len(texts)))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, columns, COLUMNS):
         part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
-        table = np.zeros((len(texts), COLUMNS), dtype=np.float32)
+        table = np.zeros((len(texts), min(COLUMNS, columns - first)), dtype=np.float32)
         table[owner[part], column[part] - first] = 1
         common += table @ table.T
     return common
@@ -205,15 +221,21 @@ def shared_counts(texts: list[np.ndarray]) -> np.ndarray:
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
     """Links from the smallest id of each set of connected near copies in one group to the others."""
-    group = group.drop_duplicates(["doc_id", "text"]).sort_values(["doc_id", "text"])
+    # most groups hold a few texts, for which plain lists take far less time than operations on a data frame
+    own, low, high = (group[c].to_numpy() for c in ("own", "low", "high"))
+    placed: dict[tuple[int, str], int] = {}
+    for place, key in enumerate(zip(group["doc_id"].tolist(), group["text"].tolist())):
+        placed.setdefault(key, place)
+    keys = sorted(placed)
+    order = [placed[key] for key in keys]
     # texts without words are copies of each other
-    words = [w if len(w) else np.zeros(1, dtype=np.uint64) for w in map(word_hashes, group["text"])]
+    words = [w if len(w) else np.zeros(1, dtype=np.uint64) for w in (word_hashes(text) for _, text in keys)]
     runs = [different_runs(shingles(w, RUN)) for w in words]
     sizes, lengths = (np.array([len(t) for t in texts], dtype=float) for texts in (runs, words))
     common = shared_counts(runs)
     in_runs = common / (sizes[:, None] + sizes - common)
     near = np.triu(np.maximum(in_runs, shared_counts([labelled(w) for w in words]) / np.maximum(lengths[:, None], lengths)), 1)
-    blocks, across = group["own"].to_numpy(), (group["low"] != group["high"]).to_numpy()
+    blocks, across = own[order], (low != high)[order]
     near[across[:, None] & (blocks[:, None] == blocks[None, :])] = 0
     label = np.arange(len(words))
     rows, columns = np.nonzero(near >= SIMILAR)
@@ -223,9 +245,9 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
                                      or in_runs[a, b] >= SIMILAR and aligned(runs[a], runs[b])):
             first, other = sorted((label[a], label[b]))
             label[label == other] = first
-    ids = group["doc_id"].to_numpy()
+    ids = np.array([doc_id for doc_id, _ in keys], dtype=np.int64)
     joined = label != np.arange(len(words))
-    return pd.DataFrame({"src": ids[label[joined]], "dst": ids[joined]}, dtype="int64")
+    return pd.DataFrame({"src": ids[label[joined]], "dst": ids[joined]})
 
 
 def _text_id() -> Column:

@@ -42,15 +42,17 @@ _powers = _Powers()
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash for each word of a text, in order."""
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    edges = np.diff(SPACE[data].astype(np.int8), prepend=1, append=1)
-    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    if not len(starts):
+    data = np.frombuffer(b" %b " % (text or "").encode(), dtype=np.uint8)
+    space = SPACE[data]
+    # where white space ends and starts, in turn: the bytes before each word and its last ones
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    if not len(edges):
         return np.empty(0, dtype=np.uint64)
     up, down = _powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(LOWER[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    sums = LOWER[data]
+    sums *= up[:len(data)]
+    sums = np.cumsum(sums, out=sums)[edges]
+    return mix((sums[1::2] - sums[::2]) * down[edges[::2] + 1])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from beatwise.llm import near_copies as nc
-from beatwise.llm.words import shingles, word_hashes
+from beatwise.llm.words import mix, shingles, word_hashes
 
 
 def runs_of(text):
@@ -183,3 +184,34 @@ def test_repeated_passages_do_not_hide_near_copies():
         once = set(nc.sketch(" ".join(words)).tolist())
         assert once & set(nc.sketch(" ".join(words + words[:10])).tolist())
         assert once & set(nc.sketch(" ".join(words * 2)).tolist())
+
+
+def test_sampled_runs_are_those_of_lowest_rank():
+    rng = np.random.default_rng(6)
+    seeds = nc.SEEDS[:nc.TABLES]
+    for size in (1, 3, 4, 5, 300, 9000, 70_000):
+        runs = rng.integers(0, 2**64, size, dtype=np.uint64)
+        want = []
+        for seed in seeds:
+            key = seed
+            for run in runs[np.sort(np.argsort(mix(runs ^ seed))[:4])]:
+                key = mix(key[None] + run)[0]
+            want.append(key)
+        assert nc.table_keys(runs, 4, seeds).tolist() == want
+
+
+def test_long_texts_are_sampled_in_little_memory():
+    runs = np.random.default_rng(7).integers(0, 2**64, 50_000, dtype=np.uint64)
+    tracemalloc.start()
+    nc.table_keys(runs, 4, nc.SEEDS[:nc.TABLES])
+    assert tracemalloc.get_traced_memory()[1] < 5e6
+    tracemalloc.stop()
+
+
+def test_groups_keep_repeated_rows_and_empty_texts_apart_from_others():
+    # made-up texts: one row comes twice, and two texts have no words
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(7, text, 0), (3, text + " more", 1), (7, text, 0), (9, "", 0), (5, " ", 1), (8, "alone", 1)]
+    group = pd.DataFrame(rows, columns=["doc_id", "text", "own"]).assign(low=0, high=1)
+    assert sorted(map(tuple, nc._links(group).to_numpy().tolist())) == [(3, 7), (5, 9)]
+    assert dict(nc._links(group.head(1)).dtypes) == {"src": "int64", "dst": "int64"}
